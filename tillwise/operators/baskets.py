@@ -183,7 +183,7 @@ def sampled_frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, sam
 
 
 def _mask_bit(mask: Column, i: Column) -> Column:
-    return F.shiftright(mask, i).bitwiseAND(F.lit(1))
+    return F.call_function("shiftright", mask, i).bitwiseAND(F.lit(1))
 
 
 def rule_candidates(itemsets: DataFrame, group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
@@ -200,7 +200,7 @@ def rule_candidates(itemsets: DataFrame, group_cols: list[str] | tuple[str, ...]
     split = sets.select(
         *group_cols, F.col("items"), F.col("freq").alias("freq_s"), F.col("n"),
         F.explode(F.sequence(F.lit(1).cast("long"),
-                             F.shiftleft(F.lit(1).cast("long"), F.col("length")) - 2)).alias("mask"))
+                             F.call_function("shiftleft", F.lit(1).cast("long"), F.col("length")) - 2)).alias("mask"))
     split = split.select(
         *group_cols, "freq_s", "n",
         F.filter("items", lambda x, i: _mask_bit(F.col("mask"), i) == 1).alias("antecedents"),

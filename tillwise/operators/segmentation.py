@@ -144,8 +144,11 @@ def distance_sums(targets: DataFrame, sources: DataFrame, cols: list[str], label
     tb = _block_count(n_targets, block_size)
     sb = _block_count(n_sources, block_size)
     def keyed(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        # Fresh column names on each side keep the two sides of the pairing
+        # distinct even when targets and sources are the same table.
         return df.select(
-            "customer_id", F.array(*cols).alias("x"), F.array(*label_cols).alias("labels"),
+            F.col("customer_id").alias("customer_id"), F.array(*cols).alias("x"),
+            F.array(*label_cols).alias("labels"),
             F.pmod(F.xxhash64("customer_id"), F.lit(n_own)).cast("int").alias(own),
             F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
     left = keyed(targets, "tb", tb, "sb", sb)
@@ -288,7 +291,7 @@ def pca(scaled: DataFrame, k: int = 3, cols: list[str] = FEATURE_COLUMNS) -> tup
     """
     vectors = scaled.select(array_to_vector(F.array(*cols)).alias("features"))
     model = PCA(k=k, inputCol="features").fit(vectors)
-    loadings = model.pc.toArray()  # len(cols) x k
+    loadings = np.array(model.pc.toArray(), copy=True)  # len(cols) x k
     for j in range(k):
         col = loadings[:, j]
         if col[int(np.argmax(np.abs(col)))] < 0:
