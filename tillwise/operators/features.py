@@ -22,6 +22,8 @@ CUSTOMER_FEATURE_COLUMNS = (
     + SHARE_COLUMNS + ["mall_preference", "payment_preference"]
 )
 
+STATE_COLUMNS = ["last_purchase" if c == "recency" else c for c in CUSTOMER_FEATURE_COLUMNS]
+
 
 def _customers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("customer_id").isNotNull())
@@ -103,6 +105,26 @@ def customer_category_share(lines: DataFrame) -> DataFrame:
 def customer_features(lines: DataFrame) -> DataFrame:
     """One feature row per purchasing customer.
 
+    Recency counts days from the customer's last purchase to the snapshot,
+    the latest invoice date over all lines plus one day.
+    """
+    snapshot = lines.agg(F.date_add(F.max("invoice_date"), 1)).scalar()
+    return with_recency(customer_feature_state(lines), snapshot)
+
+
+def with_recency(state: DataFrame, snapshot) -> DataFrame:
+    """Feature rows from ``customer_feature_state`` rows and a snapshot date."""
+    return state.select(
+        "customer_id", F.datediff(snapshot, F.col("last_purchase")).cast("int").alias("recency"),
+        *[c for c in CUSTOMER_FEATURE_COLUMNS if c not in ("customer_id", "recency")])
+
+
+def customer_feature_state(lines: DataFrame) -> DataFrame:
+    """Customer features with the last purchase date in place of recency.
+
+    Every value depends only on the customer's own lines, so the rows of
+    some customers can be rebuilt from their lines alone; recency follows
+    from the last purchase and the global snapshot when the table is read.
     The category shares are conditional sums in the same aggregate as the
     other per-customer figures (no pivot), so the fact is read once for them.
     """
@@ -118,19 +140,14 @@ def customer_features(lines: DataFrame) -> DataFrame:
         *[F.sum(F.when(F.col("category") == c, amount)).cast("double").alias(f"amount_{c.lower()}")
           for c in CATEGORIES],
     )
-    snapshot = lines.agg(F.date_add(F.max("invoice_date"), 1)).scalar()
     shares = [
         F.when(F.col("known_total") != 0,
                F.coalesce(F.col(f"amount_{c.lower()}"), F.lit(0.0)) / F.col("known_total")).alias(f"share_{c.lower()}")
         for c in CATEGORIES
     ]
-    features = per.select(
-        "customer_id",
-        F.datediff(snapshot, F.col("last_purchase")).cast("int").alias("recency"),
-        "frequency", "monetary", "age", "gender", *shares,
-    )
+    features = per.select("customer_id", "last_purchase", "frequency", "monetary", "age", "gender", *shares)
     prefs = mall_preference(lines).drop("lines").join(payment_preference(lines).drop("lines"), "customer_id")
-    return features.join(prefs, "customer_id", "left").select(*CUSTOMER_FEATURE_COLUMNS)
+    return features.join(prefs, "customer_id", "left").select(*STATE_COLUMNS)
 
 
 def feature_matrix(features: DataFrame) -> DataFrame:

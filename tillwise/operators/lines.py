@@ -99,8 +99,17 @@ def explode_products(rows: DataFrame) -> DataFrame:
 
 
 def line_items(feed: DataFrame, catalog: DataFrame, register: DataFrame) -> DataFrame:
-    """The line-item fact with product and shopper attributes."""
-    rows = valid_feed_rows(feed).withColumn("invoice_date", parse_invoice_date("invoice_date"))
+    """The line-item fact with product and shopper attributes.
+
+    Works on a batch feed and on a streaming one; on a stream the distinct
+    step is a stateful de-duplication kept in the checkpointed state store.
+    """
+    return lines_from_rows(valid_feed_rows(feed), catalog, register)
+
+
+def lines_from_rows(rows: DataFrame, catalog: DataFrame, register: DataFrame) -> DataFrame:
+    """Line items from feed rows that are already distinct and validly dated."""
+    rows = rows.withColumn("invoice_date", parse_invoice_date("invoice_date"))
     rows = rows.join(shopper_attributes(register), "customer_id", "left")
     lines = explode_products(rows).join(catalogue_prices(catalog), "product_id", "left")
     return lines.select(*LINE_COLUMNS)

@@ -9,8 +9,11 @@ write a table put it below the session's shared working folder
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillwise.operators import baskets as B
 from tillwise.operators import descriptive as D
@@ -24,7 +27,8 @@ from tillwise.plans.segments import features_of, scaled_features, segment_run
 from tillwise.session import output_root
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
-from tillwise.sources.tables import read_inputs, read_table, FEED
+from tillwise.sources.tables import FEED, read_inputs, read_table
+from tillwise.streaming import feed_jobs as S
 
 # -- the fact -----------------------------------------------------------------
 
@@ -459,3 +463,47 @@ def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return IV.feed_arrival_lag(read_table(spark, data_dir, FEED))
 
+
+
+# -- streaming ---------------------------------------------------------------------------
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> S.StreamPaths:
+    """A fresh output and checkpoint folder for one run of a streaming job."""
+    run = f"{output_root(spark, data_dir)}/streams/{name}-{uuid.uuid4().hex[:12]}"
+    return S.StreamPaths(output=f"{run}/tables", checkpoint=f"{run}/checkpoints")
+
+
+def stream_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into the fact table until it is drained; return the fact."""
+    paths = _stream_paths(spark, data_dir, "line_items")
+    S.start_line_items(spark, data_dir, paths).awaitTermination()
+    return S.read_line_items(spark, paths)
+
+
+def stream_current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, data_dir, "current_invoices")
+    S.start_current_invoices(spark, data_dir, paths).awaitTermination()
+    return S.read_current_invoices(spark, paths)
+
+
+def stream_mall_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, data_dir, "mall_month")
+    keys = ["shopping_mall", "month"]
+    S.await_all(S.start_rollup(spark, data_dir, paths, "mall_month", keys))
+    return S.read_rollup(spark, paths, "mall_month", keys, [T.StringType(), T.StringType()]).select(
+        *keys, "revenue", "invoices")
+
+
+def stream_daily_mall_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, data_dir, "daily_mall")
+    keys = ["shopping_mall", "invoice_date"]
+    S.await_all(S.start_rollup(spark, data_dir, paths, "daily_mall", keys))
+    return S.read_rollup(spark, paths, "daily_mall", keys, [T.StringType(), T.DateType()]).select(
+        *keys, "revenue", "invoices", "lines")
+
+
+def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    paths = _stream_paths(spark, data_dir, "customer_features")
+    S.start_customer_features(spark, data_dir, paths).awaitTermination()
+    return S.read_customer_features(spark, paths)

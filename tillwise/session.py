@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -40,18 +41,21 @@ def build_session(app_name: str = "tillwise", master: str | None = None,
 def work_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session does not name one: a machine-local fallback would
-    break as soon as an executor is lost or the job runs on a cluster.
+    On a cluster the setting is required: a machine-local folder would be
+    lost with its executor.  A local-mode session (one machine, as in tests)
+    that names none gets a fresh temporary folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path and sc.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="tillwise-")
+        sc.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage "
             "(for example hdfs:///tmp/tillwise) before running jobs that write")
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
