@@ -3,7 +3,8 @@
 Spark's CSV writer trims white space and escapes quotes with a backslash
 by default; these writers keep white space, double embedded quotes, quote
 fields holding separators or line breaks, write null as an empty field and
-the empty string as ``""``, and keep timestamps to the microsecond.
+the empty string as ``""`` (Spark's default), and keep timestamps to the
+microsecond.
 """
 
 from __future__ import annotations
@@ -45,7 +46,6 @@ _OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -54,6 +54,13 @@ _OPTIONS = {
 }
 
 
+# On read an unquoted empty field stands for null and a quoted empty field
+# ("") for the empty string.  The parser hands the first over as
+# ``nullValue``, so a control character that never occurs in the data marks
+# it, and the second as ``emptyValue``.
+_READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
+
+
 def write_lines_csv(lines: DataFrame, path: str) -> None:
     """Write the line-item fact as a CSV folder, replaced whole on rerun."""
     lines.select(*LINE_COLUMNS).write.mode("overwrite").options(**_OPTIONS).csv(path)
@@ -61,7 +68,7 @@ def write_lines_csv(lines: DataFrame, path: str) -> None:
 
 def read_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a line-item CSV folder with the declared fact schema."""
-    return (spark.read.schema(LINES_SCHEMA).options(**_OPTIONS)
+    return (spark.read.schema(LINES_SCHEMA).options(**_READ_OPTIONS)
             .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
 
 
@@ -80,5 +87,5 @@ def write_rules_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(RULES_SCHEMA).options(**_OPTIONS)
+    return (spark.read.schema(RULES_SCHEMA).options(**_READ_OPTIONS)
             .option("positiveInf", "inf").option("mode", "FAILFAST").csv(path))
