@@ -50,8 +50,9 @@ def customer_rfm(lines: DataFrame) -> DataFrame:
 
 
 def customer_demographics(lines: DataFrame) -> DataFrame:
-    """Age, gender and age band of each purchasing customer."""
-    per = _customers(lines).groupBy("customer_id").agg(F.min("age").alias("age"), F.min("gender").alias("gender"))
+    """Age, gender and age band of each purchasing customer (the same on all
+    of a customer's lines, since they come from the shopper dimension)."""
+    per = _customers(lines).select("customer_id", "age", "gender").distinct()
     return per.select("customer_id", "age", "gender", age_band("age").alias("age_group"))
 
 
@@ -130,12 +131,13 @@ def customer_feature_state(lines: DataFrame) -> DataFrame:
     """
     amount = F.coalesce(F.col("line_amount"), F.lit(0))
     known_amount = F.when(F.col("category").isNotNull(), amount)
-    per = _customers(lines).groupBy("customer_id").agg(
+    # Age and gender come from the shopper dimension, so they are the same on
+    # every line of a customer; as grouping keys they keep the aggregate a
+    # hash aggregate (a string minimum would force a sort of the fact).
+    per = _customers(lines).groupBy("customer_id", "age", "gender").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum(amount).cast("decimal(38,2)").alias("monetary"),
-        F.min("age").alias("age"),
-        F.min("gender").alias("gender"),
         F.sum(known_amount).cast("double").alias("known_total"),
         *[F.sum(F.when(F.col("category") == c, amount)).cast("double").alias(f"amount_{c.lower()}")
           for c in CATEGORIES],

@@ -111,15 +111,18 @@ def _renumber(labeled: DataFrame, scaled: DataFrame, centers: list[list[float]],
              .groupBy("cluster").agg(F.avg("monetary").alias("m"), F.min("customer_id").alias("first"))
              .orderBy(F.desc("m"), F.asc("first")).collect())
     mapping = {int(r["cluster"]): new for new, r in enumerate(order)}
-    expr = None
-    for old, new in mapping.items():
-        expr = (F.when(F.col("cluster") == old, F.lit(new)) if expr is None
-                else expr.when(F.col("cluster") == old, F.lit(new)))
-    renumbered = labeled.select("customer_id", expr.cast("int").alias("cluster"))
     new_centers = [None] * len(centers)
     for old, new in mapping.items():
         new_centers[new] = centers[old]
-    return renumbered, new_centers
+    # With the centres in their new order, the label is the nearest centre,
+    # a plain expression over the features.
+    return assign(scaled, new_centers, cols), new_centers
+
+
+def assign(scaled: DataFrame, centers: list[list[float]], cols: list[str] = FEATURE_COLUMNS,
+           name: str = "cluster") -> DataFrame:
+    """Label each customer with its nearest centre (lowest index on a tie)."""
+    return scaled.select("customer_id", _nearest(cols, centers).alias(name))
 
 
 # -- silhouette ---------------------------------------------------------------
@@ -198,8 +201,8 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols:
         counts = dict(points.groupBy(lc).count().collect())
         sizes[k] = [int(counts.get(j, 0)) for j in range(k)]
     offsets = np.cumsum([0] + ks[:-1]).tolist()
-    per_k = []
     joined = sums.join(targets.select("customer_id", *label_cols), "customer_id")
+    per_k = []
     for lc, k, off in zip(label_cols, ks, offsets):
         size_arr = F.array(*[F.lit(float(s)) for s in sizes[k]])
         own = F.col(lc)
@@ -211,12 +214,10 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols:
                                          F.element_at(F.col("sums"), j + off + 1) / F.element_at(size_arr, j + 1))),
             lambda v: v.isNotNull())
         b = F.array_min(others)
-        per_k.append(joined.select(
-            "customer_id", F.lit(k).alias("k"), own.alias("cluster"), a.alias("a"), b.alias("b"),
-            own_size.alias("own_size")))
-    scored = per_k[0]
-    for extra in per_k[1:]:
-        scored = scored.unionByName(extra)
+        per_k.append(F.struct(F.lit(k).alias("k"), own.alias("cluster"), a.alias("a"), b.alias("b"),
+                              own_size.alias("own_size")))
+    # One pass over the distance sums yields the rows of every clustering.
+    scored = joined.select("customer_id", F.explode(F.array(*per_k)).alias("s")).select("customer_id", "s.*")
     denom = F.greatest("a", "b")
     value = (F.when((F.col("own_size") <= 1) | (denom == 0) | F.col("b").isNull(), F.lit(0.0))
              .otherwise((F.col("b") - F.col("a")) / denom))
@@ -237,14 +238,8 @@ def kmeans_sweep(scaled: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7), seed:
     customers, each scored against all customers.
     """
     ks = list(ks)
-    labels = None
-    centres = {}
-    for k in ks:
-        lab, cen = kmeans(scaled, k, cols, seed)
-        centres[k] = cen
-        lab = lab.withColumnRenamed("cluster", f"cluster_{k}")
-        labels = lab if labels is None else labels.join(lab, "customer_id")
-    labels = labels.persist()
+    centres = {k: kmeans(scaled, k, cols, seed)[1] for k in ks}
+    labels = scaled.select("customer_id", *[_nearest(cols, centres[k]).alias(f"cluster_{k}") for k in ks]).persist()
     sample = None
     if sample_size is not None and scaled.count() > sample_size:
         sample = hashed_sample(scaled, sample_size, seed)
