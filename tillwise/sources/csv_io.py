@@ -89,3 +89,9 @@ def write_rules_csv(rows: DataFrame, path: str) -> None:
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(RULES_SCHEMA).options(**_READ_OPTIONS)
             .option("positiveInf", "inf").option("mode", "FAILFAST").csv(path))
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write any table as a headered CSV folder with the same quoting rules,
+    replaced whole on rerun (customer features, segments, reports)."""
+    df.write.mode("overwrite").options(**_OPTIONS).csv(path)

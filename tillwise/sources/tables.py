@@ -91,3 +91,46 @@ def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int |
     # A glob on the last character matches both a file and a folder of that name.
     glob = path[:-1] + "[" + path[-1] + "]"
     return conform(reader.parquet(glob), FEED_SCHEMA)
+
+
+def header_to_column(name: str) -> str:
+    """``'Invoice no'`` -> ``invoice_no``: header text to a column name."""
+    return "_".join(name.strip().lower().split())
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
+                   optional: tuple[str, ...] = ()) -> DataFrame:
+    """A headered CSV file or folder, with columns bound by header name.
+
+    Header names are normalised (``'Product id list'`` -> ``product_id_list``)
+    and, when a schema is given, the declared columns are selected by name
+    and cast; a missing column raises unless listed in ``optional``, in which
+    case it is null.  Without a schema, types are inferred.  A missing file
+    is an error.
+    """
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+    if schema is None:
+        reader = reader.option("inferSchema", "true")
+    df = reader.csv(path)
+    df = df.toDF(*[header_to_column(c) for c in df.columns])
+    if schema is None:
+        return df
+    present = set(df.columns)
+    missing = [f.name for f in schema.fields if f.name not in present and f.name not in optional]
+    if missing:
+        raise ValueError(f"{path}: missing column(s) {', '.join(missing)}")
+    return df.select(*[
+        (F.col(f.name).cast(f.dataType) if f.name in present else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields])
+
+
+def read_csv_inputs(spark: SparkSession, feed_path: str, register_path: str, catalog_path: str) -> RawTables:
+    """The three inputs from headered CSV files (sales, customers, products).
+
+    Invoice exports without an arrival time get a null ``received_at``.
+    """
+    return RawTables(
+        feed=read_csv_table(spark, feed_path, FEED_SCHEMA, optional=("received_at",)),
+        register=read_csv_table(spark, register_path, REGISTER_SCHEMA),
+        catalog=read_csv_table(spark, catalog_path, CATALOG_SCHEMA),
+    )
