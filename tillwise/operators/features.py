@@ -10,7 +10,7 @@ rather than shipped to one task row by row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import CATEGORIES, age_band
@@ -29,14 +29,15 @@ def _customers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("customer_id").isNotNull())
 
 
-def customer_rfm(lines: DataFrame) -> DataFrame:
+def customer_rfm(lines: DataFrame, snapshot: Column | None = None) -> DataFrame:
     """Recency (days to the snapshot, at least 1), frequency (distinct
     invoices) and monetary value (summed amount, nulls as 0) per customer.
 
     The snapshot is the latest invoice date over all lines plus one day; it
     is a scalar subquery, evaluated once and inlined into the projection.
     """
-    snapshot = lines.agg(F.date_add(F.max("invoice_date"), 1)).scalar()
+    if snapshot is None:
+        snapshot = lines.agg(F.date_add(F.max("invoice_date"), 1)).scalar()
     per = _customers(lines).groupBy("customer_id").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
@@ -103,14 +104,19 @@ def customer_category_share(lines: DataFrame) -> DataFrame:
                         F.try_divide(F.col("spend").cast("double"), total.cast("double")).alias("share"))
 
 
-def customer_features(lines: DataFrame) -> DataFrame:
+def customer_features(lines: DataFrame, snapshot: Column | None = None) -> DataFrame:
     """One feature row per purchasing customer.
 
     Recency counts days from the customer's last purchase to the snapshot,
-    the latest invoice date over all lines plus one day.
+    the latest invoice date over all lines plus one day.  Without a given
+    snapshot it is taken from the same per-customer aggregate (its
+    null-customer group included); callers holding the raw feed can pass
+    the cheaper ``lines.feed_snapshot``, which is equal.
     """
-    snapshot = lines.agg(F.date_add(F.max("invoice_date"), 1)).scalar()
-    return with_recency(customer_feature_state(lines), snapshot)
+    per = _feature_aggregate(lines)
+    if snapshot is None:
+        snapshot = per.agg(F.date_add(F.max("last_purchase"), 1)).scalar()
+    return with_recency(per.where(F.col("customer_id").isNotNull()).select(*STATE_COLUMNS), snapshot)
 
 
 def with_recency(state: DataFrame, snapshot) -> DataFrame:
@@ -126,30 +132,39 @@ def customer_feature_state(lines: DataFrame) -> DataFrame:
     Every value depends only on the customer's own lines, so the rows of
     some customers can be rebuilt from their lines alone; recency follows
     from the last purchase and the global snapshot when the table is read.
-    The category shares are conditional sums in the same aggregate as the
-    other per-customer figures (no pivot), so the fact is read once for them.
+    """
+    return _feature_aggregate(lines).where(F.col("customer_id").isNotNull()).select(*STATE_COLUMNS)
+
+
+def _feature_aggregate(lines: DataFrame) -> DataFrame:
+    """All per-customer figures in one aggregate over the lines.
+
+    The category shares are conditional sums (no pivot) and the preferences
+    are deterministic modes (most lines, ties to the smallest text, nulls
+    ignored), all hash-based aggregates that combine on the map side.  Age
+    and gender come from the shopper dimension, so they are the same on
+    every line of a customer; as grouping keys they keep the aggregate a
+    hash aggregate (a string minimum would force a sort of the fact).
     """
     amount = F.coalesce(F.col("line_amount"), F.lit(0))
     known_amount = F.when(F.col("category").isNotNull(), amount)
-    # Age and gender come from the shopper dimension, so they are the same on
-    # every line of a customer; as grouping keys they keep the aggregate a
-    # hash aggregate (a string minimum would force a sort of the fact).
-    per = _customers(lines).groupBy("customer_id", "age", "gender").agg(
+    per = lines.groupBy("customer_id", "age", "gender").agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum(amount).cast("decimal(38,2)").alias("monetary"),
         F.sum(known_amount).cast("double").alias("known_total"),
         *[F.sum(F.when(F.col("category") == c, amount)).cast("double").alias(f"amount_{c.lower()}")
           for c in CATEGORIES],
+        F.mode("shopping_mall", deterministic=True).alias("mall_preference"),
+        F.mode("payment_method", deterministic=True).alias("payment_preference"),
     )
     shares = [
         F.when(F.col("known_total") != 0,
                F.coalesce(F.col(f"amount_{c.lower()}"), F.lit(0.0)) / F.col("known_total")).alias(f"share_{c.lower()}")
         for c in CATEGORIES
     ]
-    features = per.select("customer_id", "last_purchase", "frequency", "monetary", "age", "gender", *shares)
-    prefs = mall_preference(lines).drop("lines").join(payment_preference(lines).drop("lines"), "customer_id")
-    return features.join(prefs, "customer_id", "left").select(*STATE_COLUMNS)
+    return per.select("customer_id", "last_purchase", "frequency", "monetary", "age", "gender", *shares,
+                      "mall_preference", "payment_preference")
 
 
 def feature_matrix(features: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ Plan, in the order Spark runs it:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import (
@@ -70,10 +70,12 @@ def shopper_attributes(register: DataFrame) -> DataFrame:
     The register may hold exact copies and customers registered twice; the
     smallest value is order-independent and so repeatable.
     """
+    # array_min over the (tiny) set of distinct genders keeps this a hash
+    # aggregate; a plain string minimum would sort the register.
     return (
         register.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(F.min("gender").alias("gender"), F.min("age").alias("age"))
+        .agg(F.array_min(F.collect_set("gender")).alias("gender"), F.min("age").alias("age"))
     )
 
 
@@ -115,6 +117,17 @@ def lines_from_rows(rows: DataFrame, catalog: DataFrame, register: DataFrame) ->
     return lines.select(*LINE_COLUMNS)
 
 
+def feed_snapshot(feed: DataFrame) -> Column:
+    """The recency reference date (latest valid invoice date plus one day) as
+    a scalar subquery over the raw feed.
+
+    It equals the latest date over the line items: repeats and the explode do
+    not change a maximum, and malformed dates parse to null.  It reads one
+    column of the feed instead of rebuilding the fact.
+    """
+    return feed.agg(F.date_add(F.max(parse_invoice_date("invoice_date")), 1)).scalar()
+
+
 def enrich(lines: DataFrame) -> DataFrame:
     """Add quantity (always 1), amount, year, month, weekday and age band."""
     return lines.select(

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwise.operators import lines as L
-from tillwise.sources.tables import read_inputs
+from tillwise.sources.tables import FEED, read_inputs, read_table
 
 
 def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +17,8 @@ def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched line-item fact of an input folder."""
     return L.enrich(fact_lines(spark, data_dir))
+
+
+def snapshot(spark: SparkSession, data_dir: str) -> Column:
+    """Latest invoice date plus one day, from one column of the raw feed."""
+    return L.feed_snapshot(read_table(spark, data_dir, FEED))

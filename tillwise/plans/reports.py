@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillwise.functions.columns import parse_invoice_date
 from tillwise.operators import baskets as B
 from tillwise.operators import descriptive as D
 from tillwise.operators import features as FE
@@ -22,7 +23,7 @@ from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
 from tillwise.operators import profiles as PR
 from tillwise.operators import segmentation as SG
-from tillwise.plans.inputs import enriched, fact_lines
+from tillwise.plans.inputs import enriched, fact_lines, snapshot
 from tillwise.plans.segments import features_of, scaled_features, segment_run
 from tillwise.session import output_root
 from tillwise.sources import csv_io
@@ -101,11 +102,13 @@ def monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.snapshot_date(enriched(spark, data_dir))
+    """Latest invoice date plus one day (read from the date column of the feed)."""
+    feed = read_table(spark, data_dir, FEED)
+    return feed.agg(F.date_add(F.max(parse_invoice_date("invoice_date")), 1).alias("snapshot_date"))
 
 
 def avg_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
-    rfm = FE.customer_rfm(enriched(spark, data_dir))
+    rfm = FE.customer_rfm(enriched(spark, data_dir), snapshot(spark, data_dir))
     return rfm.agg(F.count(F.lit(1)).alias("customers"),
                    F.avg(F.col("monetary").cast("double")).alias("avg_customer_value"))
 
@@ -202,7 +205,7 @@ def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.customer_rfm(enriched(spark, data_dir))
+    return FE.customer_rfm(enriched(spark, data_dir), snapshot(spark, data_dir))
 
 
 def mall_preference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import features as FE
 from tillwise.operators import segmentation as SG
-from tillwise.plans.inputs import enriched
+from tillwise.plans.inputs import enriched, snapshot
 
 KS = (3, 4, 5, 6, 7)
 
@@ -40,7 +40,7 @@ _RUNS: dict[tuple[str, str], SegmentRun] = {}
 
 def features_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = enriched(spark, data_dir)
-    return lines, FE.customer_features(lines)
+    return lines, FE.customer_features(lines, snapshot(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
