@@ -86,13 +86,15 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFram
         baskets.unpersist()
         return _empty_itemsets(baskets.sparkSession, [])
     found = _fpgrowth(baskets, min_count(min_support, n), n)
+    # The itemsets are few next to the baskets and are read several times
+    # (each rule side is looked up in them), so they are kept.
     return found.select(
         F.array_sort("items").alias("items"),
         F.col("freq").cast("long").alias("freq"),
         (F.col("freq") / F.lit(n)).alias("support"),
         F.size("items").alias("length"),
         F.lit(n).cast("long").alias("n"),
-    )
+    ).persist()
 
 
 def _empty_itemsets(spark, group_fields: list[T.StructField]) -> DataFrame:
@@ -161,7 +163,7 @@ def grouped_frequent_itemsets(baskets: DataFrame, group_cols: list[str], min_sup
     joined = untagged.join(F.broadcast(group_table), "gid").where(F.col("freq") >= F.col("min_freq"))
     return joined.select(
         *group_cols, "items", "freq", (F.col("freq") / F.col("n")).alias("support"),
-        F.size("items").alias("length"), F.col("n").cast("long").alias("n"))
+        F.size("items").alias("length"), F.col("n").cast("long").alias("n")).persist()
 
 
 def sampled_frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, sample_size: int = 500_000,

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillwise.operators import features as FE
 from tillwise.operators import segmentation as SG
 from tillwise.plans.inputs import enriched, snapshot
+from tillwise.session import work_dir
 
 KS = (3, 4, 5, 6, 7)
 
@@ -53,10 +54,14 @@ def segment_run(spark: SparkSession, data_dir: str, sample_size: int | None = No
     key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), sample_size)
     if key in _RUNS:
         return _RUNS[key]
+    work_dir(spark)  # checkpoints go to the shared folder
     lines, features = features_of(spark, data_dir)
-    features = features.persist(StorageLevel.MEMORY_AND_DISK)
+    # Reliable checkpoints cut the lineage back to the raw feed: the many
+    # k-means and silhouette jobs that follow re-read these files, and a lost
+    # executor costs a re-read, not a rebuild of the fact.
+    features = features.checkpoint()
     scaled, scaling = SG.standardize(FE.feature_matrix(features))
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
+    scaled = scaled.checkpoint()
     scores, labels, centres = SG.kmeans_sweep(scaled, KS, sample_size=sample_size)
     scores = scores.persist()
     best_k = int(scores.where("is_best").first()["k"])
