@@ -293,3 +293,20 @@ def preview(df: DataFrame, order_by: list[str], n: int = 5) -> DataFrame:
 
 def band_labels() -> list[str]:
     return [label for _, _, label in AGE_BANDS]
+
+
+def basket_size_distribution(baskets: DataFrame) -> DataFrame:
+    """Baskets per mall and basket size (distinct products), with each size's
+    share of the mall's baskets: how often single items, typical baskets and
+    bulk orders occur.  ``baskets`` has one row per (shopping_mall, invoice)."""
+    per = baskets.groupBy("shopping_mall", "size").agg(F.count(F.lit(1)).alias("baskets"))
+    total = F.sum("baskets").over(Window.partitionBy("shopping_mall"))
+    return per.select("shopping_mall", F.col("size").cast("int").alias("size"), "baskets",
+                      (F.col("baskets") / total).alias("share"))
+
+
+def category_month_revenue(lines: DataFrame) -> DataFrame:
+    """Revenue per category and month with the category's share of that
+    month's revenue over known categories: the time pattern of the mix."""
+    per = revenue_by(lines, "month", "category")
+    return per.select("month", "category", "revenue", _share(F.col("revenue"), ["month"]).alias("share"))

@@ -145,6 +145,10 @@ def top_products_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.top_products_matrix(enriched(spark, data_dir), 10)
 
 
+def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.category_month_revenue(enriched(spark, data_dir))
+
+
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.revenue_by_payment(enriched(spark, data_dir))
 
@@ -264,6 +268,10 @@ def basket_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.basket_quantities(enriched(spark, data_dir))
 
 
+def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.basket_size_distribution(B.basket_sets(enriched(spark, data_dir), ["shopping_mall"]))
+
+
 def basket_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _baskets(spark, data_dir)
 
