@@ -18,9 +18,11 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
@@ -195,10 +197,10 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols:
     points = scaled.join(labels, "customer_id")
     targets = points if sample is None else points.join(sample, "customer_id", "left_semi")
     sums = distance_sums(targets, points, cols, label_cols, ks, block_size)
-    sizes = {}
-    for lc, k in zip(label_cols, ks):
-        counts = dict(points.groupBy(lc).count().collect())
-        sizes[k] = [int(counts.get(j, 0)) for j in range(k)]
+    # Cluster sizes of every clustering in one aggregate (sum(k) numbers).
+    size_row = points.agg(*[F.count_if(F.col(lc) == j).alias(f"{lc}_{j}")
+                            for lc, k in zip(label_cols, ks) for j in range(k)]).first()
+    sizes = {k: [int(size_row[f"{lc}_{j}"]) for j in range(k)] for lc, k in zip(label_cols, ks)}
     offsets = np.cumsum([0] + ks[:-1]).tolist()
     joined = sums.join(targets.select("customer_id", *label_cols), "customer_id")
     per_k = []
@@ -226,7 +228,8 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols:
 
 def kmeans_sweep(scaled: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7), seed: int = 42,
                  cols: list[str] = FEATURE_COLUMNS, sample_size: int | None = None,
-                 block_size: int = 2048) -> tuple[DataFrame, DataFrame, dict[int, list[list[float]]]]:
+                 block_size: int = 2048, parallelism: int | None = None,
+                 ) -> tuple[DataFrame, DataFrame, dict[int, list[list[float]]]]:
     """Cluster for every k and score each clustering by mean silhouette.
 
     Returns (scores, labels, centres): scores has (k, silhouette, is_best),
@@ -235,9 +238,16 @@ def kmeans_sweep(scaled: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7), seed:
     clusterings are scored in one pass over the customer pairs.  With
     ``sample_size`` the silhouette is estimated from that many sampled
     customers, each scored against all customers.
+
+    The fits for the different k are independent chains of small jobs, so
+    up to ``parallelism`` of them (default: all) are submitted at once from
+    driver threads, as MLlib's model tuning does; the scheduler interleaves
+    their tasks.  Each fit is seeded, so the result does not depend on it.
     """
     ks = list(ks)
-    centres = {k: kmeans(scaled, k, cols, seed)[1] for k in ks}
+    fit = inheritable_thread_target(scaled.sparkSession)(lambda k: kmeans(scaled, k, cols, seed)[1])
+    with ThreadPoolExecutor(max_workers=max(1, parallelism or len(ks))) as pool:
+        centres = dict(zip(ks, pool.map(fit, ks)))
     labels = scaled.select("customer_id", *[_nearest(cols, centres[k]).alias(f"cluster_{k}") for k in ks]).persist()
     sample = None
     if sample_size is not None and scaled.count() > sample_size:
