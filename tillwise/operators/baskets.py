@@ -360,3 +360,41 @@ def rule_support_by_period(baskets: DataFrame, rules: DataFrame, period_col: str
         period_col, "antecedents", "consequents", F.col("baskets").cast("long").alias("baskets"),
         (n_s / total).alias("support"), confidence.alias("confidence"),
         F.when(share_c > 0, confidence / share_c).alias("lift"))
+
+
+def category_pair_affinity(lines: DataFrame) -> DataFrame:
+    """How often two product categories are bought in the same basket.
+
+    For every pair of categories (a < b) found together in at least one
+    basket: the baskets holding both, their share of all baskets with a
+    known category (support), the confidence in each direction and the lift
+    n_ab * N / (n_a * n_b).  A coarser companion to the product rules.
+
+    Baskets are reduced to their sorted set of categories and counted per
+    distinct set first (at most 2^C sets for C categories), so the pairs are
+    formed on those few weighted sets, never per basket.
+    """
+    per_basket = (lines.where(F.col("category").isNotNull())
+                  .groupBy("invoice_no").agg(F.array_sort(F.collect_set("category")).alias("cats")))
+    sets = per_basket.groupBy("cats").agg(F.count(F.lit(1)).alias("w")).persist()
+    total = sets.agg(F.sum("w")).scalar()
+    singles = (sets.select(F.explode("cats").alias("category"), "w")
+               .groupBy("category").agg(F.sum("w").alias("n")))
+    pairs = sets.select(
+        F.explode(F.flatten(F.transform(
+            F.col("cats"),
+            lambda a, i: F.transform(F.slice("cats", i + 2, F.size("cats")),
+                                     lambda b: F.struct(a.alias("category_a"), b.alias("category_b")))))).alias("p"),
+        "w")
+    both = pairs.groupBy(F.col("p.category_a").alias("category_a"), F.col("p.category_b").alias("category_b")).agg(
+        F.sum("w").alias("baskets"))
+    n_a = singles.select(F.col("category").alias("category_a"), F.col("n").alias("n_a"))
+    n_b = singles.select(F.col("category").alias("category_b"), F.col("n").alias("n_b"))
+    joined = both.join(n_a, "category_a").join(n_b, "category_b")
+    n_ab = F.col("baskets").cast("double")
+    return joined.select(
+        "category_a", "category_b", F.col("baskets").cast("long").alias("baskets"),
+        (n_ab / total).alias("support"),
+        (n_ab / F.col("n_a")).alias("confidence_a_b"),
+        (n_ab / F.col("n_b")).alias("confidence_b_a"),
+        (n_ab * total / (F.col("n_a") * F.col("n_b"))).alias("lift"))

@@ -26,7 +26,12 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "lines_cte")
 
 
+def over_lines(body: str) -> str:
+    """A query over the line-item views of ``lines_cte.sql`` made complete."""
+    prefix = (SQL_DIR / "lines_cte.sql").read_text()
+    return f"{prefix}\nSELECT * FROM (\n{body}\n)"
+
+
 def reference_sql(name: str) -> str:
     """The complete DuckDB query of one report."""
-    prefix = (SQL_DIR / "lines_cte.sql").read_text()
-    return f"{prefix}\nSELECT * FROM (\n{_body(name)}\n)"
+    return over_lines(_body(name))

@@ -272,6 +272,10 @@ def basket_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.basket_size_distribution(B.basket_sets(enriched(spark, data_dir), ["shopping_mall"]))
 
 
+def category_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.category_pair_affinity(enriched(spark, data_dir))
+
+
 def basket_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _baskets(spark, data_dir)
 
@@ -387,6 +391,12 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/customer_segments")
 
 
+def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of days between consecutive invoices per customer segment."""
+    run = segment_run(spark, data_dir)
+    return PR.repeat_purchase_interval(run.lines, run.segments)
+
+
 def customer_silhouettes(spark: SparkSession, data_dir: str) -> DataFrame:
     run = segment_run(spark, data_dir)
     labels = run.segments.select("customer_id", F.col("cluster").alias("label"))
