@@ -321,15 +321,16 @@ def rule_support_by_period(baskets: DataFrame, rules: DataFrame, period_col: str
     """Support, confidence and lift of given rules within each period.
 
     ``baskets`` has (period, invoice_no, items).  The distinct rule sides
-    (A, C and A ∪ C) are numbered and broken into (side, item) rows; basket
-    items join them on the item, and a basket holds a side when it matches
-    all of the side's items.  No basket is paired with every rule.
+    (A, C and A ∪ C), each keyed by its own sorted item array, are broken
+    into (side, item) rows; basket items join them on the item, and a basket
+    holds a side when it matches all of the side's items.  No basket is
+    paired with every rule, and no step gathers the sides into one task.
     """
     sides = (rules.select(F.col("antecedents").alias("s"))
              .union(rules.select(F.col("consequents").alias("s")))
              .union(rules.select(F.array_sort(F.concat("antecedents", "consequents")).alias("s")))
              .distinct())
-    sides = sides.withColumn("side_id", F.row_number().over(Window.orderBy(items_text("s")))).persist()
+    sides = sides.select("s", F.col("s").alias("side_id")).persist()
     side_items = sides.select("side_id", F.size("s").alias("side_len"), F.explode("s").alias("item"))
     basket_items = baskets.select(period_col, "invoice_no", F.explode("items").alias("item"))
     holding = (basket_items.join(side_items, "item")
