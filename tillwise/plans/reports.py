@@ -526,5 +526,5 @@ def stream_daily_mall_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _stream_paths(spark, data_dir, "customer_features")
-    S.start_customer_features(spark, data_dir, paths).awaitTermination()
+    S.await_all(S.start_customer_features(spark, data_dir, paths))
     return S.read_customer_features(spark, paths)

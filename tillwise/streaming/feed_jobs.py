@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwise.functions.columns import is_bad_invoice_date
+from tillwise.functions.columns import CATEGORIES, is_bad_invoice_date
 from tillwise.operators import features as FE
 from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
@@ -188,38 +188,101 @@ def read_rollup(spark: SparkSession, paths: StreamPaths, name: str, keys: list[s
 # -- customer features ------------------------------------------------------------------
 
 
+def _customer_feature_streams(lines: DataFrame) -> dict[str, DataFrame]:
+    """The additive parts of the customer features as streaming aggregates.
+
+    * ``sums``: per customer (the null customer too, for the snapshot) the
+      last purchase, the spend, the spend of known category and the spend
+      per category, as exact decimals;
+    * ``invoices``: distinct invoices per customer, behind a de-duplication
+      on (customer, invoice), so a correction arriving later counts once;
+    * ``malls`` / ``payments``: lines per (customer, value), from which the
+      preferences (most lines, ties to the smallest value) are picked.
+    """
+    amount = F.coalesce(F.col("line_amount"), F.lit(0))
+    money = T.DecimalType(38, 2)
+    sums = lines.groupBy("customer_id", "age", "gender").agg(
+        F.max("invoice_date").alias("last_purchase"),
+        F.sum(amount).cast(money).alias("monetary"),
+        F.sum(F.when(F.col("category").isNotNull(), amount)).cast(money).alias("known_total"),
+        *[F.sum(F.when(F.col("category") == c, amount)).cast(money).alias(f"amount_{c.lower()}")
+          for c in CATEGORIES])
+    customers = lines.where(F.col("customer_id").isNotNull())
+    invoices = (customers.select("customer_id", "invoice_no").dropDuplicates(["customer_id", "invoice_no"])
+                .groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency")))
+
+    def counts(column: str) -> DataFrame:
+        return (customers.where(F.col(column).isNotNull()).groupBy("customer_id", F.col(column).alias("value"))
+                .agg(F.count(F.lit(1)).alias("n")))
+
+    return {"sums": sums, "invoices": invoices, "malls": counts("shopping_mall"),
+            "payments": counts("payment_method")}
+
+
+def _feature_log_schemas() -> dict[str, T.StructType]:
+    money = T.DecimalType(38, 2)
+    cust = T.StructField("customer_id", T.StringType())
+    return {
+        "sums": T.StructType([cust, T.StructField("age", T.IntegerType()), T.StructField("gender", T.StringType()),
+                              T.StructField("last_purchase", T.DateType()), T.StructField("monetary", money),
+                              T.StructField("known_total", money)]
+                             + [T.StructField(f"amount_{c.lower()}", money) for c in CATEGORIES]),
+        "invoices": T.StructType([cust, T.StructField("frequency", T.LongType())]),
+        "malls": T.StructType([cust, T.StructField("value", T.StringType()), T.StructField("n", T.LongType())]),
+        "payments": T.StructType([cust, T.StructField("value", T.StringType()), T.StructField("n", T.LongType())]),
+    }
+
+
 def start_customer_features(spark: SparkSession, data_dir: str, paths: StreamPaths,
-                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep the customer feature table current, rewriting only the customers
-    a batch touches.
-
-    Each batch appends its new lines to the fact, then rebuilds the feature
-    rows of the customers in the batch from all of their lines (a semi-join
-    on customer id) and logs them.  Recency is derived when the table is
-    read, from the last purchase and the latest invoice date of all lines,
-    because a later snapshot moves every customer's recency.
+                            max_files_per_trigger: int | None = None,
+                            available_now: bool = True) -> list[StreamingQuery]:
+    """Keep the customer feature table current from additive state.
+
+    Four streaming aggregations (see ``_customer_feature_streams``) keep
+    their running values in the state store and, in update mode, log only
+    the keys a batch changed.  A batch therefore costs its own rows plus the
+    state of the customers it touches, whatever the length of the history
+    (the walk-in account included).  Recency and the preferences are
+    derived when the table is read, because a later snapshot moves every
+    customer's recency.
     """
-    catalog = read_table(spark, data_dir, CATALOG)
-    register = read_table(spark, data_dir, REGISTER)
-    bad = is_bad_invoice_date("invoice_date")
-    rows = feed_stream(spark, data_dir, max_files_per_trigger).where(~F.coalesce(bad, F.lit(False))).distinct()
+    lines = _enriched_stream(spark, data_dir, max_files_per_trigger)
+    queries = []
+    for part, df in _customer_feature_streams(lines).items():
+        name = f"customer_features_{part}"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(L.lines_from_rows(batch, catalog, register), paths.table("line_items"), batch_id)
-        all_lines = L.enrich(read_line_items(spark, paths))
-        touched = batch.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
-        own_lines = all_lines.join(touched, "customer_id", "left_semi")
-        _write_batch(FE.customer_feature_state(own_lines), paths.table("customer_features"), batch_id)
+        def handle(batch: DataFrame, batch_id: int, table: str = name) -> None:
+            _write_batch(batch, paths.table(table), batch_id)
 
-    return _start(rows, paths, "customer_features", handle, available_now=available_now)
+        queries.append(_start(df, paths, name, handle, mode="update", available_now=available_now))
+    return queries
 
 
 def read_customer_features(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    lines = read_line_items(spark, paths)
-    snapshot = lines.agg(F.date_add(F.max("invoice_date"), 1)).scalar()
-    state = spark.read.parquet(paths.table("customer_features"))
-    values = [c for c in FE.STATE_COLUMNS if c != "customer_id"]
-    return FE.with_recency(_latest(state, ["customer_id"], values), snapshot)
+    """The current customer features from the logs of changed keys."""
+    logs = {}
+    for part, schema in _feature_log_schemas().items():
+        keys = ["customer_id", "value"] if part in ("malls", "payments") else ["customer_id"]
+        values = [f.name for f in schema.fields if f.name not in keys]
+        logs[part] = _latest(_read_log(spark, paths.table(f"customer_features_{part}"), schema), keys, values)
+    sums = logs["sums"]
+    snapshot = sums.agg(F.date_add(F.max("last_purchase"), 1)).scalar()
+
+    def preference(part: str, name: str) -> DataFrame:
+        best = logs[part].groupBy("customer_id").agg(F.min(F.struct((-F.col("n")).alias("neg"), "value")).alias("b"))
+        return best.select("customer_id", F.col("b.value").alias(name))
+
+    known = F.col("known_total").cast("double")
+    state = (sums.where(F.col("customer_id").isNotNull())
+             .join(logs["invoices"], "customer_id", "left")
+             .join(preference("malls", "mall_preference"), "customer_id", "left")
+             .join(preference("payments", "payment_preference"), "customer_id", "left")
+             .select("customer_id", "last_purchase", F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"),
+                     "monetary", "age", "gender",
+                     *[F.when(known != 0, F.coalesce(F.col(f"amount_{c.lower()}").cast("double"), F.lit(0.0)) / known)
+                       .alias(f"share_{c.lower()}") for c in CATEGORIES],
+                     "mall_preference", "payment_preference"))
+    return FE.with_recency(state, snapshot)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:
