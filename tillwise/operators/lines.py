@@ -2,7 +2,9 @@
 
 Plan, in the order Spark runs it:
 
-1. exact repeats of a feed row are dropped (one shuffle on the whole row);
+1. exact repeats of a feed row are dropped (one shuffle on the whole row;
+   jobs that also keep the set-aside rows take both from one count of
+   copies per row, ``feed_row_copies``);
 2. rows whose date text is present but not a real d/M/yyyy date are set
    aside (``quarantined_rows`` returns them with a reason);
 3. shopper attributes are joined at invoice-row level, before the explode,
@@ -43,7 +45,23 @@ def valid_feed_rows(feed: DataFrame) -> DataFrame:
     return distinct_feed_rows(feed.where(~F.coalesce(is_bad_invoice_date("invoice_date"), F.lit(False))))
 
 
-def quarantined_rows(feed: DataFrame) -> DataFrame:
+def feed_row_copies(feed: DataFrame) -> DataFrame:
+    """Each distinct feed row once, with its number of copies.
+
+    This one shuffle over the feed yields both the rows the fact is built
+    from (``valid_rows_from_copies``) and the set-aside rows
+    (``quarantine_from_copies``); a job writing both persists it once
+    instead of shuffling the feed twice.
+    """
+    return feed.select(*FEED_COLUMNS).groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def valid_rows_from_copies(copies: DataFrame) -> DataFrame:
+    """The distinct feed rows whose date is null or a real d/M/yyyy date."""
+    return copies.where(~F.coalesce(is_bad_invoice_date("invoice_date"), F.lit(False))).select(*FEED_COLUMNS)
+
+
+def quarantine_from_copies(copies: DataFrame) -> DataFrame:
     """Feed rows the load sets aside, as stored, with a reason.
 
     Every row with a malformed date (copies included) gets
@@ -51,17 +69,18 @@ def quarantined_rows(feed: DataFrame) -> DataFrame:
     yields k - 1 rows with reason ``repeat``.  Together with the distinct
     valid rows they make up the feed exactly.
     """
-    bad = is_bad_invoice_date("invoice_date")
-    bad_rows = feed.where(bad).select(*FEED_COLUMNS, F.lit("bad_invoice_date").alias("reason"))
-    copies = (
-        feed.where(~F.coalesce(bad, F.lit(False)))
-        .groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-        # k equal rows give k - 1 surplus rows.
-        .withColumn("surplus", F.explode(F.sequence(F.lit(2), F.col("copies"))))
-        .select(*FEED_COLUMNS, F.lit("repeat").alias("reason"))
-    )
-    return bad_rows.unionByName(copies)
+    bad = F.coalesce(is_bad_invoice_date("invoice_date"), F.lit(False))
+    # A bad row is repeated once per copy; k equal good rows give k - 1 surplus rows.
+    first = F.when(bad, F.lit(1)).otherwise(F.lit(2))
+    return (copies.where(bad | (F.col("copies") > 1))
+            .select(*FEED_COLUMNS, F.when(bad, F.lit("bad_invoice_date")).otherwise(F.lit("repeat")).alias("reason"),
+                    F.explode(F.sequence(first, F.col("copies"))).alias("copy"))
+            .select(*FEED_COLUMNS, "reason"))
+
+
+def quarantined_rows(feed: DataFrame) -> DataFrame:
+    """Feed rows the load sets aside (see ``quarantine_from_copies``)."""
+    return quarantine_from_copies(feed_row_copies(feed))
 
 
 def shopper_attributes(register: DataFrame) -> DataFrame:

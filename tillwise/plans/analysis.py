@@ -26,9 +26,12 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, data_dir)
     raw = read_inputs(spark, data_dir)  # declared schemas: a missing column fails here
     V.source_validation(raw).write.mode("overwrite").parquet(f"{root}/source_validation")
-    L.quarantined_rows(raw.feed).write.mode("overwrite").parquet(f"{root}/quarantined_invoices")
-
-    L.line_items(raw.feed, raw.catalog, raw.register).write.mode("overwrite").parquet(f"{root}/line_items")
+    # One shuffle of the feed serves both the quarantine and the fact.
+    copies = L.feed_row_copies(raw.feed).persist(StorageLevel.MEMORY_AND_DISK)
+    L.quarantine_from_copies(copies).write.mode("overwrite").parquet(f"{root}/quarantined_invoices")
+    L.lines_from_rows(L.valid_rows_from_copies(copies), raw.catalog, raw.register).write.mode(
+        "overwrite").parquet(f"{root}/line_items")
+    copies.unpersist()
     fact = spark.read.parquet(f"{root}/line_items")
     lines = L.enrich(fact).persist(StorageLevel.MEMORY_AND_DISK)
 

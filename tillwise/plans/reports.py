@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,8 +40,12 @@ def line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     replaced whole on rerun, and return the written fact."""
     raw = read_inputs(spark, data_dir)
     root = output_root(spark, data_dir)
-    L.line_items(raw.feed, raw.catalog, raw.register).write.mode("overwrite").parquet(f"{root}/line_items")
-    L.quarantined_rows(raw.feed).write.mode("overwrite").parquet(f"{root}/quarantined_invoices")
+    # One shuffle of the feed serves both outputs.
+    copies = L.feed_row_copies(raw.feed).persist(StorageLevel.MEMORY_AND_DISK)
+    L.lines_from_rows(L.valid_rows_from_copies(copies), raw.catalog, raw.register).write.mode(
+        "overwrite").parquet(f"{root}/line_items")
+    L.quarantine_from_copies(copies).write.mode("overwrite").parquet(f"{root}/quarantined_invoices")
+    copies.unpersist()
     return spark.read.parquet(f"{root}/line_items")
 
 
