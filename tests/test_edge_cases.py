@@ -13,6 +13,7 @@ from tillwise.operators import descriptive as D
 from tillwise.operators import features as FE
 from tillwise.operators import lines as L
 from tillwise.sources import validation as V
+from tillwise.sources.tables import FEED_COLUMNS, read_inputs
 
 
 @pytest.fixture(scope="module")
@@ -141,3 +142,16 @@ def test_crosstab_zero_cells(spark):
     df = spark.createDataFrame([("F", "Books"), ("M", "Toys"), (None, "Toys")], "gender string, category string")
     got = {(r.gender, r.category): r.line_count for r in D.gender_category_crosstab(df).collect()}
     assert got == {("F", "Books"): 1, ("F", "Toys"): 0, ("M", "Books"): 0, ("M", "Toys"): 1}
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_kept_and_quarantined_rows_rebuild_the_feed(spark, data_root, dataset):
+    """The distinct valid rows plus the set-aside rows are the feed, as a
+    multiset, and the kept rows equal the plain distinct of the valid feed."""
+    feed = read_inputs(spark, f"{data_root}/{dataset}").feed.select(*FEED_COLUMNS)
+    copies = L.feed_row_copies(feed)
+    kept = L.valid_rows_from_copies(copies)
+    rebuilt = kept.unionByName(L.quarantine_from_copies(copies).drop("reason"))
+    assert rebuilt.exceptAll(feed).count() == 0 and feed.exceptAll(rebuilt).count() == 0
+    plain = L.valid_feed_rows(feed)
+    assert kept.exceptAll(plain).count() == 0 and plain.exceptAll(kept).count() == 0
