@@ -7,10 +7,13 @@ import math
 import tempfile
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from tests.conftest import assert_same_rows
 from tillwise.operators import baskets as B
 from tillwise.operators import descriptive as D
 from tillwise.operators import features as FE
+from tillwise.operators import profiles as PR
 from tillwise.plans.inputs import enriched
 from tillwise.sources import csv_io
 
@@ -67,3 +70,16 @@ def test_customer_features_do_not_window_the_fact(spark, data_root):
     lines = enriched(spark, f"{data_root}/sf0.001")
     plan = _plan(FE.customer_features(lines))
     assert "Window" not in plan
+
+
+def test_purchase_intervals_order_days_not_lines(spark, data_root):
+    """The per-customer ordered window reads the (customer, day) aggregate,
+    so one busy account brings at most one row per calendar day to it."""
+    lines = enriched(spark, f"{data_root}/sf0.001")
+    segments = (lines.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+                .select("customer_id", F.pmod(F.xxhash64("customer_id"), F.lit(3)).alias("cluster")))
+    steps = _plan(PR.repeat_purchase_interval(lines, segments)).splitlines()
+    at = next(i for i, s in enumerate(steps) if "Window [lag(invoice_date" in s)
+    below = next(s for s in steps[at + 1:] if "HashAggregate(" in s)
+    keys = below.split("keys=[", 1)[1].split("]", 1)[0]
+    assert keys.startswith("customer_id") and "invoice_date" in keys and "invoice_no" not in keys
