@@ -1,0 +1,42 @@
+"""One function per corpus report: each takes (spark, data_dir) and applies an operator to a whole table there."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from llm.language_model import language_model_scores
+from llm.near_duplicates import near_duplicates
+from llm.quality_classifier import quality_scores
+from llm.quality_rules import quality_verdicts
+
+
+def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's near-duplicate group by word pairs, and whether it is the one to keep."""
+    return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2, percent=80)
+
+
+def _fold(folds: int) -> Column:
+    """Whether a document's id falls into the fold that models don't learn from."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == 0
+
+
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log probability under a bigram model of nine tenths of the documents."""
+    return language_model_scores(_table(spark, data_dir, "documents"), _fold(10))
+
+
+def quality_rule_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality by rules over its statistics, learnt from four fifths of the labelled documents."""
+    return quality_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), _fold(5))
+
+
+def quality_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's repetition counts and whether it is good enough to keep."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, data_dir, "labels").where(~F.coalesce(_fold(5), F.lit(False)))
+    return quality_verdicts(docs, docs, labels).drop("text")
