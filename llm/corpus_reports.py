@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from llm.language_model import language_model_scores
 from llm.near_duplicates import near_duplicates
 from llm.quality_classifier import quality_scores
 from llm.quality_rules import quality_verdicts
+from llm.storage import shared_folder
+from llm.token_files import token_file_index, write_token_files
+from llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -40,3 +45,15 @@ def quality_verdict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     labels = _table(spark, data_dir, "labels").where(~F.coalesce(_fold(5), F.lit(False)))
     return quality_verdicts(docs, docs, labels).drop("text")
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity by models learnt from four fifths of the labelled documents."""
+    return toxicity_scores(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), _fold(5))
+
+
+def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus's token ids as ORC files to the shared folder and read back where each document lies."""
+    path = shared_folder(spark)
+    write_token_files(_table(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
+    return token_file_index(spark, path)

@@ -24,7 +24,7 @@ SAMPLE_PER_CLASS = 2000
 STEPS = 60
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
-MIN_PROBABILITY = 0.3
+MIN_PROBABILITY = 0.5
 REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 

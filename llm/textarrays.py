@@ -91,10 +91,10 @@ class Spans(NamedTuple):
     first: np.ndarray
 
 
-def find_words(block: Block) -> Spans:
-    """The maximal runs of characters other than space and 0x09-0x0D."""
+def find_words(block: Block, members: np.ndarray = SOLID) -> Spans:
+    """The maximal runs of bytes that are members of words, by default all but space and 0x09-0x0D."""
     solid = np.zeros(len(block.data) + 2, dtype=bool)
-    solid[1:-1] = SOLID[block.data]
+    solid[1:-1] = members[block.data]
     opens, closes = solid[1:] & ~solid[:-1], solid[:-1] & ~solid[1:]
     joints = block.offsets[1:-1]
     both = joints[solid[joints] & solid[joints + 1]]  # a word ends one text and another begins the next
