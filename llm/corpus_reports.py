@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from llm.decontamination import benchmark_leaks
 from llm.language_model import language_model_scores
 from llm.near_duplicates import near_duplicates
 from llm.quality_classifier import quality_scores
 from llm.quality_rules import quality_verdicts
+from llm.repeated_passages import repeated_passages
 from llm.storage import shared_folder
 from llm.token_files import token_file_index, write_token_files
 from llm.toxicity import toxicity_scores
@@ -57,3 +59,13 @@ def token_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = shared_folder(spark)
     write_token_files(_table(spark, data_dir, "documents"), path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
     return token_file_index(spark, path)
+
+
+def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passage of 50 words or more that documents share."""
+    return repeated_passages(_table(spark, data_dir, "documents")).drop("row")
+
+
+def benchmark_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every benchmark item that a document contains."""
+    return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))

@@ -1,0 +1,156 @@
+"""Benchmark items that documents contain, found by SimHash fingerprints of item-sized windows.
+
+A window is as many words as an item has.  Windows with too few shingles of any item can't be similar to one and get
+no fingerprint.  The others are looked up in an index of the items' fingerprints: RADIUS bits in 8 blocks leave one
+block with at most 2 differing bits, so looking up each block's neighbours finds every item within RADIUS.  The
+candidates' shingle counts are then compared exactly.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from llm.textarrays import LOWER_VALUES, find_words, hash_spans, shingles, text_blocks, windows
+
+SHINGLE = 5
+SIMILARITY = 0.8
+#: Fingerprints of windows of similarity 0.8 differ in 10 of 64 bits; in more than this about once in a million.
+RADIUS = 23
+#: Items that are held in memory at a time; the documents are read once for each such block of items.
+ITEMS_PER_BLOCK = 5000
+
+_BITS = np.arange(64, dtype=np.uint64)
+
+
+def _votes(values: np.ndarray) -> np.ndarray:
+    return ((values[:, None] >> _BITS) & np.uint64(1)).astype(np.int32) * 2 - 1
+
+
+def _fingerprints(votes: np.ndarray) -> np.ndarray:
+    return np.packbits(votes > 0, axis=1, bitorder="little").view(np.uint64).ravel()
+
+
+class ItemIndex:
+    """Shingles and fingerprints of a block of benchmark items."""
+
+    def __init__(self, ids: list, texts: pa.Array):
+        self.ids, self.sizes, self.values, self.prints = [], [], [], []
+        for block in text_blocks(texts):
+            words = find_words(block)
+            values, text = shingles(hash_spans(block.data, words.starts, words.ends, LOWER_VALUES), words.first, SHINGLE)
+            for i, n in enumerate(np.diff(words.first)):
+                if n:
+                    own = np.sort(values[text == i])
+                    self.ids.append(ids[block.first + i])
+                    self.sizes.append(int(n))
+                    self.values.append(own)
+                    self.prints.append(_fingerprints(_votes(own).sum(axis=0)[None])[0])
+        self.prints, self.sizes = np.array(self.prints, dtype=np.uint64), np.array(self.sizes, dtype=np.int64)
+        self.known = np.unique(np.concatenate([*self.values, np.empty(0, dtype=np.uint64)]))
+        blocks = self.prints.view(np.uint8).reshape(-1, 8)
+        differ = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
+        #: For each block and each value of it: the items whose block differs in 2 bits at most.
+        self.near = [[np.flatnonzero(differ[value][blocks[:, k]] <= 2) for value in range(256)] for k in range(8)]
+
+    def candidates(self, fingerprint: np.uint64, size: int) -> np.ndarray:
+        blocks = np.array([fingerprint]).view(np.uint8)
+        some = np.unique(np.concatenate([self.near[k][blocks[k]] for k in range(8)]))
+        some = some[self.sizes[some] == size]
+        return some[np.bitwise_count(self.prints[some] ^ fingerprint) <= RADIUS]
+
+    def matches(self, hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Items that a text of these words contains: number, first word and similarity of each similar window."""
+        for size in np.unique(self.sizes[self.sizes <= len(hashes)]).tolist():
+            length = min(size, SHINGLE)
+            # Texts and items of fewer words than a shingle have their whole sequence as one.
+            if size < SHINGLE:
+                at = np.arange(len(hashes) - size + 1)
+                values = shingles(hashes[at[:, None] + np.arange(size)].ravel(), np.arange(len(at) + 1) * size, SHINGLE)[0]
+            else:
+                values = windows(hashes, np.array([0, len(hashes)]), SHINGLE)[0]
+            n = size - length + 1
+            known = np.concatenate([[0], np.cumsum(np.isin(values, self.known))])
+            # Similarity s needs 2s / (1 + s) of the shingles in common.
+            starts = np.flatnonzero(known[n:] - known[:-n] >= np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * n - 1e-9))
+            for low in range(0, len(starts), 4096):
+                some = starts[low:low + 4096]
+                total = np.zeros((len(some), 64), dtype=np.int32)
+                for k in range(n):
+                    total += _votes(values[some + k])
+                for start, fingerprint in zip(some.tolist(), _fingerprints(total)):
+                    own = values[start:start + n]
+                    for item in self.candidates(fingerprint, size).tolist():
+                        shared = _shared(own, self.values[item])
+                        if shared >= SIMILARITY * (2 * n - shared) - 1e-9:
+                            yield item, start, shared / (2 * n - shared)
+
+
+def _shared(a: np.ndarray, b: np.ndarray) -> int:
+    """The size of the intersection of two collections in which values count as often as they occur."""
+    values, n = np.unique(a, return_counts=True)
+    others, m = np.unique(b, return_counts=True)
+    _, i, j = np.intersect1d(values, others, assume_unique=True, return_indices=True)
+    return int(np.minimum(n[i], m[j]).sum())
+
+
+def _search(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index: ItemIndex = shared.value
+        least = np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * np.maximum(index.sizes - SHINGLE + 1, 1)).min() if len(index.sizes) else np.inf
+        short = len(index.sizes) and index.sizes.min() < SHINGLE
+        for batch in batches:
+            found = []
+            for block in text_blocks(batch.column("text")):
+                words = find_words(block)
+                hashes = hash_spans(block.data, words.starts, words.ends, LOWER_VALUES)
+                values, text = shingles(hashes, words.first, SHINGLE)
+                hits = np.bincount(text[_member(values, index.known)], minlength=len(block.offsets) - 1)
+                for i in np.flatnonzero(np.ones_like(hits) if short else hits >= least).tolist():
+                    best = {}
+                    for item, start, similarity in index.matches(hashes[words.first[i]:words.first[i + 1]]):
+                        best[item] = max(best.get(item, (0.0, 0)), (similarity, -start))
+                    found += [(block.first + i, index.ids[item], -start, similarity) for item, (similarity, start) in best.items()]
+            if found:
+                row, item, start, similarity = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(row)), pa.array(item, type=pa.int64()), pa.array(start, type=pa.int64()),
+                     pa.array(similarity, type=pa.float64())], ["doc_id", "item_id", "first_word", "similarity"])
+    return run
+
+
+def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    if not len(known):
+        return np.zeros(len(values), dtype=bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Find benchmark items in whole texts.
+
+    An item is contained if a window of as many words has a similarity of SIMILARITY or more: common 5-word shingles,
+    counted as often as they occur, against all.  Words are runs of characters other than space and 0x09-0x0D, with
+    A-Z in lower case; items of fewer than 5 words are compared as a whole, and null or empty ones are in no document.
+    `docs` needs doc_id and text, `benchmark` item_id (whole numbers) and text.  Returns a row for each document and
+    item that it contains: doc_id, item_id, first_word (of the most similar window, from 0) and similarity.
+    """
+    kind = dict(docs.dtypes)["doc_id"]
+    schema = f"doc_id {kind}, item_id long, first_word long, similarity double"
+    items = benchmark.where("text is not null").select("item_id", "text").distinct().toLocalIterator()
+    out = docs.sparkSession.createDataFrame([], schema)
+    while some := list(islice(items, ITEMS_PER_BLOCK)):
+        index = ItemIndex([r[0] for r in some], pa.array([r[1] for r in some], type=pa.string()))
+        shared = docs.sparkSession.sparkContext.broadcast(index)
+        out = out.union(docs.select("doc_id", "text").mapInArrow(_search(shared), schema))
+    return out
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that contain no benchmark item."""
+    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking")).distinct()
+    return docs.join(leaks, docs["doc_id"].eqNullSafe(F.col("leaking")), "left_anti")

@@ -23,10 +23,10 @@ SAMPLE_PER_CLASS = 2000
 CONTEXT = 7
 DISCOUNT = 0.75
 #: How many occurrences the shared counts weigh in a class's model.
-PRIOR = 10.0
+PRIOR = 3.0
 BLOCK_BYTES = 1 << 22
 #: From this log-likelihood ratio on a word counts as one that toxic texts are known for.
-KNOWN_RATIO = 3.0
+KNOWN_RATIO = 2.5
 #: Added to a text's length, so that few words are weak evidence.
 FEW_WORDS = 5
 
