@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.storage import Scratch, stored
+from tillwise.llm.storage import Scratch, stored
 
 
 def _stars(scratch: Scratch, links: DataFrame) -> DataFrame:

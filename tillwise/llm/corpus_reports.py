@@ -7,15 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from llm.decontamination import benchmark_leaks
-from llm.language_model import language_model_scores
-from llm.near_duplicates import near_duplicates
-from llm.quality_classifier import quality_scores
-from llm.quality_rules import quality_verdicts
-from llm.repeated_passages import repeated_passages
-from llm.storage import shared_folder
-from llm.token_files import token_file_index, write_token_files
-from llm.toxicity import toxicity_scores
+from tillwise.llm.decontamination import benchmark_leaks
+from tillwise.llm.language_model import language_model_scores
+from tillwise.llm.main_text import page_texts
+from tillwise.llm.near_duplicates import near_duplicates
+from tillwise.llm.quality_classifier import quality_scores
+from tillwise.llm.quality_rules import quality_verdicts
+from tillwise.llm.repeated_passages import repeated_passages
+from tillwise.llm.sentence_pieces import sentence_piece_ids
+from tillwise.llm.storage import shared_folder
+from tillwise.llm.token_files import token_file_index, write_token_files
+from tillwise.llm.toxicity import toxicity_scores
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,3 +71,15 @@ def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every benchmark item that a document contains."""
     return benchmark_leaks(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def sentence_piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SentencePiece ids."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    return sentence_piece_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).select(
+        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+
+
+def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every web page's main text."""
+    return page_texts(_table(spark, data_dir, "pages").select("page_id", "url", "html"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.textarrays import LOWER_VALUES, find_words, hash_spans, shingles, text_blocks, windows
+from tillwise.llm.textarrays import LOWER_VALUES, find_words, hash_spans, shingles, text_blocks, windows
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -54,41 +54,54 @@ class ItemIndex:
         self.prints, self.sizes = np.array(self.prints, dtype=np.uint64), np.array(self.sizes, dtype=np.int64)
         self.known = np.unique(np.concatenate([*self.values, np.empty(0, dtype=np.uint64)]))
         blocks = self.prints.view(np.uint8).reshape(-1, 8)
-        differ = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8))
-        #: For each block and each value of it: the items whose block differs in 2 bits at most.
-        self.near = [[np.flatnonzero(differ[value][blocks[:, k]] <= 2) for value in range(256)] for k in range(8)]
-
-    def candidates(self, fingerprint: np.uint64, size: int) -> np.ndarray:
-        blocks = np.array([fingerprint]).view(np.uint8)
-        some = np.unique(np.concatenate([self.near[k][blocks[k]] for k in range(8)]))
-        some = some[self.sizes[some] == size]
-        return some[np.bitwise_count(self.prints[some] ^ fingerprint) <= RADIUS]
+        near = np.bitwise_count(np.arange(256, dtype=np.uint8)[:, None] ^ np.arange(256, dtype=np.uint8)) <= 2
+        #: For each size of items: their numbers, and for each block and value whether theirs differ in 2 bits at most.
+        self.by_size = {}
+        for size in np.unique(self.sizes).tolist():
+            items = np.flatnonzero(self.sizes == size)
+            self.by_size[size] = items, np.stack([near[:, blocks[items, k]] for k in range(8)])
+
+    def candidates(self, fingerprints: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a fingerprint's number and an item of this size within RADIUS bits of it."""
+        items, near = self.by_size[size]
+        blocks = fingerprints.view(np.uint8).reshape(-1, 8)
+        found = near[0][blocks[:, 0]]
+        for k in range(1, 8):
+            found |= near[k][blocks[:, k]]
+        window, item = np.nonzero(found)
+        within = np.bitwise_count(fingerprints[window] ^ self.prints[items[item]]) <= RADIUS
+        return window[within], items[item[within]]
 
     def matches(self, hashes: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Items that a text of these words contains: number, first word and similarity of each similar window."""
-        for size in np.unique(self.sizes[self.sizes <= len(hashes)]).tolist():
+        long = windows(hashes, np.array([0, len(hashes)]), SHINGLE)[0]
+        long_known = np.concatenate([[0], np.cumsum(_member(long, self.known))])
+        votes = None
+        for size in [x for x in self.by_size if x <= len(hashes)]:
             length = min(size, SHINGLE)
             # Texts and items of fewer words than a shingle have their whole sequence as one.
             if size < SHINGLE:
                 at = np.arange(len(hashes) - size + 1)
                 values = shingles(hashes[at[:, None] + np.arange(size)].ravel(), np.arange(len(at) + 1) * size, SHINGLE)[0]
+                known = np.concatenate([[0], np.cumsum(_member(values, self.known))])
             else:
-                values = windows(hashes, np.array([0, len(hashes)]), SHINGLE)[0]
+                values, known = long, long_known
             n = size - length + 1
-            known = np.concatenate([[0], np.cumsum(np.isin(values, self.known))])
             # Similarity s needs 2s / (1 + s) of the shingles in common.
             starts = np.flatnonzero(known[n:] - known[:-n] >= np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * n - 1e-9))
             for low in range(0, len(starts), 4096):
                 some = starts[low:low + 4096]
-                total = np.zeros((len(some), 64), dtype=np.int32)
-                for k in range(n):
-                    total += _votes(values[some + k])
-                for start, fingerprint in zip(some.tolist(), _fingerprints(total)):
-                    own = values[start:start + n]
-                    for item in self.candidates(fingerprint, size).tolist():
-                        shared = _shared(own, self.values[item])
-                        if shared >= SIMILARITY * (2 * n - shared) - 1e-9:
-                            yield item, start, shared / (2 * n - shared)
+                if size < SHINGLE:
+                    total = _votes(values[some])
+                else:
+                    if votes is None:
+                        votes = np.concatenate([np.zeros((1, 64), dtype=np.int32), np.cumsum(_votes(long), axis=0, dtype=np.int32)])
+                    total = votes[some + n] - votes[some]
+                for window, item in zip(*(x.tolist() for x in self.candidates(_fingerprints(total), size))):
+                    start = int(some[window])
+                    shared = _shared(values[start:start + n], self.values[item])
+                    if shared >= SIMILARITY * (2 * n - shared) - 1e-9:
+                        yield item, start, shared / (2 * n - shared)
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> int:

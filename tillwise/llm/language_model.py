@@ -19,8 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.storage import Scratch, stored
-from llm.textarrays import LOWER_VALUES, Block, find_words, hash_spans, mix, owners, text_blocks
+from tillwise.llm.storage import Scratch, stored
+from tillwise.llm.textarrays import LOWER_VALUES, Block, find_words, hash_spans, mix, owners, text_blocks
 
 FILTER_BYTES = 1 << 26
 PROBES = 6

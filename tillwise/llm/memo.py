@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from llm.textarrays import Block, Spans
+from tillwise.llm.textarrays import Block, Spans
 
 #: Distinct parts that are remembered; beyond that a task begins anew, so its memory is bounded.
 MOST_PARTS = 1 << 20

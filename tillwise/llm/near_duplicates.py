@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.components import connected_components
-from llm.storage import Scratch, stored
-from llm.textarrays import LOWER_VALUES, distinct, find_words, hash_spans, mix, shingles, text_blocks
+from tillwise.llm.components import connected_components
+from tillwise.llm.storage import Scratch, stored
+from tillwise.llm.textarrays import LOWER_VALUES, distinct, find_words, hash_spans, mix, shingles, text_blocks
 
 SIGNATURE = 32
 #: Sets of similarity 0.8 have fewer equal coordinates than this about twice in a million pairs.

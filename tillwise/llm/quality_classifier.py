@@ -16,10 +16,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.labels import labelled_ids
-from llm.statistics import COUNTS, text_counts
-from llm.storage import stored
-from llm.textarrays import text_blocks
+from tillwise.llm.labels import labelled_ids
+from tillwise.llm.statistics import COUNTS, text_counts
+from tillwise.llm.storage import stored
+from tillwise.llm.textarrays import text_blocks
 
 #: Labelled rows of each class that trees and weights are fitted on.
 SAMPLE_PER_CLASS = 5000

@@ -14,9 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from llm.labels import LabelledTexts, fit_logistic, labelled_texts, sigmoid
-from llm.statistics import text_counts
-from llm.textarrays import BYTE_VALUES, Block, find_words, hash_spans, owners, text_blocks
+from tillwise.llm.labels import LabelledTexts, fit_logistic, labelled_texts, sigmoid
+from tillwise.llm.statistics import text_counts
+from tillwise.llm.textarrays import BYTE_VALUES, Block, find_words, hash_spans, owners, text_blocks
 
 HASH_BITS = 18
 #: Labelled texts of each class that the classifier is fitted on.

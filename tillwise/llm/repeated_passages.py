@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from llm.memo import gather
-from llm.storage import Scratch, stored
-from llm.textarrays import LOWER_VALUES, Block, _power_tables, find_words, hash_spans, mix, owners, text_blocks, windows
+from tillwise.llm.memo import gather
+from tillwise.llm.storage import Scratch, stored
+from tillwise.llm.textarrays import LOWER_VALUES, Block, _power_tables, find_words, hash_spans, mix, owners, text_blocks, windows
 
 PASSAGE = 50
 SPARSE = 24

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from llm.textarrays import (BYTE_VALUES, SOLID, Block, Spans, distinct, find_words, hash_spans, mix, owners, windows)
+from tillwise.llm.textarrays import (BYTE_VALUES, SOLID, Block, Spans, distinct, find_words, hash_spans, mix, owners, windows)
 
 
 def _marks(members: bytes) -> np.ndarray:

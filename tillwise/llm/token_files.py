@@ -17,9 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from llm.memo import ListMemo, cut
-from llm.memo import strings
-from llm.textarrays import Block, hash_spans, owners, text_blocks
+from tillwise.llm.memo import ListMemo, cut
+from tillwise.llm.memo import strings
+from tillwise.llm.textarrays import Block, hash_spans, owners, text_blocks
 
 INDEX_ROWS = 1000
 STRIPE_BYTES = 16 << 20

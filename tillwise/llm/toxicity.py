@@ -14,9 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from llm.labels import LabelledTexts, fit_logistic, labelled_texts, sigmoid
-from llm.memo import Memo, gather
-from llm.textarrays import LOWER_VALUES, find_words, hash_spans, mix, owners, text_blocks
+from tillwise.llm.labels import LabelledTexts, fit_logistic, labelled_texts, sigmoid
+from tillwise.llm.memo import Memo, gather
+from tillwise.llm.textarrays import LOWER_VALUES, find_words, hash_spans, mix, owners, text_blocks
 
 #: Labelled texts of each class that the models are fitted on.
 SAMPLE_PER_CLASS = 2000
