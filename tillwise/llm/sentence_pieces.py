@@ -11,6 +11,7 @@ beginnings, and each distinct word is segmented once per task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -36,7 +37,7 @@ class Pieces:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.scores, self.bytes = {}, [0] * 256
+        self.scores, self.bytes, self.memo = {}, [0] * 256, ListMemo()
         self.surface = [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -109,6 +110,12 @@ class Pieces:
         return out
 
 
+@lru_cache(maxsize=1)
+def _pieces(path: str) -> Pieces:
+    """The worker's vocabulary, with the words that its earlier tasks have segmented."""
+    return Pieces(path)
+
+
 def crossings(matrices: np.ndarray) -> np.ndarray:
     """By how many characters the best path's pieces cross the border after each chunk."""
     best, back = matrices[0][0], []
@@ -133,11 +140,12 @@ def _unit_cuts(block: Block) -> np.ndarray:
 
 def _encode(path: str, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, memo = Pieces(path), None
+        pieces = _pieces(path)
         for batch in batches:
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
-                if memo is None or memo.full():
-                    memo = ListMemo()
+                if pieces.memo.full():
+                    pieces.memo = ListMemo()
+                memo = pieces.memo
                 parts = cut(block, _unit_cuts(block))
                 numbers, new = memo.look_up(hash_spans(block.data, parts.starts, parts.ends))
                 memo.add([pieces.segment(x) for x in strings(block, parts, new)])
@@ -162,7 +170,7 @@ def _chunks(longest: int):
 
 def _transfers(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(path)
+        pieces = _pieces(path)
         for batch in batches:
             found = [pieces.transfer(*x).tobytes() for x in zip(batch.column("text").to_pylist(), batch.column("after").to_pylist())]
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("chunk"), pa.array(found, type=pa.binary())], ["row", "chunk", "matrix"])
@@ -185,7 +193,7 @@ def sentence_piece_ids(docs: DataFrame, model: str) -> DataFrame:
     """
     names = docs.columns
     plain = docs.toDF(*(c if c == "text" else f"c{k}" for k, c in enumerate(names)))
-    longest = Pieces(model).longest
+    longest = _pieces(model).longest
     kinds = ", ".join(f"{n} {kind}" for n, kind in plain.dtypes)
     short = plain.where(F.coalesce(F.length("text"), F.lit(0)) <= CHUNK).mapInArrow(_encode(model, plain.columns), f"{kinds}, piece_ids array<int>")
 
@@ -205,7 +213,7 @@ def sentence_piece_ids(docs: DataFrame, model: str) -> DataFrame:
 
 def _decode(path: str, column: str, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surface = Pieces(path).surface
+        surface = _pieces(path).surface
         flat, ends = np.frombuffer(b"".join(surface), dtype=np.uint8), np.cumsum([0, *map(len, surface)])
         for batch in batches:
             for low in range(0, batch.num_rows, 256):

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -67,9 +68,15 @@ class Encoder:
         return ids, bounds[first]
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str, end_id: int) -> Encoder:
+    """The worker's encoder, which later tasks of the same worker go on with."""
+    return Encoder(path, end_id)
+
+
 def _encode(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written, part = Encoder(path, end_id), 0, TaskContext.get().partitionId()
+        encoder, written, part = _encoder(path, end_id), 0, TaskContext.get().partitionId()
         for batch in batches:
             for block in text_blocks(batch.column("text"), BLOCK_BYTES):
                 ids, bounds = encoder.encode(block)
