@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from tillwise.llm.storage import Scratch, stored
 from tillwise.llm.textarrays import LOWER_VALUES, Block, find_words, hash_spans, mix, owners, text_blocks
 
-FILTER_BYTES = 1 << 25
+FILTER_BYTES = 1 << 24
 PROBES = 6
-TABLE_WORDS = 1 << 20
+TABLE_WORDS = 1 << 19
 #: Documents from which the interpolation weights are learnt.
-WEIGHT_DOCUMENTS = 2000
+WEIGHT_DOCUMENTS = 500
 #: N-grams that a task sorts at a time before it hands them on, and those that one bucket should hold.
 RUN = 1 << 21
 #: The token that ends every text and stands before its first word.
