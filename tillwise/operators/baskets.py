@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.columns import items_text
+from tillwise.session import written
 
 RULE_METRICS = ["support", "confidence", "lift", "leverage", "conviction"]
 RULE_COLUMNS = ["antecedents", "consequents"] + RULE_METRICS
@@ -87,14 +88,16 @@ def frequent_itemsets(baskets: DataFrame, min_support: float = 0.01) -> DataFram
         return _empty_itemsets(baskets.sparkSession, [])
     found = _fpgrowth(baskets, min_count(min_support, n), n)
     # The itemsets are few next to the baskets and are read several times
-    # (each rule side is looked up in them), so they are kept.
-    return found.select(
+    # (each rule side is looked up in them), so they are written out.
+    itemsets = written(found.select(
         F.array_sort("items").alias("items"),
         F.col("freq").cast("long").alias("freq"),
         (F.col("freq") / F.lit(n)).alias("support"),
         F.size("items").alias("length"),
         F.lit(n).cast("long").alias("n"),
-    ).persist()
+    ))
+    baskets.unpersist()
+    return itemsets
 
 
 def _empty_itemsets(spark, group_fields: list[T.StructField]) -> DataFrame:
@@ -161,9 +164,11 @@ def grouped_frequent_itemsets(baskets: DataFrame, group_cols: list[str], min_sup
         F.array_sort(F.transform("items", lambda x: F.substring(x, F.locate(_TAG, x) + 1, 1 << 30))).alias("items"),
         F.col("freq").cast("long").alias("freq"))
     joined = untagged.join(F.broadcast(group_table), "gid").where(F.col("freq") >= F.col("min_freq"))
-    return joined.select(
+    itemsets = written(joined.select(
         *group_cols, "items", "freq", (F.col("freq") / F.col("n")).alias("support"),
-        F.size("items").alias("length"), F.col("n").cast("long").alias("n")).persist()
+        F.size("items").alias("length"), F.col("n").cast("long").alias("n")))
+    baskets.unpersist()
+    return itemsets
 
 
 def sampled_frequent_itemsets(baskets: DataFrame, min_support: float = 0.01, sample_size: int = 500_000,

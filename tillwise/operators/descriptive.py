@@ -184,7 +184,8 @@ def customer_sketches(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:
     """
     known = lines.where(F.col("shopping_mall").isNotNull() & F.col("month").isNotNull())
     return known.groupBy("shopping_mall", "month").agg(
-        F.hll_sketch_agg("customer_id", lg_config_k).alias("sketch"))
+        # Sketches ignore empty text, so every id gets a first letter.
+        F.hll_sketch_agg(F.concat(F.lit("c"), "customer_id"), lg_config_k).alias("sketch"))
 
 
 def approx_customers_by_mall_month(lines: DataFrame, lg_config_k: int = 16) -> DataFrame:

@@ -69,13 +69,18 @@ def _means(labeled: DataFrame, cols: list[str], label: str) -> dict[int, list[fl
 
 
 def kmeans(scaled: DataFrame, k: int, cols: list[str] = FEATURE_COLUMNS, seed: int = 42,
-           max_iter: int = 300, refine_iter: int = 100) -> tuple[DataFrame, list[list[float]]]:
+           max_iter: int = 300, refine_iter: int = 10_000) -> tuple[DataFrame, list[list[float]]]:
     """Assign each customer to one of k clusters (Euclidean k-means).
 
     Returns (customer_id, cluster) and the final centres (cluster means).
     Clusters are renumbered by descending mean monetary, ties by the
     smallest customer id.  ``scaled`` should be persisted by the caller.
+    Customers with fewer than k distinct points get one cluster per point.
+    The steps end when no customer changes cluster; if that is not reached
+    in ``refine_iter`` steps, the run fails rather than return a clustering
+    that is not at rest.
     """
+    k = min(k, scaled.select(*cols).distinct().limit(k).count()) or k
     vectors = scaled.select("customer_id", array_to_vector(F.array(*cols)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
@@ -97,6 +102,8 @@ def kmeans(scaled: DataFrame, k: int, cols: list[str] = FEATURE_COLUMNS, seed: i
         centers = new_centers
         if changed == 0 and not empty:
             break
+    else:
+        raise RuntimeError(f"k-means with k = {k} was not at rest after {refine_iter} steps")
     labeled = scaled.select("customer_id", _nearest(cols, centers).alias("cluster"))
     return _renumber(labeled, scaled, centers, cols)
 

@@ -26,7 +26,7 @@ from tillwise.operators import profiles as PR
 from tillwise.operators import segmentation as SG
 from tillwise.plans.inputs import enriched, fact_lines, snapshot
 from tillwise.plans.segments import features_of, scaled_features, segment_run
-from tillwise.session import output_root
+from tillwise.session import output_root, written
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
 from tillwise.sources.tables import FEED, read_inputs, read_table
@@ -264,8 +264,8 @@ def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _mined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    itemsets = _itemsets(spark, data_dir).persist()
-    rules = B.association_rules(itemsets, 1.0).persist()
+    itemsets = _itemsets(spark, data_dir)
+    rules = B.association_rules(itemsets, 1.0)
     return itemsets, rules, B.strong_rules(rules)
 
 
@@ -375,7 +375,7 @@ def monthly_rule_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled, _ = scaled_features(spark, data_dir)
-    labels, _ = SG.kmeans(scaled.persist(), 5)
+    labels, _ = SG.kmeans(written(scaled), 5)
     return labels
 
 

@@ -1,14 +1,13 @@
 """The segmentation run shared by every segment report.
 
 Fitting k-means for k = 3..7 and scoring all customer pairs is the most
-expensive step of the analysis, so one run per input folder is kept (its
-tables persisted) and reused by the profile, projection and rule reports of
+expensive step of the analysis, so one run per state of an input folder is kept
+(its tables persisted) and reused by the profile, projection and rule reports of
 the same session.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -18,7 +17,8 @@ from pyspark.sql import functions as F
 from tillwise.operators import features as FE
 from tillwise.operators import segmentation as SG
 from tillwise.plans.inputs import enriched, snapshot
-from tillwise.session import work_dir
+from tillwise.session import full_path, work_dir
+from tillwise.sources.tables import CATALOG, FEED, REGISTER
 
 KS = (3, 4, 5, 6, 7)
 
@@ -36,7 +36,15 @@ class SegmentRun:
     segments: DataFrame  # customer features + k + cluster
 
 
-_RUNS: dict[tuple[str, str], SegmentRun] = {}
+_RUNS: dict[tuple, SegmentRun] = {}
+
+
+def _input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file of the inputs is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{data_dir}/{name}.parquet" for name in (FEED, REGISTER, CATALOG)]))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())
 
 
 def features_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -51,7 +59,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def segment_run(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> SegmentRun:
     """k-means for every k, the silhouette sweep and the winning labels."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), sample_size)
+    key = (spark.sparkContext.applicationId, full_path(data_dir), _input_state(spark, data_dir), sample_size)
     if key in _RUNS:
         return _RUNS[key]
     work_dir(spark)  # checkpoints go to the shared folder

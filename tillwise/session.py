@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Session settings the jobs are tuned for: adaptive execution re-plans joins
 # and coalesces partitions at run time, and splits skewed join partitions
@@ -80,11 +82,26 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def full_path(path: str) -> str:
+    """A local path from the root; a path with a scheme, as of a remote store, stays as it is."""
+    return path.rstrip("/") if re.match(r"[A-Za-z][A-Za-z0-9+.-]*:", path) else os.path.abspath(path)
+
+
+def written(df: DataFrame) -> DataFrame:
+    """Write a table to a new folder of the shared storage and read it back.
+
+    Unlike a cached table it outlives lost executors, and no later read of changed inputs is answered from it.
+    """
+    path = f"{work_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_root(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables written from one input folder.
 
     Outputs of different input folders never share a path, and a rerun over
     the same inputs replaces its own outputs.
     """
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    tag = hashlib.sha1(full_path(data_dir).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/tillwise-{tag}"
