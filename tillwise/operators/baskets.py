@@ -113,6 +113,10 @@ def _empty_itemsets(spark, group_fields: list[T.StructField]) -> DataFrame:
 
 _TAG = "␟"  # separator between a group number and a product id
 
+# With a threshold of one basket every subset of a basket is frequent, so a
+# basket of n products alone gives 2 ** n - 1 itemsets.
+LARGEST_FULLY_MINED_BASKET = 24
+
 
 def grouped_frequent_itemsets(baskets: DataFrame, group_cols: list[str], min_support: float = 0.01) -> DataFrame:
     """Frequent itemsets mined separately within each group's baskets.
@@ -123,17 +127,27 @@ def grouped_frequent_itemsets(baskets: DataFrame, group_cols: list[str], min_sup
     group's number, so no itemset crosses groups and no group is mined far
     below its own threshold.  The group table (one row per group) is the only
     thing brought to the driver.
+
+    A group so small that its threshold is one basket, and with a basket of
+    more than ``LARGEST_FULLY_MINED_BASKET`` products, has too many frequent
+    itemsets to list; it is named in an error before any mining starts.
     """
     spark = baskets.sparkSession
     group_fields = [baskets.schema[g] for g in group_cols]
     baskets = baskets.select(*group_cols, "items").persist()
-    sizes = baskets.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()
+    sizes = baskets.groupBy(*group_cols).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("largest")).collect()
     if not sizes:
         baskets.unpersist()
         return _empty_itemsets(spark, group_fields)
     groups = []
     for gid, row in enumerate(sizes):
         n = int(row["n"])
+        if min_count(min_support, n) == 1 and row["largest"] > LARGEST_FULLY_MINED_BASKET:
+            baskets.unpersist()
+            named = ", ".join(f"{g} {row[g]!r}" for g in group_cols)
+            raise ValueError(f"{named}: {n} basket(s) put the threshold at one basket, and a basket of "
+                             f"{row['largest']} products has too many subsets; raise min_support or leave the group out")
         groups.append((gid, *[row[g] for g in group_cols], n, min_count(min_support, n)))
     group_schema = T.StructType(
         [T.StructField("gid", T.IntegerType())] + group_fields

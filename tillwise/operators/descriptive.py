@@ -214,16 +214,18 @@ def basket_value_quantiles(lines: DataFrame, quantiles=(0.5, 0.9, 0.99), accurac
 def crosstab_counts(lines: DataFrame, row: str, column: str) -> DataFrame:
     """Line counts for every pair of observed row and column values, 0 if none.
 
-    The pair grid is built from the distinct values of each side, which are
-    few (genders, categories, bands, malls); the fact is aggregated once.
+    The lines are aggregated once.  The values of each side are few (genders,
+    categories, bands, malls), so the counts fit one row, from which every
+    count is spread over all column values: itself on its own, 0 on the rest.
     """
     known = lines.where(F.col(row).isNotNull() & F.col(column).isNotNull())
-    counts = known.groupBy(row, column).agg(F.count(F.lit(1)).alias("line_count"))
-    columns = known.select(column).distinct().agg(F.collect_list(column).alias("values"))
-    grid = (known.select(row).distinct()
-            .select(row, F.explode(columns.scalar()).alias(column)))
-    return (grid.join(counts, [row, column], "left")
-            .select(row, column, F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count")))
+    counts = known.groupBy(row, column).agg(F.count(F.lit(1)).alias("n"))
+    table = counts.agg(F.collect_set(column).alias("values"),
+                       F.collect_list(F.struct(F.col(row), F.col(column).alias("own"), "n")).alias("cells"))
+    spread = (table.select("values", F.inline("cells"))
+              .select(row, "own", "n", F.explode("values").alias(column)))
+    return spread.groupBy(row, column).agg(
+        F.sum(F.when(F.col("own") == F.col(column), F.col("n")).otherwise(F.lit(0))).cast("long").alias("line_count"))
 
 
 def gender_category_crosstab(lines: DataFrame) -> DataFrame:
@@ -257,20 +259,27 @@ def _widened(lo: Column, hi: Column) -> tuple[Column, Column]:
 
 
 def age_histogram_by_mall(lines: DataFrame, bins: int = 15) -> DataFrame:
-    """Line counts per mall in equal-width age bins shared by every mall."""
+    """Line counts per mall in equal-width age bins shared by every mall.
+
+    The lines are aggregated once, to counts per mall and age in years.  These
+    are few, so the range of ages and the bins are taken from them.
+    """
     known = lines.where(F.col("shopping_mall").isNotNull() & F.col("age").isNotNull())
-    span = known.agg(F.min("age").cast("double").alias("lo"), F.max("age").cast("double").alias("hi"))
-    lo, hi = _widened(span.select("lo").scalar(), span.select("hi").scalar())
-    width = (hi - lo) / F.lit(bins)
-    counts = (known.select("shopping_mall", equal_width_bin(F.col("age").cast("double"), lo, hi, bins).alias("bin"))
-              .groupBy("shopping_mall", "bin").agg(F.count(F.lit(1)).alias("line_count")))
-    grid = known.select("shopping_mall").distinct().select(
-        "shopping_mall", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    return (grid.join(counts, ["shopping_mall", "bin"], "left")
+    counts = known.groupBy("shopping_mall", "age").agg(F.count(F.lit(1)).alias("n"))
+    table = counts.agg(F.min("age").cast("double").alias("least"), F.max("age").cast("double").alias("most"),
+                       F.collect_list(F.struct("shopping_mall", "age", "n")).alias("cells"))
+    lo, hi = _widened(F.col("least"), F.col("most"))
+    ages = table.select(lo.alias("lo"), hi.alias("hi"), F.inline("cells"))
+    own = equal_width_bin(F.col("age").cast("double"), F.col("lo"), F.col("hi"), bins)
+    spread = ages.select("shopping_mall", "lo", "hi", "n", own.alias("own"),
+                         F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    width = (F.col("hi") - F.col("lo")) / F.lit(bins)
+    return (spread.groupBy("shopping_mall", "bin", "lo", "hi")
+            .agg(F.sum(F.when(F.col("own") == F.col("bin"), F.col("n")).otherwise(F.lit(0))).cast("long").alias("line_count"))
             .select("shopping_mall", "bin",
-                    (lo + F.col("bin") * width).alias("bin_low"),
-                    (lo + (F.col("bin") + 1) * width).alias("bin_high"),
-                    F.coalesce("line_count", F.lit(0)).cast("long").alias("line_count")))
+                    (F.col("lo") + F.col("bin") * width).alias("bin_low"),
+                    (F.col("lo") + (F.col("bin") + 1) * width).alias("bin_high"),
+                    "line_count"))
 
 
 def mall_line_ages(lines: DataFrame, mall: str = "HBR") -> DataFrame:

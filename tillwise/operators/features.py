@@ -50,10 +50,13 @@ def customer_rfm(lines: DataFrame, snapshot: Column | None = None) -> DataFrame:
     )
 
 
-def customer_demographics(lines: DataFrame) -> DataFrame:
-    """Age, gender and age band of each purchasing customer (the same on all
-    of a customer's lines, since they come from the shopper dimension)."""
-    per = _customers(lines).select("customer_id", "age", "gender").distinct()
+def customer_demographics(lines: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Age, gender and age band of each purchasing customer.
+
+    ``shoppers`` has one row per registered customer; it meets one row per
+    purchasing customer here, not every line.
+    """
+    per = _customers(lines).select("customer_id").distinct().join(shoppers, "customer_id", "left")
     return per.select("customer_id", "age", "gender", age_band("age").alias("age_group"))
 
 
@@ -81,39 +84,53 @@ def payment_preference(lines: DataFrame) -> DataFrame:
     return most_frequent(lines, "payment_method", "payment_preference")
 
 
-def customer_category_spend(lines: DataFrame) -> DataFrame:
-    """Spend per customer and observed category, 0 where nothing was bought.
-
-    Customers with no line of known category are absent.  The category grid
-    comes from the few distinct categories on the lines.
-    """
+def category_spend(lines: DataFrame) -> DataFrame:
+    """Spend per customer and category bought; lines of unknown category are left out."""
     known = _customers(lines).where(F.col("category").isNotNull())
-    spend = known.groupBy("customer_id", "category").agg(
-        F.coalesce(F.sum("line_amount"), F.lit(0)).alias("spend"))
-    categories = known.select("category").distinct().agg(F.collect_list("category")).scalar()
-    grid = known.select("customer_id").distinct().select("customer_id", F.explode(categories).alias("category"))
-    return (grid.join(spend, ["customer_id", "category"], "left")
-            .select("customer_id", "category", F.coalesce("spend", F.lit(0)).cast("decimal(38,2)").alias("spend")))
+    return known.groupBy("customer_id", "category").agg(
+        F.coalesce(F.sum("line_amount"), F.lit(0)).cast("decimal(38,2)").alias("spend"))
 
 
-def customer_category_share(lines: DataFrame) -> DataFrame:
-    """Each category's share of the customer's spend over known categories."""
-    spend = customer_category_spend(lines)
+def customer_category_spend(spend: DataFrame) -> DataFrame:
+    """``category_spend`` rows with a 0 for every observed category in which a customer bought nothing.
+
+    ``spend`` is read twice, so it should be a written table.  Each customer's
+    rows become one map, from which the few observed categories are read.
+    """
+    categories = spend.select("category").distinct().agg(F.collect_list("category")).scalar()
+    bought = spend.groupBy("customer_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "spend"))).alias("bought"))
+    grid = bought.select("customer_id", "bought", F.explode(categories).alias("category"))
+    return grid.select("customer_id", "category",
+                       F.coalesce(F.try_element_at("bought", F.col("category")), F.lit(0))
+                       .cast("decimal(38,2)").alias("spend"))
+
+
+def customer_category_share(spend: DataFrame) -> DataFrame:
+    """Each category's share of the customer's spend over known categories, from ``category_spend`` rows."""
+    spend = customer_category_spend(spend)
     total = F.sum("spend").over(Window.partitionBy("customer_id"))
     return spend.select("customer_id", "category",
                         F.try_divide(F.col("spend").cast("double"), total.cast("double")).alias("share"))
 
 
-def customer_features(lines: DataFrame, snapshot: Column | None = None) -> DataFrame:
+def customer_features(lines: DataFrame, snapshot: Column | None = None,
+                      shoppers: DataFrame | None = None) -> DataFrame:
     """One feature row per purchasing customer.
 
+    With ``shoppers`` (one row per registered customer) age and gender are
+    attached to the finished per-customer rows.  Lines computed by a join with
+    the register then no longer need that join, and the lines of one large
+    account are combined where they are read instead of meeting in one task.
+    Without it, age and gender are taken from the lines, as of a stored fact.
+
     Recency counts days from the customer's last purchase to the snapshot,
     the latest invoice date over all lines plus one day.  Without a given
     snapshot it is taken from the same per-customer aggregate (its
     null-customer group included); callers holding the raw feed can pass
     the cheaper ``lines.feed_snapshot``, which is equal.
     """
-    per = _feature_aggregate(lines)
+    per = _feature_aggregate(lines, shoppers)
     if snapshot is None:
         snapshot = per.agg(F.date_add(F.max("last_purchase"), 1)).scalar()
     return with_recency(per.where(F.col("customer_id").isNotNull()).select(*STATE_COLUMNS), snapshot)
@@ -136,19 +153,20 @@ def customer_feature_state(lines: DataFrame) -> DataFrame:
     return _feature_aggregate(lines).where(F.col("customer_id").isNotNull()).select(*STATE_COLUMNS)
 
 
-def _feature_aggregate(lines: DataFrame) -> DataFrame:
+def _feature_aggregate(lines: DataFrame, shoppers: DataFrame | None = None) -> DataFrame:
     """All per-customer figures in one aggregate over the lines.
 
     The category shares are conditional sums (no pivot) and the preferences
     are deterministic modes (most lines, ties to the smallest text, nulls
     ignored), all hash-based aggregates that combine on the map side.  Age
-    and gender come from the shopper dimension, so they are the same on
-    every line of a customer; as grouping keys they keep the aggregate a
-    hash aggregate (a string minimum would force a sort of the fact).
+    and gender on the lines come from the shopper dimension, so they are the
+    same on every line of a customer; as grouping keys they keep the aggregate
+    a hash aggregate (a string minimum would force a sort of the fact).
     """
     amount = F.coalesce(F.col("line_amount"), F.lit(0))
     known_amount = F.when(F.col("category").isNotNull(), amount)
-    per = lines.groupBy("customer_id", "age", "gender").agg(
+    keys = ["customer_id"] if shoppers is not None else ["customer_id", "age", "gender"]
+    per = lines.groupBy(*keys).agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum(amount).cast("decimal(38,2)").alias("monetary"),
@@ -158,6 +176,8 @@ def _feature_aggregate(lines: DataFrame) -> DataFrame:
         F.mode("shopping_mall", deterministic=True).alias("mall_preference"),
         F.mode("payment_method", deterministic=True).alias("payment_preference"),
     )
+    if shoppers is not None:
+        per = per.join(shoppers, "customer_id", "left")
     shares = [
         F.when(F.col("known_total") != 0,
                F.coalesce(F.col(f"amount_{c.lower()}"), F.lit(0.0)) / F.col("known_total")).alias(f"share_{c.lower()}")

@@ -9,7 +9,8 @@ Plan, in the order Spark runs it:
    aside (``quarantined_rows`` returns them with a reason);
 3. shopper attributes are joined at invoice-row level, before the explode,
    so the shuffle on customer_id moves rows, not lines.  Adaptive execution
-   splits the skewed partition of the walk-in account;
+   splits the skewed partition of the walk-in account (``shopper_attributes``
+   says what that takes);
 4. the product list is split and exploded, each token stripped of
    surrounding white space; empty tokens and repeats stay;
 5. the catalogue (a small, fixed dimension that Catalyst broadcasts by its
@@ -88,6 +89,10 @@ def shopper_attributes(register: DataFrame) -> DataFrame:
 
     The register may hold exact copies and customers registered twice; the
     smallest value is order-independent and so repeatable.
+
+    The rebalance gives a join with this table a shuffle of its own.  Without
+    it the join reads the aggregate in place, and adaptive execution splits
+    skewed keys only where both sides of a join come straight from a shuffle.
     """
     # array_min over the (tiny) set of distinct genders keeps this a hash
     # aggregate; a plain string minimum would sort the register.
@@ -95,6 +100,7 @@ def shopper_attributes(register: DataFrame) -> DataFrame:
         register.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.array_min(F.collect_set("gender")).alias("gender"), F.min("age").alias("age"))
+        .hint("rebalance")
     )
 
 

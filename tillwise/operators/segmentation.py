@@ -234,17 +234,14 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols:
 
 
 def kmeans_sweep(scaled: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7), seed: int = 42,
-                 cols: list[str] = FEATURE_COLUMNS, sample_size: int | None = None,
-                 block_size: int = 2048, parallelism: int | None = None,
+                 cols: list[str] = FEATURE_COLUMNS, block_size: int = 2048, parallelism: int | None = None,
                  ) -> tuple[DataFrame, DataFrame, dict[int, list[list[float]]]]:
     """Cluster for every k and score each clustering by mean silhouette.
 
     Returns (scores, labels, centres): scores has (k, silhouette, is_best),
     the best being the highest silhouette and the smallest k on a tie;
     labels has customer_id and one ``cluster_<k>`` column per k.  All
-    clusterings are scored in one pass over the customer pairs.  With
-    ``sample_size`` the silhouette is estimated from that many sampled
-    customers, each scored against all customers.
+    clusterings are scored in one pass over the customer pairs.
 
     The fits for the different k are independent chains of small jobs, so
     up to ``parallelism`` of them (default: all) are submitted at once from
@@ -256,10 +253,7 @@ def kmeans_sweep(scaled: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7), seed:
     with ThreadPoolExecutor(max_workers=max(1, parallelism or len(ks))) as pool:
         centres = dict(zip(ks, pool.map(fit, ks)))
     labels = scaled.select("customer_id", *[_nearest(cols, centres[k]).alias(f"cluster_{k}") for k in ks]).persist()
-    sample = None
-    if sample_size is not None and scaled.count() > sample_size:
-        sample = hashed_sample(scaled, sample_size, seed)
-    sil = silhouettes(scaled, labels, ks, [f"cluster_{k}" for k in ks], cols, sample, block_size)
+    sil = silhouettes(scaled, labels, ks, [f"cluster_{k}" for k in ks], cols, block_size=block_size)
     scores = sil.groupBy("k").agg(F.avg("silhouette").alias("silhouette"))
     best = Window.orderBy(F.desc("silhouette"), F.asc("k"))
     scores = scores.withColumn("is_best", F.row_number().over(best) == 1).select("k", "silhouette", "is_best")

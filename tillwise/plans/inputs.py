@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillwise.operators import lines as L
-from tillwise.sources.tables import FEED, read_inputs, read_table
+from tillwise.sources.tables import FEED, REGISTER, read_inputs, read_table
 
 
 def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,11 @@ def enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.enrich(fact_lines(spark, data_dir))
 
 
+def shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gender and age of each registered customer, one row per customer."""
+    return L.shopper_attributes(read_table(spark, data_dir, REGISTER))
+
+
 def snapshot(spark: SparkSession, data_dir: str) -> Column:
     """Latest invoice date plus one day, from one column of the raw feed."""
     return L.feed_snapshot(read_table(spark, data_dir, FEED))

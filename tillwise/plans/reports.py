@@ -9,8 +9,6 @@ write a table put it below the session's shared working folder
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +22,12 @@ from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
 from tillwise.operators import profiles as PR
 from tillwise.operators import segmentation as SG
-from tillwise.plans.inputs import enriched, fact_lines, snapshot
+from tillwise.plans.inputs import enriched, fact_lines, shoppers, snapshot
 from tillwise.plans.segments import features_of, scaled_features, segment_run
 from tillwise.session import output_root, written
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
-from tillwise.sources.tables import FEED, read_inputs, read_table
+from tillwise.sources.tables import FEED, read_inputs, read_table, stored_inputs, table_path
 from tillwise.streaming import feed_jobs as S
 
 # -- the fact -----------------------------------------------------------------
@@ -80,7 +78,7 @@ def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return V.table_profile(read_inputs(spark, data_dir))
+    return V.table_profile(stored_inputs(spark, data_dir))
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +208,7 @@ def distinct_malls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.customer_demographics(enriched(spark, data_dir))
+    return FE.customer_demographics(enriched(spark, data_dir), shoppers(spark, data_dir))
 
 
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,11 +224,11 @@ def payment_preference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_category_spend(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.customer_category_spend(enriched(spark, data_dir))
+    return FE.customer_category_spend(written(FE.category_spend(enriched(spark, data_dir))))
 
 
 def customer_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FE.customer_category_share(enriched(spark, data_dir))
+    return FE.customer_category_share(written(FE.category_spend(enriched(spark, data_dir))))
 
 
 def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -495,8 +493,17 @@ def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream_paths(spark: SparkSession, data_dir: str, name: str) -> S.StreamPaths:
-    """A fresh output and checkpoint folder for one run of a streaming job."""
-    run = f"{output_root(spark, data_dir)}/streams/{name}-{uuid.uuid4().hex[:12]}"
+    """The output and checkpoint folder of a streaming job over one feed.
+
+    Every run of the job uses the same folder, so a run that was stopped is
+    taken up where it ended, and later runs read only the files that are new.
+    A feed kept as one single file is replaced as a whole when it changes;
+    each state of such a file is a feed of its own.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(table_path(data_dir, FEED))
+    single = files.where(F.col("path").endswith(f"/{FEED}.parquet")).select(
+        F.hex(F.xxhash64("length", "modificationTime"))).first()
+    run = f"{output_root(spark, data_dir)}/streams/{name}" + (f"-{single[0].lower()}" if single else "")
     return S.StreamPaths(output=f"{run}/tables", checkpoint=f"{run}/checkpoints")
 
 

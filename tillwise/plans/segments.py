@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import features as FE
 from tillwise.operators import segmentation as SG
-from tillwise.plans.inputs import enriched, snapshot
+from tillwise.plans.inputs import enriched, shoppers, snapshot
 from tillwise.session import full_path, work_dir
 from tillwise.sources.tables import CATALOG, FEED, REGISTER
 
@@ -49,7 +49,7 @@ def _input_state(spark: SparkSession, data_dir: str) -> tuple:
 
 def features_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = enriched(spark, data_dir)
-    return lines, FE.customer_features(lines, snapshot(spark, data_dir))
+    return lines, FE.customer_features(lines, snapshot(spark, data_dir), shoppers(spark, data_dir))
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -57,9 +57,9 @@ def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
     return SG.standardize(FE.feature_matrix(features))
 
 
-def segment_run(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> SegmentRun:
+def segment_run(spark: SparkSession, data_dir: str) -> SegmentRun:
     """k-means for every k, the silhouette sweep and the winning labels."""
-    key = (spark.sparkContext.applicationId, full_path(data_dir), _input_state(spark, data_dir), sample_size)
+    key = (spark.sparkContext.applicationId, full_path(data_dir), _input_state(spark, data_dir))
     if key in _RUNS:
         return _RUNS[key]
     work_dir(spark)  # checkpoints go to the shared folder
@@ -70,7 +70,7 @@ def segment_run(spark: SparkSession, data_dir: str, sample_size: int | None = No
     features = features.checkpoint()
     scaled, scaling = SG.standardize(FE.feature_matrix(features))
     scaled = scaled.checkpoint()
-    scores, labels, centres = SG.kmeans_sweep(scaled, KS, sample_size=sample_size)
+    scores, labels, centres = SG.kmeans_sweep(scaled, KS)
     scores = scores.persist()
     best_k = int(scores.where("is_best").first()["k"])
     segments = features.join(

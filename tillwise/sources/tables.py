@@ -2,9 +2,9 @@
 
 The invoice feed, the shopper register and the product catalogue are stored
 as Parquet tables (one file or folder per table) in one input folder.  Each
-reader selects the declared columns by name and casts them to the declared
-types, so a reordered or widened upstream file fails loudly instead of
-shifting values.
+reader selects the declared columns by name and compares their types with the
+declared ones, so a reordered or retyped upstream file fails loudly instead of
+shifting values or turning them into nulls.
 """
 
 from __future__ import annotations
@@ -57,9 +57,34 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def check_types(df: DataFrame, schema: T.StructType, name: str) -> None:
+    """Fail with the column's name where a stored type cannot stand for the declared one.
+
+    Whole numbers of any width may be stored for an int (a value that does not
+    fit is an error when it is read), any number for a double, and timestamps
+    without a zone for timestamps.
+    """
+    stand_ins = {T.IntegerType: T.IntegralType, T.DoubleType: T.NumericType, T.TimestampType: T.TimestampNTZType}
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    for f in schema.fields:
+        if f.name not in stored:
+            raise ValueError(f"{name}: column {f.name} is missing")
+        accepted = (type(f.dataType), stand_ins.get(type(f.dataType), type(f.dataType)))
+        if not isinstance(stored[f.name], accepted):
+            raise ValueError(f"{name}: column {f.name} is stored as {stored[f.name].simpleString()}, "
+                             f"expected {f.dataType.simpleString()}")
+
+
+def stored_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The declared columns of one raw input with their types as stored."""
+    df = spark.read.parquet(table_path(data_dir, name))
+    check_types(df, SCHEMAS[name], name)
+    return df.select(*SCHEMAS[name].names)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One raw input, conformed to its declared schema."""
-    return conform(spark.read.parquet(table_path(data_dir, name)), SCHEMAS[name])
+    """One raw input, checked against its declared schema and conformed to it."""
+    return conform(stored_table(spark, data_dir, name), SCHEMAS[name])
 
 
 @dataclass(frozen=True)
@@ -78,6 +103,11 @@ def read_inputs(spark: SparkSession, data_dir: str) -> RawTables:
     )
 
 
+def stored_inputs(spark: SparkSession, data_dir: str) -> RawTables:
+    """The three inputs of a folder with their types as stored, for profiles."""
+    return RawTables(*[stored_table(spark, data_dir, name) for name in (FEED, REGISTER, CATALOG)])
+
+
 def feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The invoice feed read as a stream of new files, with its declared schema.
 
