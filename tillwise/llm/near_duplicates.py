@@ -31,6 +31,10 @@ LONG_LIST_SHARE = 10_000
 
 SKETCH = SIGNATURE // 8
 SKETCH_COLUMNS = [f"sketch_{k}" for k in range(SKETCH)]
+#: Bits that hold whether an odd number of a set's shingles falls on them, 64 to a column.  Two sets differ in at
+#: least as many shingles as bits, so this bound never loses a similar pair; it is sharp for up to about 1,000 words.
+PARITY_BITS = 512
+PARITY_COLUMNS = [f"parity_{k}" for k in range(PARITY_BITS // 64)]
 
 _FACTORS = (mix(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(101, SIGNATURE + 101, dtype=np.uint64)).astype(np.uint32)
@@ -51,10 +55,14 @@ def _describe(size: int):
             rows = batch.num_rows
             count, one, two = (np.zeros(rows, dtype=np.int64) for _ in range(3))
             signature = np.zeros((rows, SIGNATURE), dtype=np.uint32)
+            parity = np.zeros((rows, PARITY_BITS // 64), dtype=np.int64)
             for first, values, bounds in _sets(batch.column("text"), size):
                 n = np.diff(bounds)
                 full, starts = first + np.flatnonzero(n), bounds[:-1][n > 0]
                 count[first:first + len(n)] = n
+                places = np.repeat(np.arange(len(n)) * PARITY_BITS, n) + (values >> np.uint64(40)).astype(np.int64) % PARITY_BITS
+                odd = np.bincount(places, minlength=len(n) * PARITY_BITS) & 1
+                parity[first:first + len(n)] = np.packbits(odd.astype(bool)).view(np.int64).reshape(len(n), -1)
                 if len(full):
                     one[full] = np.add.reduceat(mix(values + np.uint64(1)), starts).view(np.int64)
                     two[full] = np.add.reduceat(mix(values ^ np.uint64(0x5555_5555_5555)), starts).view(np.int64)
@@ -68,8 +76,9 @@ def _describe(size: int):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(count), pa.array(one), pa.array(two),
                  pa.Array.from_buffers(pa.binary(), rows, [None, marks, flat]),
-                 *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(SKETCH))],
-                ["doc_id", "n_shingles", "digest_1", "digest_2", "signature", *SKETCH_COLUMNS])
+                 *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(SKETCH)),
+                 *(pa.array(np.ascontiguousarray(column)) for column in parity.T)],
+                ["doc_id", "n_shingles", "digest_1", "digest_2", "signature", *SKETCH_COLUMNS, *PARITY_COLUMNS])
     return run
 
 
@@ -118,7 +127,7 @@ def _enough_matches(percent: int):
 
 
 def _may_match(percent: int) -> Column:
-    """Whether sizes and sketches allow a pair to be similar: MATCHES equal bytes at least."""
+    """Whether sizes and sketches allow a pair to be similar: MATCHES equal bytes and few shingles in one set only."""
     equal = F.lit(SIGNATURE)
     for c in SKETCH_COLUMNS:
         differ = F.col(c).bitwiseXOR(F.col(f"{c}_b"))
@@ -126,7 +135,9 @@ def _may_match(percent: int) -> Column:
             differ = differ.bitwiseOR(F.shiftrightunsigned(differ, k))
         equal -= F.bit_count(differ.bitwiseAND(F.lit(0x0101010101010101)))
     n, m = F.col("n_shingles"), F.col("n_shingles_b")
-    return (100 * n >= percent * m) & (100 * m >= percent * n) & (equal >= MATCHES)
+    apart = sum((F.bit_count(F.col(c).bitwiseXOR(F.col(f"{c}_b"))) for c in PARITY_COLUMNS), F.lit(0))
+    return ((100 * n >= percent * m) & (100 * m >= percent * n) & (equal >= MATCHES)
+            & ((100 + percent) * apart <= (100 - percent) * (n + m)))
 
 
 def _similar(size: int, percent: int):
@@ -177,13 +188,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     with Scratch(docs.sparkSession) as scratch:
         docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
         rows = stored(docs.mapInArrow(_describe(shingle_words), "doc_id long, n_shingles long, digest_1 long, "
-                                      "digest_2 long, signature binary, " + ", ".join(f"{c} long" for c in SKETCH_COLUMNS)))
+                                      "digest_2 long, signature binary, "
+                                      + ", ".join(f"{c} long" for c in SKETCH_COLUMNS + PARITY_COLUMNS)))
         digest = ["digest_1", "digest_2"]
         full = rows.where("n_shingles > 0 and doc_id is not null")
         # Equal sets go on as one: the smallest id that has the set stands for it.
         classes = stored(full.groupBy(*digest).agg(F.min("doc_id").alias("first_id")))
         sets = scratch.stored(full.join(classes, [*digest]).where("doc_id = first_id").dropDuplicates(["doc_id", *digest])
-                              .select("doc_id", "n_shingles", "signature", *SKETCH_COLUMNS))
+                              .select("doc_id", "n_shingles", "signature", *SKETCH_COLUMNS, *PARITY_COLUMNS))
         long_list = max(2, sets.count() // LONG_LIST_SHARE)
         long_lists = (sets.mapInArrow(_all_postings, "posting long, n long").groupBy("posting").agg(F.sum("n").alias("n"))
                       .where(F.col("n") >= long_list).toPandas().sort_values("posting"))
