@@ -110,7 +110,8 @@ def _prefix_postings(long_keys: np.ndarray, long_counts: np.ndarray):
             order = np.lexsort((keys, length), axis=1)[:, :PREFIX]
             kept = np.take_along_axis(keys, order, axis=1).ravel()
             yield pa.RecordBatch.from_arrays(
-                [pa.array(kept), pa.array(np.repeat(np.asarray(batch.column("doc_id")), PREFIX))], ["posting", "doc_id"])
+                [pa.array(kept), *(pa.array(np.repeat(np.asarray(batch.column(c)), PREFIX)) for c in ("doc_id", "n_shingles"))],
+                ["posting", "doc_id", "n_shingles"])
     return run
 
 
@@ -201,11 +202,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                       .where(F.col("n") >= long_list).toPandas().sort_values("posting"))
         postings = scratch.stored(sets.mapInArrow(
             _prefix_postings(long_lists["posting"].to_numpy("int64"), long_lists["n"].to_numpy("int64")),
-            "posting long, doc_id long"))
+            "posting long, doc_id long, n_shingles long"))
 
-        hubs = scratch.stored(postings.groupBy("posting").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last"))
-                              .where("b < last").select("posting", "b"))
-        tried = scratch.stored(postings.join(hubs, "posting").where("doc_id > b")
+        hubs = scratch.stored(postings.groupBy("posting").agg(
+            F.min("doc_id").alias("b"), F.max("doc_id").alias("last"), F.min_by("n_shingles", "doc_id").alias("n_b"))
+            .where("b < last").select("posting", "b", "n_b"))
+        near_size = (100 * F.least("n_shingles", "n_b") >= percent * F.greatest("n_shingles", "n_b"))
+        tried = scratch.stored(postings.join(hubs, "posting").where("doc_id > b").where(near_size)
                                .select(F.col("doc_id").alias("a"), "b").distinct())
         links = scratch.stored(_links(tried, sets, docs, shingle_words, percent, scratch))
         # A document that stands for one set and is in the class of another ties the two together.
