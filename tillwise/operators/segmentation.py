@@ -128,9 +128,9 @@ def _renumber(labeled: DataFrame, scaled: DataFrame, centers: list[list[float]],
 
 
 def assign(scaled: DataFrame, centers: list[list[float]], cols: list[str] = FEATURE_COLUMNS,
-           name: str = "cluster") -> DataFrame:
-    """Label each customer with its nearest centre (lowest index on a tie)."""
-    return scaled.select("customer_id", _nearest(cols, centers).alias(name))
+           name: str = "cluster", keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Label each row with its nearest centre (lowest index on a tie)."""
+    return scaled.select(*keys, _nearest(cols, centers).alias(name))
 
 
 # -- silhouette ---------------------------------------------------------------
