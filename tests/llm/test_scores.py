@@ -65,6 +65,14 @@ def test_language_model_counts_and_probabilities(docs, rows):
     assert sum(r.score for r in found if not r.held_out) > sum(r.base_score for r in found if not r.held_out)
 
 
+def test_language_model_knows_pairs_seen_once(spark):
+    texts = ["red fish swims", "blue bird sings", "red bird swims", "blue fish sings", "old stone", "new bridge", "old bridge", "new stone", "cold tea", "warm milk"]
+    docs = spark.createDataFrame([*((1 + 5 * k, t) for k, t in enumerate(texts)), (0, "cold tea"), (5, "cold milk")], "doc_id long, text string")
+    score = {r.doc_id: r for r in language_model_scores(docs, held_out()).collect()}
+    assert score[0].base_score == pytest.approx(score[5].base_score)
+    assert score[0].score > score[5].score + 0.1
+
+
 def accuracy(found, rows, column: int, value) -> float:
     label = {r[0]: r[column] for r in rows}
     judged = [value(r) == label[r.doc_id] for r in found if r.doc_id is not None and r.doc_id % 5 == 0 and label[r.doc_id] is not None]

@@ -1,10 +1,8 @@
-"""Scoring texts with a bigram model whose counts are kept in a log-frequency Bloom filter.
+"""Scoring texts with a bigram model of exact counts.
 
-All n-grams of the training texts are counted.  A filter of fixed size takes each n-gram once for every level up to
-its quantised count, so a count is read back by probing level after level until one is missing.  When more n-grams
-were seen than the filter can hold at its error rate, those with the lowest counts are left to the unigram model,
-like the count cutoffs of any n-gram model; FILTER_BYTES is that capacity.  The unigram counts behind it are exact
-for every word: the most frequent ones are broadcast as a table of fixed size, the others are joined.
+Texts are held as blocks of about RUN tokens.  Each block sends its distinct words and pairs of words, with the number of
+times that training texts have them, to buckets by hash; a bucket adds up what it gets and answers every block with the
+totals.  No machine holds the whole model, and no count is rounded or left out, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -22,16 +20,15 @@ from pyspark.sql import functions as F
 from tillwise.llm.storage import Scratch, stored
 from tillwise.llm.textarrays import LOWER_VALUES, Block, find_words, hash_spans, mix, owners, text_blocks
 
-FILTER_BYTES = 1 << 24
-PROBES = 6
-TABLE_WORDS = 1 << 19
-#: Documents from which the interpolation weights are learnt.
-WEIGHT_DOCUMENTS = 500
-#: N-grams that a task sorts at a time before it hands them on, and those that one bucket should hold.
-RUN = 1 << 21
+#: Tokens in a block of texts, and distinct words and pairs that one bucket should get.
+RUN = 1 << 20
 #: The token that ends every text and stands before its first word.
 END = np.uint64(1)
 SMOOTHING = 0.1
+#: Classes of contexts by their counts' powers of two; each has its own weight.
+CLASSES = 64
+#: Steps for each doubling in which the weights' evidence is added up.
+STEPS = 64
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -43,236 +40,177 @@ def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def before(words: np.ndarray) -> np.ndarray:
-    """The token before each one; the one before a text's first word is the END of the text before it, or just END."""
-    return np.concatenate([[END], words[:-1]]) if len(words) else words
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte by byte of their places, since high bytes differ little."""
+    planes = values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def bigrams(words: np.ndarray) -> np.ndarray:
-    return mix(before(words) * np.uint64(3) + words)
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def _runs(batches: Iterator[pa.RecordBatch], of) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Distinct n-grams and their counts, in order, for each run of a task's texts."""
+def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: their ids, whether they are held out, their lengths, distinct words and each token's word."""
+    def joined() -> pa.RecordBatch:
+        found, lengths, ids, out = zip(*held)
+        words, place = np.unique(np.concatenate(found), return_inverse=True)
+        lengths, ids, out = np.concatenate(lengths), pa.concat_arrays(ids), pa.concat_arrays(out)
+        ends = pa.array([0, len(ids)], type=pa.int32())
+        trained = int(lengths[~out.to_numpy(zero_copy_only=False)].sum())
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(ends, ids), pa.ListArray.from_arrays(ends, out), pa.array([_pack(lengths)]), pa.array([_pack(words)]),
+             pa.array([_pack(place.astype(np.uint32))]), pa.array([len(place)]), pa.array([trained])],
+            ["doc_ids", "held_out", "lengths", "words", "place", "n_tokens", "n_trained"])
+
     held, n = [], 0
     for batch in batches:
         for block in text_blocks(batch.column("text")):
-            held.append(of(tokens(block)[0]))
-            n += len(held[-1])
+            found, first = tokens(block)
+            rows = batch.slice(block.first, block.last - block.first)
+            held.append((found, np.diff(first), rows.column("doc_id"), rows.column("held_out")))
+            n += len(found)
             if n >= RUN:
-                yield np.unique(np.concatenate(held), return_counts=True)
+                yield joined()
                 held, n = [], 0
-    if n:
-        yield np.unique(np.concatenate(held), return_counts=True)
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for words, n in _runs(batches, lambda x: x):
-        yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
-
-
-def _pack_bigrams(bits: int):
-    """Counts of bigrams as one row for each of 2 ** bits ranges of their hashes; 32 more bits tell them apart."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, n in _runs(batches, lambda x: bigrams(x) >> np.uint64(32 - bits)):
-            cuts = np.searchsorted(keys, np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(32))
-            low = keys.astype(np.uint32)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(1 << bits)), pa.array([x.tobytes() for x in np.split(low, cuts)]),
-                 pa.array([x.tobytes() for x in np.split(n.astype(np.uint32), cuts)])], ["bucket", "grams", "counts"])
-    return run
-
-
-def _merge(rows: pd.DataFrame) -> pd.DataFrame:
-    """Add up a bucket's counts; bigrams seen once are dropped here, since a filter tells them badly from new ones."""
-    grams = np.frombuffer(b"".join(rows["grams"]), dtype=np.uint32)
-    counts = np.frombuffer(b"".join(rows["counts"]), dtype=np.uint32)
-    order = np.argsort(grams, kind="stable")
-    grams, counts = grams[order], counts[order]
-    at = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.empty(0, np.int64)
-    total = np.add.reduceat(counts.astype(np.int64), at) if len(at) else at
-    seen = total > 1
-    levels = level_of(total[seen])
-    return pd.DataFrame({"bucket": rows["bucket"].iloc[:1], "grams": [grams[at][seen].tobytes()],
-                         "levels": [levels.tobytes()],
-                         "sizes": [np.cumsum(np.bincount(levels, minlength=128)[::-1])[::-1].tolist()]})
-
-
-def level_of(counts: np.ndarray) -> np.ndarray:
-    """Quantised counts from 2 on: two levels for each doubling."""
-    return np.minimum(np.floor(2 * np.log2(counts / 2) + 1e-9), 127).astype(np.uint8)
-
-
-def count_at(levels: np.ndarray) -> np.ndarray:
-    """The lowest count of a level; 0 for -1, a bigram that the filter doesn't hold."""
-    return np.where(levels >= 0, np.exp2(1 + levels / 2), 0.0)
-
-
-def _positions(keys: np.ndarray, level: int, probe: int, size: int) -> np.ndarray:
-    """The bit, within a bucket's part of the filter, that stands for one probe of a level."""
-    step = (keys >> np.uint64(32)) | np.uint64(1)
-    return ((keys + np.uint64(level * PROBES + probe + 1) * step) >> np.uint64(8)) % np.uint64(size)
-
-
-def _fill(least: int, size: int):
-    """A bucket's part of the filter: `size` bits with all levels from `least` on of its bigrams."""
+    if held:
+        yield joined()
+
+
+class Texts:
+    """A block of texts: their distinct words and pairs, and which of them each token is and ends."""
+
+    def __init__(self, row: dict):
+        self.held_out = np.array(row["held_out"], dtype=bool)
+        self.lengths, self.words, self.place = _unpack(row["lengths"], np.int64), _unpack(row["words"], np.uint64), _unpack(row["place"], np.uint32)
+        # Every text has an END, so the block's words do.
+        before = np.concatenate([[np.searchsorted(self.words, END)], self.place[:-1]])
+        pairs = mix(self.words[before] * np.uint64(3) + self.words[self.place])
+        self.pairs, at, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
+        #: The words that each distinct pair consists of.
+        self.context, self.word = before[at], self.place[at]
+        # The last bit tells words from pairs.
+        self.keys = np.concatenate([self.words | np.uint64(1), self.pairs & ~np.uint64(1)])
+        self.order = np.argsort(self.keys, kind="stable")
+
+    def trained(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often the block's training texts have each word and each pair."""
+        weights = np.repeat(~self.held_out, self.lengths)
+        return np.bincount(self.place, weights, len(self.words)), np.bincount(self.pair, weights, len(self.pairs))
+
+    def totals(self, parts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets' answers: how often all training texts have each word and each pair."""
+        out = np.empty(len(self.keys))
+        out[self.order] = np.concatenate([_unpack(p["totals"], np.uint64) for p in parts])
+        return out[:len(self.words)], out[len(self.words):]
+
+
+def _send(bits: int):
+    """A row for each block and each of 2 ** bits ranges of hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        borders = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
         for batch in batches:
-            parts = []
-            for bucket, grams, levels in zip(*(batch.column(c).to_pylist() for c in ("bucket", "grams", "levels"))):
-                keys = mix(np.frombuffer(grams, dtype=np.uint32) | np.uint64(bucket << 32))
-                levels, bits = np.frombuffer(levels, dtype=np.uint8), np.zeros(size, dtype=bool)
-                for level in range(least, int(levels.max(initial=0)) + 1):
-                    keys, levels = keys[levels >= level], levels[levels >= level]
-                    for probe in range(PROBES):
-                        bits[_positions(keys, level, probe, size)] = True
-                parts.append(np.packbits(bits, bitorder="little").tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("bucket"), pa.array(parts, type=pa.binary())], ["bucket", "part"])
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                texts = Texts(row)
+                keys, n = texts.keys[texts.order], np.concatenate(texts.trained())[texts.order].astype(np.uint64)
+                cuts = np.searchsorted(keys, borders)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, row["block"])),
+                     pa.array([_pack(x) for x in np.split(keys, cuts)]), pa.array([_pack(x) for x in np.split(n, cuts)])],
+                    ["bucket", "block", "keys", "counts"])
     return run
 
 
-class CountFilter(NamedTuple):
-    """2 ** bits parts of `size` bits each, which hold levels from `least` on."""
-
-    data: np.ndarray
-    bits: int
-    size: int
-    least: int
-
-    def levels(self, hashes: np.ndarray) -> np.ndarray:
-        """The quantised count of each bigram, or -1."""
-        keys = hashes >> np.uint64(32 - self.bits)
-        base = (keys >> np.uint64(32)) * np.uint64(self.size)
-        keys, found = mix(keys), np.full(len(hashes), -1, dtype=np.int64)
-        alive, level = np.arange(len(hashes)), self.least
-        while len(alive):
-            for probe in range(PROBES):
-                at = base[alive] + _positions(keys[alive], level, probe, self.size)
-                alive = alive[(self.data[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 > 0]
-            found[alive] = level
-            level += 1
-        return found
+def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
+    """A bucket's answers to all blocks; the first also has the number of its distinct words in training texts."""
+    keys = [_unpack(x, np.uint64) for x in rows["keys"]]
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    total = np.bincount(place, np.concatenate([_unpack(x, np.uint64) for x in rows["counts"]]), len(distinct)).astype(np.uint64)
+    answers = np.split(total[place], np.cumsum([len(x) for x in keys])[:-1])
+    vocabulary = np.zeros(len(rows), dtype=np.int64)
+    vocabulary[0] = np.count_nonzero((distinct & np.uint64(1) > 0) & (total > 0))
+    return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "totals": [_pack(x) for x in answers], "vocabulary": vocabulary})
 
 
 class Model(NamedTuple):
-    """Everything that a scoring task needs; its size does not depend on the corpus."""
+    """What all blocks share."""
 
-    words: np.ndarray
-    counts: np.ndarray
-    rare_count: int
-    filter: CountFilter
     train_tokens: int
     vocabulary: int
     weights: np.ndarray
 
-    def word_counts(self, words: np.ndarray) -> np.ndarray:
-        """Training counts of frequent words; -1 for others."""
-        at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
-        return np.where(self.words[at] == words, self.counts[at], -1)
-
     def unigram(self, counts: np.ndarray) -> np.ndarray:
         return (counts + SMOOTHING) / (self.train_tokens + SMOOTHING * (self.vocabulary + 1))
 
-    def context_class(self, counts: np.ndarray) -> np.ndarray:
-        return np.minimum(np.log2(np.maximum(counts, 1)).astype(np.int64), len(self.weights) - 1)
 
+def context_class(counts: np.ndarray) -> np.ndarray:
+    """0 for contexts that weren't seen, then one class for each doubling."""
+    return np.where(counts > 0, np.log2(np.maximum(counts, 1)).astype(np.int64) + 1, 0)
 
-def _probabilities(model: Model, words: np.ndarray, held_back: int = 0):
-    """Of each token: its count, the class of the one before, its share after that one, and its unigram probability.
 
-    `held_back` occurrences are taken off bigram counts, to judge texts that were counted themselves.
+def _evidence(model: Model):
+    """How many training tokens of each class of context have which ratio of their share after it to their unigram probability.
+
+    Each token is taken off the counts that judge it.  Ratios are in STEPS for each doubling; null stands for 0.
     """
-    counts = model.word_counts(words)
-    context = before(np.where(counts < 0, model.rare_count, counts))
-    if len(context):
-        context[0] = model.word_counts(np.array([END]))[0]
-    pairs = count_at(model.filter.levels(bigrams(words))) - held_back
-    share = np.where(pairs > held_back, pairs, 0) / np.maximum(context, np.maximum(pairs, 1))
-    return counts, model.context_class(context), share, model.unigram(np.maximum(counts, 0))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1).to_pylist()[0]
+                texts = Texts(row)
+                words, pairs = texts.totals(row["parts"])
+                n = texts.trained()[1]
+                seen = n > 0
+                context, pairs, words = words[texts.context][seen] - 1, pairs[seen] - 1, words[texts.word][seen] - 1
+                again = pairs > 0
+                ratio = np.log2(np.where(again, pairs, 1) / np.maximum(context, 1) / model.unigram(words))
+                # Ratios are far from the ends of 2 ** 20 steps.
+                step = np.where(again, np.rint(ratio * STEPS).astype(np.int64) + (1 << 19), 0)
+                keys, place = np.unique(context_class(context) << 20 | step, return_inverse=True)
+                step = keys & (1 << 20) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys >> 20), pa.array(step - (1 << 19), mask=step == 0), pa.array(np.bincount(place, n[seen]).astype(np.int64))],
+                    ["class", "step", "n"])
+    return run
 
 
-def _weights(model: Model, column: pa.Array) -> np.ndarray:
+def _weights(model: Model, resolved: DataFrame) -> np.ndarray:
     """Interpolation weights of the bigram share for each class of context, by expectation maximisation."""
-    found = [_probabilities(model, tokens(block)[0], 1)[1:] for block in text_blocks(column)]
-    weights = np.full(len(model.weights), 0.5)
-    if found:
-        group, share, single = (np.concatenate(x) for x in zip(*found))
-        n = np.bincount(group, minlength=len(weights))
-        for _ in range(20):
-            part = weights[group] * share
-            part /= part + (1 - weights[group]) * single
-            weights = (np.bincount(group, part, len(weights)) + 0.5) / (n + 1)
-    return np.clip(weights, 0.001, 0.95)
-
-
-def _score(shared):
+    found = resolved.mapInArrow(_evidence(model), "class long, step long, n long").groupBy("class", "step").agg(F.sum("n").alias("n")).toPandas()
+    group, n = found["class"].to_numpy("int64"), found["n"].to_numpy("float64")
+    ratio = np.nan_to_num(np.exp2(found["step"].to_numpy("float64", na_value=np.nan) / STEPS))
+    weights, all_ = np.full(CLASSES, 0.5), np.bincount(group, n, CLASSES)
+    for _ in range(20):
+        part = weights[group] * ratio
+        weights = (np.bincount(group, n * part / (part + 1 - weights[group]), CLASSES) + 0.5) / (all_ + 1)
+    weights = np.clip(weights, 0.001, 0.95)
+    weights[0] = 0
+    return weights
+
+
+def _score(model: Model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model: Model = shared.value
         for batch in batches:
-            for block in text_blocks(batch.column("text")):
-                words, first = tokens(block)
-                counts, group, share, single = _probabilities(model, words)
-                known = counts >= 0
-                weight = model.weights[group]
-                # A rare word's unigram probability is joined later; here it counts as 1 in the terms that have it alone.
-                open_ = ~known & (share == 0)
-                score = np.log10(np.where(open_, 1 - weight, weight * share + (1 - weight) * np.where(known, single, 0)))
-                base = np.where(known, np.log10(single), 0)
-                total = lambda x: np.add.reduceat(x, first[:-1])
-                rare = np.flatnonzero(~known)
-                marks = pa.array(np.searchsorted(rare, first).astype(np.int32))
-                rows = batch.slice(block.first, block.last - block.first)
+            for k in range(batch.num_rows):
+                row = batch.slice(k, 1)
+                values = row.to_pylist()[0]
+                texts = Texts(values)
+                words, pairs = texts.totals(values["parts"])
+                single, context = model.unigram(words), words[texts.context]
+                weight = model.weights[context_class(context)]
+                score = np.log10(weight * pairs / np.maximum(context, 1) + (1 - weight) * single[texts.word])
+                first = np.cumsum(texts.lengths) - texts.lengths
+                total = lambda x: pa.array(np.add.reduceat(x, first))
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), rows.column("held_out"), pa.array(np.diff(first)),
-                     pa.array(total((known & (counts > 0)).astype(np.int64))), pa.array(total(base)), pa.array(total(score)),
-                     pa.ListArray.from_arrays(marks, pa.array(words[rare].view(np.int64))),
-                     pa.ListArray.from_arrays(marks, pa.array(open_[rare]))],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "open"])
+                    [row.column("doc_ids").flatten(), row.column("held_out").flatten(), pa.array(texts.lengths),
+                     total((words > 0).astype(np.int64)[texts.place]), total(np.log10(single)[texts.place]), total(score[texts.pair])],
+                    ["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
     return run
 
 
-def _frequent(counts: DataFrame) -> tuple[np.ndarray, np.ndarray, int]:
-    """The words with the highest counts, TABLE_WORDS at most, their counts, and the highest count of the others."""
-    step = F.floor(16 * F.log2("n"))
-    left, least = TABLE_WORDS, None
-    for row in counts.groupBy(step.alias("step")).agg(F.count("*").alias("words"), F.min("n").alias("least")).orderBy(F.desc("step")).collect():
-        left -= row["words"]
-        if left < 0:
-            break
-        least = row["least"]
-    table = counts.where((F.col("n") >= (least or 1 << 62)) | (F.col("word") == int(END))).toPandas()
-    words = table["word"].to_numpy("int64").view(np.uint64)
-    order = np.argsort(words)
-    return words[order], table["n"].to_numpy("int64")[order], max(1, (least or 2) - 1)
-
-
-def train(docs: DataFrame, scratch: Scratch) -> tuple[Model, DataFrame]:
-    """The model of the texts of `docs`, and the exact count of every word by its hash."""
-    texts = docs.select("text")
-    counts = scratch.stored(texts.mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
-    n, vocabulary = counts.agg(F.sum("n"), F.count("*")).first()
-    if not n:
-        empty = np.array([END])
-        nothing = CountFilter(np.zeros(8, dtype=np.uint8), 0, 64, 0)
-        return Model(empty, np.array([0]), 1, nothing, 0, 0, np.zeros(40)), counts
-    bits = min(20, max(4, math.ceil(math.log2(n / RUN)) + 1))
-    merged = scratch.stored(
-        texts.mapInArrow(_pack_bigrams(bits), "bucket long, grams binary, counts binary")
-        .groupBy("bucket").applyInPandas(_merge, "bucket long, grams binary, levels binary, sizes array<long>"))
-    # sizes[i]: how many bigrams have level i or more; each is entered once for every level from the least one on.
-    sizes = [r[1] for r in merged.select(F.posexplode("sizes")).groupBy("pos").agg(F.sum("col")).orderBy("pos").collect()]
-    size = FILTER_BYTES * 8 >> bits
-    room = FILTER_BYTES * 8 * math.log(2) / PROBES
-    least = next((i for i in range(len(sizes)) if sum(sizes[i:]) <= room), len(sizes))
-    data = np.zeros((1 << bits, size // 8), dtype=np.uint8)
-    for bucket, part in merged.mapInArrow(_fill(least, size), "bucket long, part binary").toLocalIterator():
-        data[bucket] = np.frombuffer(part, dtype=np.uint8)
-    model = Model(*_frequent(counts), CountFilter(data.ravel(), bits, size, least), n, vocabulary, np.zeros(40))
-    share = min(1.0, 1.2 * WEIGHT_DOCUMENTS / max(1, docs.count()))
-    some = texts.sample(share, seed=1).limit(WEIGHT_DOCUMENTS).toArrow().column("text")
-    return model._replace(weights=_weights(model, some)), counts
-
-
 def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of whole texts under a smoothed bigram model learnt from the rows that aren't held out.
 
@@ -282,19 +220,19 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
     train_tokens, base_score (the add-0.1 unigram model's log10 probability) and score (this model's).
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    kind = dict(docs.dtypes)["doc_id"]
     with Scratch(docs.sparkSession) as scratch:
-        model, counts = train(docs.where("not held_out"), scratch)
-        shared = docs.sparkSession.sparkContext.broadcast(model)
-        kind = dict(docs.dtypes)["doc_id"]
-        scored = scratch.stored(docs.mapInArrow(
-            _score(shared), f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
-            "rare array<long>, open array<boolean>").withColumn("row", F.monotonically_increasing_id()))
-        rare = scored.select("row", F.explode(F.arrays_zip("rare", "open")).alias("r")).select("row", F.col("r.rare").alias("word"), "r.open")
-        single = F.log10((F.coalesce("n", F.lit(0)) + SMOOTHING) / (model.train_tokens + SMOOTHING * (model.vocabulary + 1)))
-        rest = rare.join(counts, "word", "left").groupBy("row").agg(
-            F.count("n").alias("more_known"), F.sum(single).alias("more_base"),
-            F.sum(F.when(F.col("open"), single)).alias("more_score"))
-        plus = lambda a, b: (F.col(a) + F.coalesce(b, F.lit(0))).alias(a)
-        return stored(scored.join(rest, "row", "left").select(
-            "doc_id", "held_out", "n_tokens", plus("n_known", "more_known"), F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-            plus("base_score", "more_base"), plus("score", "more_score")))
+        blocks = scratch.stored(docs.mapInArrow(
+            _index, f"doc_ids array<{kind}>, held_out array<boolean>, lengths binary, words binary, place binary, n_tokens long, n_trained long")
+            .withColumn("block", F.monotonically_increasing_id()))
+        n_tokens, n_trained = (x or 0 for x in blocks.agg(F.sum("n_tokens"), F.sum("n_trained")).first())
+        bits = max(4, math.ceil(math.log2(max(1, n_tokens / RUN))))
+        answers = (blocks.mapInArrow(_send(bits), "bucket long, block long, keys binary, counts binary")
+                   .groupBy("bucket").applyInPandas(_add_up, "bucket long, block long, totals binary, vocabulary long")
+                   .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "totals"))).alias("parts"), F.sum("vocabulary").alias("vocabulary")))
+        resolved = scratch.stored(blocks.join(answers, "block"))
+        model = Model(n_trained, resolved.agg(F.sum("vocabulary")).first()[0] or 0, np.zeros(CLASSES))
+        model = model._replace(weights=_weights(model, resolved.limit(1)))
+        return stored(resolved.mapInArrow(
+            _score(model), f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
+            "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_trained).cast("long").alias("train_tokens"), "base_score", "score"))
