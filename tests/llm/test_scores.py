@@ -73,6 +73,27 @@ def test_language_model_knows_pairs_seen_once(spark):
     assert score[0].score > score[5].score + 0.1
 
 
+def test_language_model_equals_plain_interpolation(spark):
+    """Counts and weights come from every training text, also where the last ones differ from the others."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choice(["a b", "c d", "e"] if k < 900 else ["a", "b", "c", "d", "e"]) for _ in range(12)) for k in range(1800)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pairs = lambda t: list(zip(["", *t.split()], [*t.split(), ""]))
+    seen = [p for k, t in enumerate(texts) if k % 5 for p in pairs(t)]
+    both, single, n = Counter(seen), Counter(w for _, w in seen), len(seen)
+    p = lambda w, less=0: (single[w] - less + 0.1) / (n + 0.1 * (len(single) + 1))
+    group, weights = lambda count: int(math.log2(count)), {}
+    for g in {group(single[u] - 1) for u in single}:
+        some = [((both[u, w] - 1) / (single[u] - 1), p(w, 1), m) for (u, w), m in both.items() if group(single[u] - 1) == g]
+        weights[g] = 0.5
+        for _ in range(20):
+            weights[g] = (sum(m * weights[g] * s / (weights[g] * s + (1 - weights[g]) * q) for s, q, m in some) + 0.5) / (sum(m for *_, m in some) + 1)
+        weights[g] = min(0.95, max(0.001, weights[g]))
+    for row in language_model_scores(docs, held_out()).collect():
+        expected = sum(math.log10((w := weights[group(single[u])]) * both[u, v] / single[u] + (1 - w) * p(v)) for u, v in pairs(texts[row.doc_id]))
+        assert row.score == pytest.approx(expected, rel=1e-3)
+
+
 def accuracy(found, rows, column: int, value) -> float:
     label = {r[0]: r[column] for r in rows}
     judged = [value(r) == label[r.doc_id] for r in found if r.doc_id is not None and r.doc_id % 5 == 0 and label[r.doc_id] is not None]

@@ -232,7 +232,7 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
                    .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "totals"))).alias("parts"), F.sum("vocabulary").alias("vocabulary")))
         resolved = scratch.stored(blocks.join(answers, "block"))
         model = Model(n_trained, resolved.agg(F.sum("vocabulary")).first()[0] or 0, np.zeros(CLASSES))
-        model = model._replace(weights=_weights(model, resolved.limit(1)))
+        model = model._replace(weights=_weights(model, resolved))
         return stored(resolved.mapInArrow(
             _score(model), f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
             "doc_id", "held_out", "n_tokens", "n_known", F.lit(n_trained).cast("long").alias("train_tokens"), "base_score", "score"))
