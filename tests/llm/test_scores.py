@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillwise.llm.language_model import language_model_scores
-from tillwise.llm.main_text import page_texts
+from tillwise.llm.main_text import main_text, page_texts
 from tillwise.llm.quality_classifier import quality_scores
 from tillwise.llm.quality_rules import quality_verdicts
 from tillwise.llm.toxicity import toxicity_scores
@@ -147,6 +147,13 @@ PAGES = {
 }
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='page has-sidebar'>", "<div id=no-sidebar>", "<div class=with-banner>", "<div class='sidebar-right'>", "<form id=f>"])
+@pytest.mark.parametrize("inner", ["<article><p>One, two</p><p>Three, four</p></article>", "<p>One, two</p><p>Three, four</p>"])
+def test_wrappers_of_the_article_are_no_surroundings(wrapper, inner):
+    after = "<div class='comment-list'><article><p>Nice, very, nice, post, and longer than the post itself</p></article></div><div class=right-sidebar><p>Other</p></div>"
+    assert main_text(f"<body>{wrapper}{inner}{after}</{wrapper[1:5].strip()}></body>") == "One, two\nThree, four"
+
+
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(k, h, "clash") for k, h in enumerate([*PAGES, None])], "page_id int, html string, text string")
     found = {r.page_id: r for r in page_texts(pages).collect()}

@@ -16,13 +16,23 @@ from pyspark.sql import DataFrame
 
 BLOCKS = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
              "h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
-#: Elements whose content isn't part of an article.
-LEFT_OUT = set("aside button dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+#: Elements whose content is never text of the page.
+LEFT_OUT = set("button head iframe noscript object script select style svg template textarea title".split())
+#: Elements that surround an article, unless they hold it.
+AROUND = set("aside dialog footer form menu nav".split())
 #: Words in an element's class or id that mark what surrounds an article.
 SURROUNDINGS = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
                    "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies "
                    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: With one of these words, a name tells how an element is laid out, as in has-sidebar, and not what it is.
+LAYOUT = set("closed disabled enabled has hide no open show with without".split())
+#: Marks of readers' comments, which aren't the article even if they are most of a page's text.
+COMMENTS = set("comment comments disqus replies".split())
+#: Marks and elements that need an article inside to be taken for more than surroundings.
+PLAIN_AROUND = set("breadcrumb breadcrumbs consent cookie cookies dialog footer header menu nav navbar navigation notice notices toolbar".split())
 NEVER_LEFT_OUT = {"html", "body", "article", "main"}
+#: Blocks of so many characters count as paragraphs without being marked as such.
+PARAGRAPH = 80
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A sibling needs this part of the best element's points.
 SIBLING_SHARE = 0.2
@@ -32,10 +42,21 @@ _UNFINISHED_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
 class _Element:
-    __slots__ = ("tag", "parent", "hidden", "points")
+    __slots__ = ("tag", "parent", "marks", "hidden", "points", "paragraphs", "holds")
 
-    def __init__(self, tag: str, parent: _Element | None, hidden: bool):
-        self.tag, self.parent, self.hidden, self.points = tag, parent, hidden, 0.0
+    def __init__(self, tag: str, parent: _Element | None, marks: set[str]):
+        self.tag, self.parent, self.marks, self.hidden, self.points = tag, parent, marks, False, 0.0
+        #: Characters of paragraphs and which of article and main are inside.
+        self.paragraphs, self.holds = 0.0, {tag} & {"article", "main"}
+
+    def surrounds(self, paragraphs: float) -> bool:
+        """Whether the element is marked as surroundings and doesn't hold the article of a page with so many characters."""
+        most = 2 * self.paragraphs > paragraphs
+        if not self.marks or "main" in self.holds:
+            return False
+        if "article" in self.holds and (most or self.marks == {"form"}):
+            return False
+        return not most or bool(self.marks & (PLAIN_AROUND | COMMENTS))
 
 
 class _Page(HTMLParser):
@@ -43,7 +64,8 @@ class _Page(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.at = _Element("", None, False)
+        self.at = _Element("", None, set())
+        self.elements = [self.at]
         self.skipped: list[str] = []
         self.in_link, self.text, self.linked, self.blocks = False, [], 0, []
 
@@ -68,12 +90,15 @@ class _Page(HTMLParser):
                 self.at = self.at.parent
             if tag == "hr":
                 return
-            names = {w for k, v in attrs if k in ("class", "id") and v for w in re.findall(r"[a-z]+", v.lower())}
-            around = names & SURROUNDINGS or tag == "header" and not self.inside("article")
             if tag in LEFT_OUT:
                 self.skipped.append(tag)
             else:
-                self.at = _Element(tag, self.at, self.at.hidden or bool(around) and tag not in NEVER_LEFT_OUT)
+                names = [set(re.findall(r"[a-z]+", x)) for k, v in attrs if k in ("class", "id") and v for x in v.lower().split()]
+                marks = {w for x in names if not x & LAYOUT for w in x & SURROUNDINGS}
+                if tag in AROUND or tag == "header" and not self.inside("article"):
+                    marks.add(tag)
+                self.at = _Element(tag, self.at, set() if tag in NEVER_LEFT_OUT else marks)
+                self.elements.append(self.at)
                 self.in_link = False
         elif tag == "a":
             self.in_link = True
@@ -98,6 +123,19 @@ class _Page(HTMLParser):
             self.text.append(data)
             self.linked += len(data) * self.in_link
 
+    def hide_surroundings(self) -> None:
+        # Parents stand before their children.
+        for element in self.elements[1:]:
+            element.hidden = element.parent.hidden or bool(element.marks & COMMENTS)
+        for element, text, linked in self.blocks:
+            if not element.hidden and (element.tag == "p" or len(text) >= PARAGRAPH):
+                element.paragraphs += len(text) * (1 - linked)
+        for element in reversed(self.elements[1:]):
+            element.parent.paragraphs += element.paragraphs
+            element.parent.holds |= element.holds
+        for element in self.elements[1:]:
+            element.hidden = element.parent.hidden or element.surrounds(self.elements[0].paragraphs)
+
     def inside(self, tag: str) -> bool:
         at = self.at
         while at and at.tag != tag:
@@ -111,6 +149,7 @@ def main_text(html: str) -> str:
     page.feed(_UNFINISHED_TAG.sub("", html))
     page.close()
     page.end_block()
+    page.hide_surroundings()
     blocks = [b for b in page.blocks if not b[0].hidden]
     best = None
     for element, text, linked in blocks:
