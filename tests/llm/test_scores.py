@@ -154,6 +154,15 @@ def test_wrappers_of_the_article_are_no_surroundings(wrapper, inner):
     assert main_text(f"<body>{wrapper}{inner}{after}</{wrapper[1:5].strip()}></body>") == "One, two\nThree, four"
 
 
+def test_texts_beside_the_longest_container_are_kept():
+    long, part = "A long intro that says what is to come. " * 9, "<p>One of ten paragraphs, all of them long enough, to win.</p>"
+    lines = ["Title", long.strip(), *["One of ten paragraphs, all of them long enough, to win."] * 10, "It ends here."]
+    blocks = f"<h1>Title</h1><p>{long}</p><div>{part * 10}</div><p>It ends here.</p>"
+    for page in (f"<article>{blocks}</article>", f"<main>{blocks}</main>", f"<body><p><a>Home</a></p>{blocks}<h2>More</h2><ul><li><a>Other</a></ul></body>"):
+        assert main_text(page).split("\n") == lines
+    assert main_text(f"<article><section>{part * 10}</section><section><p>Short</p></section></article><div><p>Other</p></div>").endswith("win.\nShort")
+
+
 def test_main_text_of_pages(spark):
     pages = spark.createDataFrame([(k, h, "clash") for k, h in enumerate([*PAGES, None])], "page_id int, html string, text string")
     found = {r.page_id: r for r in page_texts(pages).collect()}

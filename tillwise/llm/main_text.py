@@ -1,8 +1,9 @@
 """The main text of HTML pages by tree scoring.
 
 Every paragraph gives points for its length and commas, fewer the more of it is link text, to the elements around it:
-all to its parent, half to the next, a third to the one after.  The element with the most points is the article; its
-siblings are kept if they have a fair share of points themselves.
+all to its parent, half to the next, a third to the one after.  The element with the most points is the article's core.
+All that stands in the same article or main element belongs to it.  Of the core's siblings, containers are kept if they
+have a fair share of points themselves, paragraphs if they are prose, and headings if what follows them is kept.
 """
 
 from __future__ import annotations
@@ -36,6 +37,10 @@ PARAGRAPH = 80
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 #: A sibling needs this part of the best element's points.
 SIBLING_SHARE = 0.2
+#: More link text than this makes a sibling a list of links.
+SIBLING_LINKS = 0.25
+CONTAINERS = {"div", "section", "article", "main", "body", "html", ""}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 DEPTH = 3
 
 _UNFINISHED_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
@@ -155,7 +160,7 @@ def main_text(html: str) -> str:
     for element, text, linked in blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - linked)
         # Text that stands in a container itself, without a paragraph, counts for that container.
-        above = element.parent if element.tag not in ("div", "section", "article", "main", "body", "html", "") else element
+        above = element.parent if element.tag not in CONTAINERS else element
         for k in range(1, DEPTH + 1):
             if above is None:
                 break
@@ -166,14 +171,31 @@ def main_text(html: str) -> str:
     if best is None:
         return ""
 
-    def kept(element: _Element | None) -> bool:
-        while element is not None:
-            if element is best or element.parent is best.parent and element.points >= SIBLING_SHARE * best.points:
-                return True
-            element = element.parent
-        return False
-
-    return "\n".join(text for element, text, _ in blocks if kept(element))
+    home, above = best, best
+    while above is not None:
+        # The outermost article counts, and a main element only where there is none.
+        if above.tag == "article" or above.tag == "main" and home.tag != "article":
+            home = above
+        above = above.parent
+    inside = {None: False}
+    for element in page.elements:
+        inside[element] = (inside[element.parent] or element is home
+                           or element.parent is best.parent and element.points >= SIBLING_SHARE * best.points)
+
+    out, follows = [], False
+    for element, text, linked in reversed(blocks):
+        if inside[element]:
+            follows = True
+        elif element is best.parent or element.parent is best.parent and element.tag not in CONTAINERS:
+            if element.tag in HEADINGS:
+                follows = follows and linked <= SIBLING_LINKS or element.tag == "h1"
+            else:
+                follows = linked <= SIBLING_LINKS and (len(text) >= PARAGRAPH or text.rstrip("\"'”’»)")[-1:] in set(".!?:…。！？"))
+        else:
+            follows = False
+        if follows:
+            out.append(text)
+    return "\n".join(reversed(out))
 
 
 def _extract(names: list[str]):
