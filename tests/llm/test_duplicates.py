@@ -130,6 +130,14 @@ def test_leaks_are_found_wherever_they_stand(spark, documents):
     assert without_leaks(docs, benchmark).count() == len(documents)
 
 
+def test_leaks_of_most_of_an_item_are_found(spark):
+    """Texts that are an item less some words at its ends; the third has too few of them."""
+    item = made_up_words(random.Random(8), 60)
+    docs = spark.createDataFrame([(k, " ".join(item[a:b])) for k, (a, b) in enumerate([(0, 59), (5, 54), (0, 48), (0, 60)])], "doc_id long, text string")
+    found = benchmark_leaks(docs, spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.first_word): r.similarity for r in found} == pytest.approx({(0, 0): 55 / 56, (1, 0): 45 / 56, (3, 0): 1.0})
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")

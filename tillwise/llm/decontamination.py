@@ -1,6 +1,6 @@
 """Benchmark items that documents contain, found by SimHash fingerprints of item-sized windows.
 
-A window is as many words as an item has.  Windows with too few shingles of any item can't be similar to one and get
+A window is as many words as an item has, or the whole text if the item is longer.  Windows with too few shingles of any item can't be similar to one and get
 no fingerprint.  The others are looked up in an index of the items' fingerprints: RADIUS bits in 8 blocks leave one
 block with at most 2 differing bits, so looking up each block's neighbours finds every item within RADIUS.  The
 candidates' shingle counts are then compared exactly.
@@ -102,6 +102,22 @@ class ItemIndex:
                     shared = _shared(values[start:start + n], self.values[item])
                     if shared >= SIMILARITY * (2 * n - shared) - 1e-9:
                         yield item, start, shared / (2 * n - shared)
+        yield from self._longer(long, int(long_known[-1]))
+
+    def _longer(self, values: np.ndarray, known: int) -> Iterator[tuple[int, int, float]]:
+        """Items of more words than a text with these shingles that are still similar to the whole of it."""
+        m, fingerprint = len(values), None
+        for size in self.by_size:
+            n = size - SHINGLE + 1
+            # Similarity s needs s / (1 + s) of both sides' shingles in common, and so a text of s times the item's size.
+            if not m < n or min(m, known) < SIMILARITY / (1 + SIMILARITY) * (m + n) - 1e-9:
+                continue
+            if fingerprint is None:
+                fingerprint = _fingerprints(_votes(values).sum(axis=0)[None])
+            for item in self.candidates(fingerprint, size)[1].tolist():
+                shared = _shared(values, self.values[item])
+                if shared >= SIMILARITY * (m + n - shared) - 1e-9:
+                    yield item, 0, shared / (m + n - shared)
 
 
 def _shared(a: np.ndarray, b: np.ndarray) -> int:
@@ -115,7 +131,8 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
 def _search(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index: ItemIndex = shared.value
-        least = np.ceil(2 * SIMILARITY / (1 + SIMILARITY) * np.maximum(index.sizes - SHINGLE + 1, 1)).min() if len(index.sizes) else np.inf
+        # A text that is shorter than an item may have as few as this part of its shingles.
+        least = np.ceil(SIMILARITY * np.maximum(index.sizes - SHINGLE + 1, 1) - 1e-9).min() if len(index.sizes) else np.inf
         short = len(index.sizes) and index.sizes.min() < SHINGLE
         for batch in batches:
             found = []
@@ -146,7 +163,7 @@ def _member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
 def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Find benchmark items in whole texts.
 
-    An item is contained if a window of as many words has a similarity of SIMILARITY or more: common 5-word shingles,
+    An item is contained if a window of as many words, or the whole of a shorter text, has a similarity of SIMILARITY or more: common 5-word shingles,
     counted as often as they occur, against all.  Words are runs of characters other than space and 0x09-0x0D, with
     A-Z in lower case; items of fewer than 5 words are compared as a whole, and null or empty ones are in no document.
     `docs` needs doc_id and text, `benchmark` item_id (whole numbers) and text.  Returns a row for each document and
