@@ -14,7 +14,7 @@ from tillwise.llm.decontamination import without_leaks
 from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.quality_rules import quality_verdicts
 from tillwise.llm.repeated_passages import without_repeats
-from tillwise.llm.sentence_pieces import sentence_piece_ids
+from tillwise.llm.sentence_pieces import sentence_piece_ids, with_decoded_size
 from tillwise.llm.storage import stored
 
 
@@ -42,8 +42,9 @@ def uncontaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the SentencePiece ids of each text."""
-    return sentence_piece_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Add the SentencePiece ids of each text, and the length and checksum of the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return with_decoded_size(sentence_piece_ids(docs, model), model)
 
 
 STAGES = [

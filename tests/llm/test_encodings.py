@@ -9,7 +9,8 @@ import zlib
 import numpy as np
 import pytest
 
-from tillwise.llm import sentence_pieces
+import corpus_pipeline
+from tillwise.llm import corpus_reports, sentence_pieces
 from tillwise.llm.token_files import token_file_index, write_token_files
 
 # Texts invented for the test, with white space and symbols that tokenizers treat in special ways.
@@ -53,6 +54,14 @@ def test_pieces_round_trip_over_chunk_borders(spark, docs, model):
     assert all(r.decoded == (r.text or "") for r in rows)
 
 
+def test_report_and_pipeline_decode_every_document(spark, docs, model, tmp_path):
+    docs = docs.where("text is null or length(text) < 100")
+    docs.select("doc_id", "text").write.parquet(str(tmp_path / "documents.parquet"))
+    expected = sorted((len(t or ""), zlib.crc32((t or "").encode())) for t in TEXTS if len(t or "") < 100)
+    for found in (corpus_reports.sentence_piece_report(spark, str(tmp_path)), corpus_pipeline.encoded_documents(spark, docs, str(tmp_path))):
+        assert sorted((r.decoded_chars, r.decoded_crc32) for r in found.collect()) == expected
+
+
 def test_chunked_paths_score_like_undivided_ones(model):
     pieces, rng = sentence_pieces.Pieces(model), random.Random(2)
     parts = ["the ", " ", "in", "ation", "x", " of", "er", "  ", "\n", "é", "梦"]

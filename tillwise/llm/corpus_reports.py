@@ -14,7 +14,7 @@ from tillwise.llm.near_duplicates import near_duplicates
 from tillwise.llm.quality_classifier import quality_scores
 from tillwise.llm.quality_rules import quality_verdicts
 from tillwise.llm.repeated_passages import repeated_passages
-from tillwise.llm.sentence_pieces import sentence_piece_ids
+from tillwise.llm.sentence_pieces import sentence_piece_ids, with_decoded_size
 from tillwise.llm.storage import shared_folder
 from tillwise.llm.token_files import token_file_index, write_token_files
 from tillwise.llm.toxicity import toxicity_scores
@@ -74,10 +74,9 @@ def benchmark_leak_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentence_piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's SentencePiece ids."""
-    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    return sentence_piece_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids")
+    """Every document's SentencePiece ids, and the length and checksum of the text that they decode to."""
+    docs, model = _table(spark, data_dir, "documents").select("doc_id", "text"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return with_decoded_size(sentence_piece_ids(docs, model).select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids"), model)
 
 
 def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -227,6 +227,15 @@ def _decode(path: str, column: str, names: list[str]):
     return run
 
 
+def with_decoded_size(encoded: DataFrame, model: str) -> DataFrame:
+    """Decode piece_ids and add decoded_chars and decoded_crc32, by which the decoded text can be compared with another."""
+    names = [c for c in encoded.columns if c not in ("decoded_chars", "decoded_crc32")]
+    plain = encoded.select(*(F.col(f"`{n}`").alias(f"c{k}") for k, n in enumerate(names)), F.col("piece_ids").alias("decoding"))
+    return decoded_text(plain, model, "decoding").select(
+        *(F.col(f"c{k}").alias(n) for k, n in enumerate(names)),
+        F.length("decoded").alias("decoded_chars"), F.crc32(F.col("decoded").cast("binary")).alias("decoded_crc32"))
+
+
 def decoded_text(encoded: DataFrame, model: str, column: str = "piece_ids") -> DataFrame:
     """Replace a column of piece ids by `decoded`, the text that they spell; null ids spell an empty text."""
     names = [c for c in encoded.columns if c != column]
