@@ -25,10 +25,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select(F.col("doc_id").alias("kept_id")).distinct()
-    single = docs.where("doc_id is not null").dropDuplicates(["doc_id"])
-    return single.join(kept, F.col("doc_id") == F.col("kept_id"), "left_semi").union(docs.where("doc_id is null"))
+    """Keep one document of each group of near duplicates; different texts under one id are documents of their own."""
+    key = ["doc_id", "text_hash"]
+    named = docs.where("doc_id is not null").withColumn("text_hash", F.xxhash64("text"))
+    # Numbers in order of the ids, so that the smallest id of a group is kept.
+    numbers = stored(named.select(*key).distinct().orderBy(*key).withColumn("number", F.monotonically_increasing_id()))
+    groups = near_duplicates(named.join(numbers, key).select(F.col("number").alias("doc_id"), "text"))
+    kept = numbers.join(groups.where("kept").select(F.col("doc_id").alias("number")), "number", "left_semi").select(*key)
+    return named.dropDuplicates(key).join(kept, key, "left_semi").select(*docs.columns).union(docs.where("doc_id is null"))
 
 
 def unrepeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

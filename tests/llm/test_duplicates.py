@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from tillwise.llm.components import connected_components
 from tillwise.llm.decontamination import benchmark_leaks, without_leaks
 from tillwise.llm.near_duplicates import near_duplicates
@@ -138,6 +139,13 @@ def test_leaks_of_most_of_an_item_are_found(spark):
     assert {(r.doc_id, r.first_word): r.similarity for r in found} == pytest.approx({(0, 0): 55 / 56, (1, 0): 45 / 56, (3, 0): 1.0})
 
 
+def test_different_texts_of_one_id_are_all_kept(spark):
+    rows = [(1, "one two three four five six"), (1, "seven eight nine ten eleven twelve"), (1, "one two three four five six"),
+            (2, "one two three four five six"), (None, "no id")]
+    found = corpus_pipeline.one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     benchmark = spark.createDataFrame([], "item_id long, text string")
