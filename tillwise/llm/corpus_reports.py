@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwise.llm.centroid_clusters import centroid_clusters
 from tillwise.llm.decontamination import benchmark_leaks
 from tillwise.llm.language_model import language_model_scores
 from tillwise.llm.main_text import page_texts
 from tillwise.llm.near_duplicates import near_duplicates
+from tillwise.llm.packed_sequences import packed_pieces, with_checksums
 from tillwise.llm.quality_classifier import quality_scores
 from tillwise.llm.quality_rules import quality_verdicts
+from tillwise.llm.ranked_search import ranked_documents
 from tillwise.llm.repeated_passages import repeated_passages
 from tillwise.llm.sentence_pieces import sentence_piece_ids, with_decoded_size
 from tillwise.llm.storage import shared_folder
@@ -82,3 +86,25 @@ def sentence_piece_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every web page's main text."""
     return page_texts(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+
+
+def packed_sequence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return with_checksums(packed_pieces(_table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 1))
+
+
+def centroid_cluster_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster of 40, with its distance, the summed distances and a checksum of the centroid."""
+    vectors, centroids = centroid_clusters(_table(spark, data_dir, "embeddings"))
+    sums = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in centroids.tolist()]
+    checksums = spark.createDataFrame(list(enumerate(sums)), "cluster int, centroid_sha256 string")
+    inertia = vectors.groupBy("cluster").agg(F.try_sum("distance").alias("cluster_inertia")).join(F.broadcast(checksums), "cluster")
+    total = vectors.agg(F.try_sum("distance").alias("inertia"))
+    # One row per cluster.
+    return vectors.join(F.broadcast(inertia.crossJoin(total)), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def ranked_search_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), 20)
