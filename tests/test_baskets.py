@@ -9,6 +9,7 @@ import random
 import pytest
 
 from tillwise.operators import baskets as B
+from tillwise.operators.itemset_cubes import cube_sizes, itemset_cubes
 
 A, Bp, C, D = "P00216", "P00270", "P00383", "P00480"
 
@@ -145,3 +146,48 @@ def test_sampled_itemsets_exact_when_small(spark):
     exact = {tuple(r["items"]): r.support for r in B.frequent_itemsets(df, 0.2).collect()}
     sampled = {tuple(r["items"]): r.support for r in B.sampled_frequent_itemsets(df, 0.2).collect()}
     assert sampled == exact
+
+def test_confident_rules_equal_filtered_candidates(spark):
+    rnd = random.Random(4)
+    rows = [(f"I{i}", sorted(rnd.sample("abcdefgh", rnd.randint(1, 6)))) for i in range(80)]
+    itemsets = B.frequent_itemsets(spark.createDataFrame(rows, "invoice_no string, items array<string>"), 0.05)
+    want = {tuple(map(str, r)) for r in B.rule_candidates(itemsets).where("confidence >= 0.3").collect()}
+    got = [tuple(map(str, r)) for r in B.confident_rules(itemsets, 0.3).collect()]
+    assert len(got) == len(want) > 100 and set(got) == want
+
+
+def test_rules_of_a_long_itemset_stop_at_low_confidence(spark):
+    items = [f"P{i:02d}" for i in range(20)]
+    # All 20 products are in 10 baskets, and any 19 of them in 100; there are 1,048,574 ways to split the 20.
+    sets = [(items, 10, 20, 1000)] + [(items[:i] + items[i + 1:], 100, 19, 1000) for i in range(20)]
+    table = spark.createDataFrame(sets, "items array<string>, freq long, length int, n long")
+    steps = B.confident_splits(table, table.where("length = 20"), 0.05)
+    assert [s.count() for s in steps] == [20, 0]
+    assert [s.count() for s in B.confident_splits(table, table.where("length = 20"), 0.3)] == [0]
+
+
+def test_small_groups_are_mined_exactly(spark):
+    rnd = random.Random(12)
+    rows = [(g, sorted(rnd.sample("abcdefghij", rnd.randint(1, 7)))) for g, n in (("one", 1), ("few", 30), ("more", 250)) for _ in range(n)]
+    got = {(r.g, tuple(r["items"])): r.freq for r in B.grouped_frequent_itemsets(
+        spark.createDataFrame(rows, "g string, items array<string>"), ["g"], 0.02).collect()}
+    assert got == {(g, k): v for g in ("one", "few", "more") for k, v in brute_force([set(b) for h, b in rows if h == g], 0.02).items()}
+
+
+def test_bulk_orders_in_a_small_group_are_counted_before_they_are_listed(spark):
+    rnd = random.Random(2)
+    products = [f"P{i:03d}" for i in range(300)]
+    bulk = [sorted(products[:40] + rnd.sample(products[40:], 80)) for _ in range(2)]
+    rows = [("S1", b) for b in bulk + [sorted(rnd.sample(products, 4)) for _ in range(148)]]
+    rows += [("S2", ["a", "b"])] * 150
+    baskets = spark.createDataFrame(rows, "segment string, items array<string>")
+    with pytest.raises(ValueError, match="segment 'S1': 150 baskets"):
+        B.grouped_frequent_itemsets(baskets, ["segment"], 0.01)
+    assert B.grouped_frequent_itemsets(baskets.where("segment = 'S2'"), ["segment"], 0.01).count() == 3
+
+
+def test_cubes_stand_for_all_itemsets_of_a_bulk_order(spark):
+    order = [f"P{i:03d}" for i in range(200)]
+    baskets = spark.createDataFrame([(0, 1, order)], "gid int, min_freq long, items array<string>")
+    cubes = itemset_cubes(baskets, 1 << 24)
+    assert cubes.count() == 200 and cube_sizes(cubes).first()["itemsets"] == pytest.approx(2.0 ** 200)

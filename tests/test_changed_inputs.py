@@ -13,7 +13,7 @@ from tillwise.session import full_path
 
 def test_mining_follows_a_changed_feed(spark, data_root, tmp_path):
     for name in ("invoice_feed", "shopper_register", "catalog_products"):
-        shutil.copy(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(f"{data_root}/sf0.001/{name}.parquet", tmp_path / f"{name}.parquet")
     before = reports.frequent_itemsets(spark, str(tmp_path)).agg(F.max("freq")).first()[0]
     half = spark.read.parquet(f"{data_root}/sf0.001/invoice_feed.parquet").where(F.crc32("invoice_no") % 2 == 0).toPandas()
     half["received_at"] = half["received_at"].astype("datetime64[us]")

@@ -49,8 +49,8 @@ def test_silhouette_four_points(spark):
     assert sil.agg({"silhouette": "avg"}).first()[0] == pytest.approx(0.746032, abs=1e-6)
 
 
-@pytest.mark.parametrize("block_size", [7, 4096])
-def test_silhouette_matches_numpy(spark, block_size):
+@pytest.mark.parametrize("stripe_size", [7, 4096])
+def test_silhouette_matches_numpy(spark, stripe_size):
     rnd = np.random.default_rng(3)
     x = rnd.normal(size=(60, 3))
     lab3 = rnd.integers(0, 3, size=60)
@@ -61,7 +61,7 @@ def test_silhouette_matches_numpy(spark, block_size):
     df = frame(spark, x)
     labels = spark.createDataFrame([(f"C{i:04d}", int(a), int(b)) for i, (a, b) in enumerate(zip(lab3, lab4))],
                                    "customer_id string, l3 int, l4 int")
-    sil = SG.silhouettes(df, labels, [3, 4], ["l3", "l4"], COLS, block_size=block_size)
+    sil = SG.silhouettes(df, labels, [3, 4], ["l3", "l4"], COLS, stripe_size=stripe_size)
     got = {(r.k, r.customer_id): r.silhouette for r in sil.collect()}
     for k, lab in ((3, lab3), (4, lab4)):
         expected = numpy_silhouette(x, lab)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.functions.columns import items_text
+from tillwise.operators.itemset_cubes import cube_sizes, itemset_cubes, listed_itemsets
 from tillwise.session import written
 
 RULE_METRICS = ["support", "confidence", "lift", "leverage", "conviction"]
@@ -113,71 +114,68 @@ def _empty_itemsets(spark, group_fields: list[T.StructField]) -> DataFrame:
 
 _TAG = "␟"  # separator between a group number and a product id
 
-# With a threshold of one basket every subset of a basket is frequent, so a
-# basket of n products alone gives 2 ** n - 1 itemsets.
-LARGEST_FULLY_MINED_BASKET = 24
+#: Groups of up to so many baskets are mined in closed form, which tells how many itemsets there are before it lists them.
+SMALL_GROUP = 100_000
+#: More frequent itemsets than this are not listed for one small group.
+MOST_ITEMSETS = 1 << 24
 
 
 def grouped_frequent_itemsets(baskets: DataFrame, group_cols: list[str], min_support: float = 0.01) -> DataFrame:
     """Frequent itemsets mined separately within each group's baskets.
 
-    Each group g keeps its own threshold ceil(min_support * N_g).  Groups are
-    banded by the power of two of that threshold, and each band is mined by
-    one FP-growth over its groups' baskets with every item tagged by the
-    group's number, so no itemset crosses groups and no group is mined far
-    below its own threshold.  The group table (one row per group) is the only
-    thing brought to the driver.
-
-    A group so small that its threshold is one basket, and with a basket of
-    more than ``LARGEST_FULLY_MINED_BASKET`` products, has too many frequent
-    itemsets to list; it is named in an error before any mining starts.
+    Each group g keeps its own threshold ceil(min_support * N_g).  In a small
+    group that may be one or two baskets, and two bulk orders with 40 products
+    in common then have 2 ** 40 frequent itemsets.  Small groups are therefore
+    mined as cubes of itemsets (see ``itemset_cubes``); a group with more than
+    ``MOST_ITEMSETS`` is named in an error before anything is listed.
+
+    Larger groups are banded by the power of two of their threshold, and each
+    band is mined by one FP-growth over its groups' baskets with every item
+    tagged by the group's number, so no itemset crosses groups and no group is
+    mined far below its own threshold.  The group table (one row per group) is
+    the only thing brought to the driver.
     """
+    if not group_cols:
+        raise ValueError("grouped_frequent_itemsets needs at least one group column")
     spark = baskets.sparkSession
     group_fields = [baskets.schema[g] for g in group_cols]
     baskets = baskets.select(*group_cols, "items").persist()
-    sizes = baskets.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size("items")).alias("largest")).collect()
+    sizes = baskets.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n")).collect()
     if not sizes:
         baskets.unpersist()
         return _empty_itemsets(spark, group_fields)
-    groups = []
-    for gid, row in enumerate(sizes):
-        n = int(row["n"])
-        if min_count(min_support, n) == 1 and row["largest"] > LARGEST_FULLY_MINED_BASKET:
-            baskets.unpersist()
-            named = ", ".join(f"{g} {row[g]!r}" for g in group_cols)
-            raise ValueError(f"{named}: {n} basket(s) put the threshold at one basket, and a basket of "
-                             f"{row['largest']} products has too many subsets; raise min_support or leave the group out")
-        groups.append((gid, *[row[g] for g in group_cols], n, min_count(min_support, n)))
+    groups = [(gid, *[row[g] for g in group_cols], row["n"], min_count(min_support, row["n"])) for gid, row in enumerate(sizes)]
     group_schema = T.StructType(
         [T.StructField("gid", T.IntegerType())] + group_fields
         + [T.StructField("n", T.LongType()), T.StructField("min_freq", T.LongType())])
     group_table = spark.createDataFrame(groups, group_schema)
-    if not group_cols:
-        raise ValueError("grouped_frequent_itemsets needs at least one group column")
     # The group table has one row per group, so it is broadcast.
-    tagged = baskets.join(F.broadcast(group_table), group_cols)
-    tagged = tagged.select(
-        F.col("gid"), F.col("min_freq"), F.col("n"),
-        F.transform("items", lambda x: F.concat(F.col("gid").cast("string"), F.lit(_TAG), x)).alias("items"))
+    numbered = baskets.join(F.broadcast(group_table), group_cols).select("gid", "min_freq", "n", "items")
+    results = []
+    if any(g[-2] <= SMALL_GROUP for g in groups):
+        cubes = written(itemset_cubes(numbered.where(F.col("n") <= SMALL_GROUP), MOST_ITEMSETS))
+        for gid, itemsets in cube_sizes(cubes).where(F.col("itemsets") > MOST_ITEMSETS).limit(1).collect():
+            baskets.unpersist()
+            named = ", ".join(f"{g} {groups[gid][i]!r}" for i, g in enumerate(group_cols, 1))
+            raise ValueError(f"{named}: {groups[gid][-2]} baskets have at least {itemsets:.3g} itemsets that occur {groups[gid][-1]} "
+                             "times or more; raise min_support, leave the group out or use their cubes")
+        results.append(listed_itemsets(cubes))
     bands: dict[int, list[tuple]] = {}
     for g in groups:
-        bands.setdefault(int(math.log2(g[-1])), []).append(g)
-    results = []
+        if g[-2] > SMALL_GROUP:
+            bands.setdefault(int(math.log2(g[-1])), []).append(g)
     for members in bands.values():
-        gids = [g[0] for g in members]
-        band_n = sum(g[-2] for g in members)
-        band_min = min(g[-1] for g in members)
-        part = tagged.where(F.col("gid").isin(gids)).select("items")
-        results.append(_fpgrowth(part, band_min, band_n))
+        part = numbered.where(F.col("gid").isin([g[0] for g in members])).select(
+            F.transform("items", lambda x: F.concat(F.col("gid").cast("string"), F.lit(_TAG), x)).alias("items"))
+        found = _fpgrowth(part, min(g[-1] for g in members), sum(g[-2] for g in members))
+        results.append(found.select(
+            F.substring_index(F.col("items")[0], _TAG, 1).cast("int").alias("gid"),
+            F.array_sort(F.transform("items", lambda x: F.substring(x, F.locate(_TAG, x) + 1, 1 << 30))).alias("items"),
+            F.col("freq").cast("long").alias("freq")))
     found = results[0]
     for r in results[1:]:
         found = found.unionByName(r)
-    untagged = found.select(
-        F.substring_index(F.col("items")[0], _TAG, 1).cast("int").alias("gid"),
-        F.array_sort(F.transform("items", lambda x: F.substring(x, F.locate(_TAG, x) + 1, 1 << 30))).alias("items"),
-        F.col("freq").cast("long").alias("freq"))
-    joined = untagged.join(F.broadcast(group_table), "gid").where(F.col("freq") >= F.col("min_freq"))
+    joined = found.join(F.broadcast(group_table), "gid").where(F.col("freq") >= F.col("min_freq"))
     itemsets = written(joined.select(
         *group_cols, "items", "freq", (F.col("freq") / F.col("n")).alias("support"),
         F.size("items").alias("length"), F.col("n").cast("long").alias("n")))
@@ -226,10 +224,14 @@ def rule_candidates(itemsets: DataFrame, group_cols: list[str] | tuple[str, ...]
         *group_cols, "freq_s", "n",
         F.filter("items", lambda x, i: _mask_bit(F.col("mask"), i) == 1).alias("antecedents"),
         F.filter("items", lambda x, i: _mask_bit(F.col("mask"), i) == 0).alias("consequents"))
-    lookup = itemsets.select(*group_cols, "items", "freq")
-    ante = lookup.withColumnRenamed("items", "antecedents").withColumnRenamed("freq", "freq_a")
-    cons = lookup.withColumnRenamed("items", "consequents").withColumnRenamed("freq", "freq_c")
-    rules = split.join(ante, group_cols + ["antecedents"]).join(cons, group_cols + ["consequents"])
+    lookup = itemsets.select(*group_cols, F.col("items").alias("antecedents"), F.col("freq").alias("freq_a"))
+    return _with_metrics(split.join(lookup, group_cols + ["antecedents"]), itemsets, group_cols)
+
+
+def _with_metrics(split: DataFrame, itemsets: DataFrame, group_cols: list[str]) -> DataFrame:
+    """The five metrics of itemsets split in two, with the counts of the whole (freq_s) and of the antecedents (freq_a)."""
+    cons = itemsets.select(*group_cols, F.col("items").alias("consequents"), F.col("freq").alias("freq_c"))
+    rules = split.join(cons, group_cols + ["consequents"])
     n = F.col("n").cast("double")
     s_s, s_a, s_c = F.col("freq_s") / n, F.col("freq_a") / n, F.col("freq_c") / n
     confidence = F.col("freq_s") / F.col("freq_a")
@@ -244,6 +246,45 @@ def rule_candidates(itemsets: DataFrame, group_cols: list[str] | tuple[str, ...]
     )
 
 
+def confident_splits(itemsets: DataFrame, targets: DataFrame, min_confidence: float,
+                     group_cols: list[str] | tuple[str, ...] = ()) -> list[DataFrame]:
+    """Splits of the target itemsets whose rules are confident enough, by the number of their consequents.
+
+    Moving one more item from the antecedents to the consequents can only make
+    the antecedents more frequent, and so the rule less confident.  Consequents
+    therefore grow item by item, in order, and only from splits that are still
+    confident enough; the others are never formed.  Each step is a written
+    table, and the steps end with the first one that keeps nothing.
+    """
+    group_cols = list(group_cols)
+    lookup = itemsets.select(*group_cols, F.col("items").alias("antecedents"), F.col("freq").alias("freq_a"))
+    last = targets.where(F.col("length") >= 2).select(
+        *group_cols, F.col("freq").alias("freq_s"), "n", F.col("items").alias("antecedents"),
+        F.array().cast("array<string>").alias("consequents"))
+    steps = []
+    while True:
+        grown = last.where(F.size("antecedents") >= 2).select(
+            *group_cols, "freq_s", "n", "consequents", F.col("antecedents").alias("all"),
+            F.explode(F.expr("filter(antecedents, x -> size(consequents) = 0 or x > try_element_at(consequents, -1))")).alias("moved"))
+        split = grown.select(*group_cols, "freq_s", "n", F.array_remove("all", F.col("moved")).alias("antecedents"),
+                             F.concat("consequents", F.array("moved")).alias("consequents"))
+        last = written(split.join(lookup, group_cols + ["antecedents"]).where(F.col("freq_s") / F.col("freq_a") >= F.lit(min_confidence)))
+        steps.append(last)
+        last = last.drop("freq_a")
+        if last.isEmpty():
+            return steps
+
+
+def confident_rules(itemsets: DataFrame, min_confidence: float = 0.3,
+                    group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """The rule candidates with at least ``min_confidence``, without listing the others."""
+    steps = confident_splits(itemsets, itemsets, min_confidence, group_cols)
+    split = steps[0]
+    for step in steps[1:]:
+        split = split.unionByName(step)
+    return _with_metrics(split, itemsets, list(group_cols))
+
+
 def association_rules(itemsets: DataFrame, min_lift: float = 1.0,
                       group_cols: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Rule candidates with lift at least ``min_lift`` (inclusive)."""

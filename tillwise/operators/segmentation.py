@@ -1,35 +1,44 @@
 """Customer segmentation: standardisation, k-means, silhouette and PCA.
 
-* Standardisation uses the population deviation; the column means and
-  deviations are one aggregate row (nine pairs of numbers).
+* Standardisation and PCA both follow from one aggregate of the features, their
+  means and covariances (see ``moments``).
 * k-means is MLlib's distributed k-means (k-means|| start, seed 42), followed
-  by Lloyd steps written as column expressions until no customer changes
-  cluster, so that every customer ends no farther from its own cluster's
-  mean than from any other mean.  Only the k centres travel to the driver.
+  by Lloyd steps until no customer changes cluster, so that every customer ends
+  no farther from its own cluster's mean than from any other mean.  Only the k
+  centres travel to the driver.  Customers are stored with the gap between their
+  nearest and second nearest centre; as long as centres move by less, a customer
+  can't change cluster, and a step reads only those for whom they moved more.
 * The silhouette needs the distance from every customer to every other one.
-  Customers are hashed into blocks of bounded size; each (target block,
-  source block) pair meets in one task, where NumPy sums distances per
-  cluster for every clustering at once.  Per-customer sums are then added
-  up with an ordinary ``groupBy``.  ``silhouette_sample`` scores a uniform
+  Customers are packed, 128 to a row, as binary matrices.  Each task holds a
+  stripe of customers, past which all rows stream, and NumPy sums distances per
+  cluster for every clustering at once.  ``silhouette_estimate`` scores a uniform
   sample of targets against all customers for inputs too large for all pairs.
-* PCA is MLlib's (a distributed Gramian); scores are column expressions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.features import FEATURE_COLUMNS
+from tillwise.operators.moments import moments
+from tillwise.session import written
+
+
+#: Customers in one packed row, and the most whose distances to a packed row are held at once.
+PACKED = 128
+STRIPE = 4096
+#: Of these, so many at a time, since their distances then stay in a core's cache.
+IN_CACHE = 512
 
 
 def standardize(matrix: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
@@ -38,15 +47,8 @@ def standardize(matrix: DataFrame, cols: list[str] = FEATURE_COLUMNS) -> tuple[D
     Returns the scaled rows and the one-row table of means and deviations
     (the fitted scaling, kept for reuse).
     """
-    stats = matrix.agg(*[F.avg(c).alias(f"{c}_mean") for c in cols],
-                       *[F.stddev_pop(c).alias(f"{c}_sd") for c in cols])
-    row = stats.first()
-    scaled = matrix.select(
-        "customer_id",
-        *[(F.when(F.lit(row[f"{c}_sd"] or 0.0) == 0, F.lit(0.0))
-           .otherwise((F.col(c) - F.lit(row[f"{c}_mean"])) / F.lit(row[f"{c}_sd"] or 1.0))).alias(c)
-          for c in cols])
-    return scaled, stats
+    found = moments(matrix, cols)
+    return found.standardized(matrix), found.as_table(matrix.sparkSession)
 
 
 def _sq_distance(cols: list[str], center: list[float]) -> Column:
@@ -59,13 +61,66 @@ def _sq_distance(cols: list[str], center: list[float]) -> Column:
 
 def _nearest(cols: list[str], centers: list[list[float]]) -> Column:
     """Index of the nearest centre; the lowest index on a tie."""
+    if not len(centers):
+        return F.lit(None).cast("int")
     dists = F.array(*[_sq_distance(cols, c) for c in centers])
     return (F.array_position(dists, F.array_min(dists)) - 1).cast("int")
 
 
-def _means(labeled: DataFrame, cols: list[str], label: str) -> dict[int, list[float]]:
-    rows = labeled.groupBy(label).agg(*[F.avg(c).alias(c) for c in cols]).collect()
-    return {int(r[label]): [float(r[c]) for c in cols] for r in rows}
+def _with_gap(scaled: DataFrame, cols: list[str], centers: np.ndarray) -> DataFrame:
+    """Each customer's nearest centre (`own`), and how much farther away the second nearest is (`gap`)."""
+    dists = F.array_sort(F.array(*[F.sqrt(_sq_distance(cols, c)) for c in centers]))
+    gap = dists[1] - dists[0] if len(centers) > 1 else F.lit(float("inf"))
+    return scaled.select("customer_id", *cols, _nearest(cols, centers).alias("own"), gap.alias("gap"))
+
+
+def _step(stored: DataFrame, cols: list[str], reach: float, last: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """One job over the customers whose gap is within reach.
+
+    Returns how numbers and sums of the clusters differ from those by `own`, and how many customers have another
+    nearest centre than among the last ones.
+    """
+    near = stored.where(F.col("gap") <= reach).select(*cols, "own", _nearest(cols, last).alias("a"), _nearest(cols, centers).alias("b"))
+    rows = near.groupBy("own", "b").agg(F.count(F.lit(1)), F.count_if(F.col("a") != F.col("b")), *[F.sum(c) for c in cols]).collect()
+    n, sums, moved = np.zeros(len(centers)), np.zeros((len(centers), len(cols))), 0
+    for own, b, count, changed, *total in rows:
+        moved += changed
+        if own != b:
+            n[b] += count
+            n[own] -= count
+            sums[b] += total
+            sums[own] -= total
+    return n, sums, moved
+
+
+def _at_rest(scaled: DataFrame, cols: list[str], centers: np.ndarray, most_steps: int) -> np.ndarray:
+    """Lloyd steps, one job each, until no customer changes cluster."""
+    steps = 0
+    while True:
+        # Sorted by gap, so that a step skips most row groups of the files.
+        stored = written(_with_gap(scaled, cols, centers).sortWithinPartitions("gap"))
+        whole = {r[0]: r[1:] for r in stored.groupBy("own").agg(F.count(F.lit(1)), *[F.sum(c) for c in cols]).collect()}
+        n_own = np.array([whole.get(j, [0])[0] for j in range(len(centers))], dtype=float)
+        sums_own = np.array([whole[j][1:] if j in whole else [0.0] * len(cols) for j in range(len(centers))])
+        origin, last, n, sums, first = centers, centers, n_own, sums_own, True
+        while True:
+            empty = np.flatnonzero(n < 0.5)
+            centers = sums / np.maximum(n, 1)[:, None]
+            if len(empty):
+                # An empty cluster starts anew at the customer farthest from its centre.
+                full = np.delete(centers, empty, axis=0)
+                far = scaled.select(*cols, _far_distance(cols, full).alias("d")).orderBy(F.desc("d"), *cols).limit(len(empty)).collect()
+                centers[empty] = [[float(r[c]) for c in cols] for r in far]
+            shift = np.sqrt(((np.array([centers, last]) - origin) ** 2).sum(axis=2)).max()
+            change, more, moved = _step(stored, cols, 2 * shift * (1 + 1e-9) + 1e-12, last, centers)
+            n, sums, last, steps = n_own + change, sums_own + more, centers, steps + 1
+            if not moved and not len(empty):
+                break
+            if steps >= most_steps:
+                raise RuntimeError(f"k-means with k = {len(centers)} was not at rest after {steps} steps")
+            first = False
+        if first:  # the centres are the plain means of all their customers, not sums of changes
+            return centers
 
 
 def kmeans(scaled: DataFrame, k: int, cols: list[str] = FEATURE_COLUMNS, seed: int = 42,
@@ -74,54 +129,31 @@ def kmeans(scaled: DataFrame, k: int, cols: list[str] = FEATURE_COLUMNS, seed: i
 
     Returns (customer_id, cluster) and the final centres (cluster means).
     Clusters are renumbered by descending mean monetary, ties by the
-    smallest customer id.  ``scaled`` should be persisted by the caller.
-    Customers with fewer than k distinct points get one cluster per point.
-    The steps end when no customer changes cluster; if that is not reached
-    in ``refine_iter`` steps, the run fails rather than return a clustering
-    that is not at rest.
+    smallest customer id.  ``scaled`` is read several times, so it should be a
+    written or persisted table.  Customers with fewer than k distinct points get
+    one cluster per point; without customers the result is empty.  The steps end
+    when no customer changes cluster; if that is not reached in ``refine_iter``
+    steps, the run fails rather than return a clustering that is not at rest.
     """
-    k = min(k, scaled.select(*cols).distinct().limit(k).count()) or k
+    k = min(k, scaled.select(*cols).distinct().limit(k).count())
+    if not k:
+        return assign(scaled, [], cols), []
     vectors = scaled.select("customer_id", array_to_vector(F.array(*cols)).alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
-    while len(centers) < k:  # fewer distinct points than k: start from copies
+    while len(centers) < k:  # fewer starting points than k: start from copies
         centers.append(list(centers[-1]))
-    for _ in range(refine_iter):
-        labeled = scaled.select("customer_id", *cols, _nearest(cols, centers).alias("cluster"))
-        means = _means(labeled, cols, "cluster")
-        empty = [j for j in range(k) if j not in means]
-        if empty:
-            # Re-seed an empty cluster with the point farthest from its centre.
-            far = (labeled.select(*cols, _far_distance(cols, centers).alias("d"))
-                   .orderBy(F.desc("d")).limit(len(empty)).collect())
-            for j, r in zip(empty, far):
-                means[j] = [float(r[c]) for c in cols]
-        new_centers = [means[j] for j in range(k)]
-        changed = (scaled.select(_nearest(cols, centers).alias("a"), _nearest(cols, new_centers).alias("b"))
-                   .where(F.col("a") != F.col("b")).limit(1).count())
-        centers = new_centers
-        if changed == 0 and not empty:
-            break
-    else:
-        raise RuntimeError(f"k-means with k = {k} was not at rest after {refine_iter} steps")
-    labeled = scaled.select("customer_id", _nearest(cols, centers).alias("cluster"))
-    return _renumber(labeled, scaled, centers, cols)
+    return _renumber(scaled, _at_rest(scaled, cols, np.array(centers), refine_iter), cols)
 
 
-def _far_distance(cols: list[str], centers: list[list[float]]) -> Column:
-    dists = F.array(*[_sq_distance(cols, c) for c in centers])
-    return F.array_min(dists)
+def _far_distance(cols: list[str], centers: np.ndarray) -> Column:
+    return F.array_min(F.array(*[_sq_distance(cols, c) for c in centers]))
 
 
-def _renumber(labeled: DataFrame, scaled: DataFrame, centers: list[list[float]],
-              cols: list[str]) -> tuple[DataFrame, list[list[float]]]:
-    order = (labeled.join(scaled.select("customer_id", "monetary"), "customer_id")
-             .groupBy("cluster").agg(F.avg("monetary").alias("m"), F.min("customer_id").alias("first"))
+def _renumber(scaled: DataFrame, centers: np.ndarray, cols: list[str]) -> tuple[DataFrame, list[list[float]]]:
+    order = (scaled.groupBy(_nearest(cols, centers).alias("cluster")).agg(F.avg("monetary").alias("m"), F.min("customer_id").alias("first"))
              .orderBy(F.desc("m"), F.asc("first")).collect())
-    mapping = {int(r["cluster"]): new for new, r in enumerate(order)}
-    new_centers = [None] * len(centers)
-    for old, new in mapping.items():
-        new_centers[new] = centers[old]
+    new_centers = [centers[r["cluster"]].tolist() for r in order]
     # With the centres in their new order, the label is the nearest centre,
     # a plain expression over the features.
     return assign(scaled, new_centers, cols), new_centers
@@ -135,64 +167,90 @@ def assign(scaled: DataFrame, centers: list[list[float]], cols: list[str] = FEAT
 
 # -- silhouette ---------------------------------------------------------------
 
-def _block_count(n: int, block_size: int) -> int:
-    return max(1, math.ceil(n / block_size))
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, batch.num_rows, PACKED):
+            part = batch.slice(first, PACKED)
+            x, labels = (part.column(c).flatten().to_numpy().tobytes() for c in ("x", "labels"))
+            yield pa.RecordBatch.from_arrays(
+                [pa.ListArray.from_arrays(pa.array([0, part.num_rows], pa.int32()), part.column("customer_id")), pa.array([x]), pa.array([labels])],
+                ["ids", "x", "labels"])
+
+
+def _packed(points: DataFrame, cols: list[str], label_cols: list[str]) -> DataFrame:
+    """Up to PACKED customers in a row: their ids, and features (doubles) and labels (integers) as binary matrices."""
+    rows = points.select("customer_id", F.array(*[F.col(c).cast("double") for c in cols]).alias("x"),
+                         F.array(*[F.col(c).cast("int") for c in label_cols]).alias("labels"))
+    return rows.mapInArrow(_pack, "ids array<string>, x binary, labels binary")
+
+
+def _stripe_sums(width: int, ks: list[int]):
+    """Sum distances from a stripe's customers, which come first, to those of each row that follows."""
+    offsets = np.cumsum([0] + ks[:-1])
+
+    def result(ids: list, sums: np.ndarray) -> pa.RecordBatch:
+        bounds = np.arange(len(sums) + 1, dtype=np.int32) * sums.shape[1]
+        return pa.RecordBatch.from_arrays([pa.concat_arrays(ids), pa.ListArray.from_arrays(pa.array(bounds), pa.array(sums.ravel()))], ["customer_id", "sums"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stripe, ids, parts, own, sums = None, [], [], None, None
+        for batch in batches:
+            for i in range(batch.num_rows):
+                now, names, x, labels = (batch.column(c)[i] for c in ("stripe", "ids", "x", "labels"))
+                x = np.frombuffer(x.as_buffer(), dtype=np.float64).reshape(-1, width)
+                if now.as_py() != stripe:
+                    if sums is not None:
+                        yield result(ids, sums)
+                    stripe, ids, parts, own, sums = now.as_py(), [], [], None, None
+                if not labels.is_valid:
+                    ids.append(names.values)
+                    parts.append(x)
+                    continue
+                if not parts:
+                    continue  # no target fell into this stripe
+                if own is None:
+                    own = np.vstack(parts)
+                    squares, sums = (own * own).sum(axis=1)[:, None], np.zeros((len(own), sum(ks)))
+                member = np.zeros((len(x), sum(ks)))
+                of = np.frombuffer(labels.as_buffer(), dtype=np.int32).reshape(len(x), -1)
+                member[np.arange(len(x))[:, None], of + offsets] = 1.0
+                length = (x * x).sum(axis=1)
+                for first in range(0, len(own), IN_CACHE):
+                    part = slice(first, first + IN_CACHE)
+                    distance = own[part] @ x.T
+                    distance *= -2.0
+                    distance += squares[part]
+                    distance += length
+                    np.sqrt(np.maximum(distance, 0.0, out=distance), out=distance)
+                    sums[part] += distance @ member
+        if sums is not None:
+            yield result(ids, sums)
+    return run
 
 
 def distance_sums(targets: DataFrame, sources: DataFrame, cols: list[str], label_cols: list[str],
-                  ks: list[int], block_size: int = 2048) -> DataFrame:
+                  ks: list[int], stripe_size: int = STRIPE) -> DataFrame:
     """Per target customer, summed Euclidean distances to the source customers
     of each cluster, for several clusterings at once.
 
-    ``label_cols[i]`` holds labels 0..ks[i]-1.  Targets and sources are
-    hashed into blocks of about ``block_size`` customers; every target block
-    is sent once to every source block, so each task holds two bounded
-    blocks.  Returns (customer_id, sums) where sums concatenates, for each
-    clustering, one sum per cluster.
+    ``label_cols[i]`` holds labels 0..ks[i]-1.  Targets are divided into stripes
+    of about ``stripe_size`` customers, one task each, and every stripe gets the
+    packed sources: one row for 128 customers, which are read one after another.
+    Returns (customer_id, sums) where sums concatenates, for each clustering,
+    one sum per cluster.
     """
-    n_targets = targets.count()
-    n_sources = sources.count()
-    tb = _block_count(n_targets, block_size)
-    sb = _block_count(n_sources, block_size)
-    def keyed(df: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
-        # Fresh column names on each side keep the two sides of the pairing
-        # distinct even when targets and sources are the same table.
-        return df.select(
-            F.col("customer_id").alias("customer_id"), F.array(*cols).alias("x"),
-            F.array(*label_cols).alias("labels"),
-            F.pmod(F.xxhash64("customer_id"), F.lit(n_own)).cast("int").alias(own),
-            F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))).alias(other))
-    left = keyed(targets, "tb", tb, "sb", sb)
-    right = keyed(sources, "sb", sb, "tb", tb)
-    width = sum(ks)
-    offsets = np.cumsum([0] + ks[:-1]).tolist()
-
-    def block_pair(t: pd.DataFrame, s: pd.DataFrame) -> pd.DataFrame:
-        if t.empty:
-            return pd.DataFrame({"customer_id": pd.Series([], dtype=str), "sums": pd.Series([], dtype=object)})
-        xt = np.vstack(t["x"].to_numpy()).astype(np.float64)
-        sums = np.zeros((len(t), width))
-        if not s.empty:
-            xs = np.vstack(s["x"].to_numpy()).astype(np.float64)
-            ls = np.vstack(s["labels"].to_numpy()).astype(np.int64)
-            sq_t = (xt * xt).sum(axis=1)[:, None]
-            sq_s = (xs * xs).sum(axis=1)[None, :]
-            d = np.sqrt(np.maximum(sq_t + sq_s - 2.0 * xt @ xs.T, 0.0))
-            for i, (k, off) in enumerate(zip(ks, offsets)):
-                onehot = np.zeros((len(s), k))
-                onehot[np.arange(len(s)), ls[:, i]] = 1.0
-                sums[:, off:off + k] = d @ onehot
-        return pd.DataFrame({"customer_id": t["customer_id"].to_numpy(), "sums": list(sums)})
-
-    pairs = left.groupBy("tb", "sb").cogroup(right.groupBy("tb", "sb")).applyInPandas(
-        block_pair, "customer_id string, sums array<double>")
-    return pairs.groupBy("customer_id").agg(
-        F.array(*[F.sum(F.col("sums")[i]) for i in range(width)]).alias("sums"))
+    left, right = written(_packed(targets, cols, label_cols)), written(_packed(sources, cols, label_cols))
+    n = left.agg(F.sum(F.size("ids"))).first()[0] or 0
+    stripes = max(1, math.ceil(n / stripe_size), min(math.ceil(n / PACKED), left.sparkSession.sparkContext.defaultParallelism))
+    rows = left.select(F.pmod(F.xxhash64("ids"), F.lit(stripes)).cast("int").alias("stripe"), "ids", "x", F.lit(None).cast("binary").alias("labels")).union(
+        right.select(F.explode(F.sequence(F.lit(0), F.lit(stripes - 1))), F.lit(None).cast("array<string>"), "x", "labels"))
+    return (rows.repartitionById(stripes, "stripe").sortWithinPartitions("stripe", F.col("labels").isNotNull())
+            .mapInArrow(_stripe_sums(len(cols), list(ks)), "customer_id string, sums array<double>"))
 
 
 def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols: list[str],
                 cols: list[str] = FEATURE_COLUMNS, sample: DataFrame | None = None,
-                block_size: int = 2048) -> DataFrame:
+                stripe_size: int = STRIPE) -> DataFrame:
     """Silhouette of every customer (or of a sample of targets) under each
     clustering, with plain Euclidean distance.
 
@@ -203,7 +261,7 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols:
     """
     points = scaled.join(labels, "customer_id")
     targets = points if sample is None else points.join(sample, "customer_id", "left_semi")
-    sums = distance_sums(targets, points, cols, label_cols, ks, block_size)
+    sums = distance_sums(targets, points, cols, label_cols, ks, stripe_size)
     # Cluster sizes of every clustering in one aggregate (sum(k) numbers).
     size_row = points.agg(*[F.count_if(F.col(lc) == j).alias(f"{lc}_{j}")
                             for lc, k in zip(label_cols, ks) for j in range(k)]).first()
@@ -234,7 +292,7 @@ def silhouettes(scaled: DataFrame, labels: DataFrame, ks: list[int], label_cols:
 
 
 def kmeans_sweep(scaled: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7), seed: int = 42,
-                 cols: list[str] = FEATURE_COLUMNS, block_size: int = 2048, parallelism: int | None = None,
+                 cols: list[str] = FEATURE_COLUMNS, parallelism: int | None = None,
                  ) -> tuple[DataFrame, DataFrame, dict[int, list[list[float]]]]:
     """Cluster for every k and score each clustering by mean silhouette.
 
@@ -253,7 +311,7 @@ def kmeans_sweep(scaled: DataFrame, ks: tuple[int, ...] = (3, 4, 5, 6, 7), seed:
     with ThreadPoolExecutor(max_workers=max(1, parallelism or len(ks))) as pool:
         centres = dict(zip(ks, pool.map(fit, ks)))
     labels = scaled.select("customer_id", *[_nearest(cols, centres[k]).alias(f"cluster_{k}") for k in ks]).persist()
-    sil = silhouettes(scaled, labels, ks, [f"cluster_{k}" for k in ks], cols, block_size=block_size)
+    sil = silhouettes(scaled, labels, ks, [f"cluster_{k}" for k in ks], cols)
     scores = sil.groupBy("k").agg(F.avg("silhouette").alias("silhouette"))
     best = Window.orderBy(F.desc("silhouette"), F.asc("k"))
     scores = scores.withColumn("is_best", F.row_number().over(best) == 1).select("k", "silhouette", "is_best")
@@ -285,31 +343,33 @@ def silhouette_estimate(scaled: DataFrame, labels: DataFrame, k: int, sample_siz
 
 # -- PCA ----------------------------------------------------------------------
 
-def pca(scaled: DataFrame, k: int = 3, cols: list[str] = FEATURE_COLUMNS) -> tuple[DataFrame, DataFrame]:
+def pca(scaled: DataFrame, k: int = 3, cols: list[str] = FEATURE_COLUMNS,
+        covariance: np.ndarray | None = None) -> tuple[DataFrame, DataFrame]:
     """First k principal-component scores per customer and the explained
     variance table.
 
     Components are unit eigenvectors of the covariance of the standardised
-    features (MLlib's distributed PCA), each signed so that its
-    largest-magnitude loading is positive.  Scores are dot products written
-    as column expressions, so the projection stays in generated code.
+    features, each signed so that its largest-magnitude loading is positive.
+    The covariance comes from one aggregate over the customers, unless it is
+    known from their moments.  Scores are dot products written as column
+    expressions, so the projection stays in generated code.  Without customers
+    both results are empty.
     """
-    vectors = scaled.select(array_to_vector(F.array(*cols)).alias("features"))
-    model = PCA(k=k, inputCol="features").fit(vectors)
-    loadings = np.array(model.pc.toArray(), copy=True)  # len(cols) x k
-    for j in range(k):
-        col = loadings[:, j]
-        if col[int(np.argmax(np.abs(col)))] < 0:
-            loadings[:, j] = -col
-    scores = scaled.select("customer_id", *[
-        _dot(cols, loadings[:, j]).alias(f"pc{j + 1}") for j in range(k)])
-    ratios = [float(v) for v in model.explainedVariance.toArray()]
-    spark = scaled.sparkSession
-    running = np.cumsum(ratios).tolist()
-    variance = spark.createDataFrame(
-        [(j + 1, ratios[j], float(running[j])) for j in range(k)],
+    if covariance is None:
+        found = moments(scaled, cols)
+        covariance = found.covariance if found.n else np.empty((0, 0))
+    values, loadings = np.linalg.eigh(covariance)
+    order = np.argsort(-values, kind="stable")[:k]
+    total, values, loadings = max(values.sum(), 0.0), np.maximum(values[order], 0.0), loadings[:, order]
+    for column in loadings.T:
+        if column[np.argmax(np.abs(column))] < 0:
+            column *= -1
+    ratios = values / total if total else values
+    variance = scaled.sparkSession.createDataFrame(
+        [(j, float(ratio), float(running)) for j, (ratio, running) in enumerate(zip(ratios, np.cumsum(ratios)), 1)],
         "component int, variance_ratio double, cumulative_ratio double")
-    return scores, variance
+    weights = loadings.T if len(loadings) else np.zeros((k, len(cols)))
+    return scaled.select("customer_id", *[_dot(cols, w).alias(f"pc{j}") for j, w in enumerate(weights, 1)]), variance
 
 
 def _dot(cols: list[str], weights) -> Column:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwise.operators import lines as L
-from tillwise.sources.tables import FEED, REGISTER, read_inputs, read_table
+from tillwise.sources.tables import CATALOG, FEED, REGISTER, read_inputs, read_table
 
 
 def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +28,11 @@ def shoppers(spark: SparkSession, data_dir: str) -> DataFrame:
 def snapshot(spark: SparkSession, data_dir: str) -> Column:
     """Latest invoice date plus one day, from one column of the raw feed."""
     return L.feed_snapshot(read_table(spark, data_dir, FEED))
+
+
+def input_state(spark: SparkSession, data_dir: str) -> tuple:
+    """Changes whenever a file of the inputs is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([f"{data_dir}/{name}.parquet" for name in (FEED, REGISTER, CATALOG)]))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())

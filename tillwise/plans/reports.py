@@ -22,9 +22,9 @@ from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
 from tillwise.operators import profiles as PR
 from tillwise.operators import segmentation as SG
-from tillwise.plans.inputs import enriched, fact_lines, shoppers, snapshot
+from tillwise.plans.inputs import enriched, fact_lines, input_state, shoppers, snapshot
 from tillwise.plans.segments import features_of, scaled_features, segment_run
-from tillwise.session import output_root, written
+from tillwise.session import full_path, output_root, written
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
 from tillwise.sources.tables import FEED, read_inputs, read_table, stored_inputs, table_path
@@ -257,14 +257,20 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.basket_sets(enriched(spark, data_dir))
 
 
+_MINED: dict[tuple, DataFrame] = {}
+
+
 def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.frequent_itemsets(_baskets(spark, data_dir), 0.01)
+    """The frequent itemsets of one state of the inputs, a written table that all mining reports of a session share."""
+    key = (spark.sparkContext.applicationId, full_path(data_dir), input_state(spark, data_dir))
+    if key not in _MINED:
+        _MINED[key] = B.frequent_itemsets(_baskets(spark, data_dir), 0.01)
+    return _MINED[key]
 
 
 def _mined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     itemsets = _itemsets(spark, data_dir)
-    rules = B.association_rules(itemsets, 1.0)
-    return itemsets, rules, B.strong_rules(rules)
+    return itemsets, B.association_rules(itemsets, 1.0), B.strong_rules(B.confident_rules(itemsets))
 
 
 def basket_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -346,8 +352,7 @@ def association_rules_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _group_rules(baskets: DataFrame, group: str) -> DataFrame:
     itemsets = B.grouped_frequent_itemsets(baskets, [group], 0.01)
-    rules = B.association_rules(itemsets, 1.0, [group])
-    return B.strong_rules(rules).select(group, *B.RULE_COLUMNS)
+    return B.strong_rules(B.confident_rules(itemsets, group_cols=[group])).select(group, *B.RULE_COLUMNS)
 
 
 def rules_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +368,7 @@ def segment_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_rule_support(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = enriched(spark, data_dir)
     itemsets = B.frequent_itemsets(B.basket_sets(lines), 0.01)
-    strong = B.strong_rules(B.association_rules(itemsets, 1.0))
+    strong = B.strong_rules(B.confident_rules(itemsets))
     monthly = B.basket_sets(lines, ["month"])
     return B.rule_support_by_period(monthly, strong, "month")
 

@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from tillwise.operators import features as FE
 from tillwise.operators import segmentation as SG
-from tillwise.plans.inputs import enriched, shoppers, snapshot
+from tillwise.plans.inputs import enriched, input_state, shoppers, snapshot
 from tillwise.session import full_path, work_dir
-from tillwise.sources.tables import CATALOG, FEED, REGISTER
 
 KS = (3, 4, 5, 6, 7)
 
@@ -39,14 +38,6 @@ class SegmentRun:
 _RUNS: dict[tuple, SegmentRun] = {}
 
 
-def _input_state(spark: SparkSession, data_dir: str) -> tuple:
-    """Changes whenever a file of the inputs is added, removed or rewritten."""
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .load([f"{data_dir}/{name}.parquet" for name in (FEED, REGISTER, CATALOG)]))
-    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
-    return tuple(files.agg(F.count(F.lit(1)), F.sum(state)).first())
-
-
 def features_of(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     lines = enriched(spark, data_dir)
     return lines, FE.customer_features(lines, snapshot(spark, data_dir), shoppers(spark, data_dir))
@@ -59,7 +50,7 @@ def scaled_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 def segment_run(spark: SparkSession, data_dir: str) -> SegmentRun:
     """k-means for every k, the silhouette sweep and the winning labels."""
-    key = (spark.sparkContext.applicationId, full_path(data_dir), _input_state(spark, data_dir))
+    key = (spark.sparkContext.applicationId, full_path(data_dir), input_state(spark, data_dir))
     if key in _RUNS:
         return _RUNS[key]
     work_dir(spark)  # checkpoints go to the shared folder
