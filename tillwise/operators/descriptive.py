@@ -70,7 +70,7 @@ def revenue_by_product(lines: DataFrame) -> DataFrame:
     """Revenue and units per catalogued product sold at least once."""
     return (lines.where(F.col("category").isNotNull())
             .groupBy("product_id", "category")
-            .agg(F.count(F.lit(1)).alias("units"), revenue_sum().alias("revenue"))
+            .agg(F.sum("quantity").cast("long").alias("units"), revenue_sum().alias("revenue"))
             .select("product_id", "category", "units", "revenue"))
 
 

@@ -21,10 +21,12 @@ from tillwise.operators import features as FE
 from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
 from tillwise.operators import profiles as PR
+from tillwise.operators import sales_cube as SC
 from tillwise.operators import segmentation as SG
-from tillwise.plans.inputs import enriched, fact_lines, input_state, shoppers, snapshot
+from tillwise.plans.inputs import enriched, fact_lines, shoppers, snapshot
+from tillwise.plans.kept import kept_table
 from tillwise.plans.segments import features_of, scaled_features, segment_run
-from tillwise.session import full_path, output_root, written
+from tillwise.session import output_root, written
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
 from tillwise.sources.tables import FEED, read_inputs, read_table, stored_inputs, table_path
@@ -92,6 +94,16 @@ def unknown_product_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- descriptive ----------------------------------------------------------------
 
 
+def daily_sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sales per mall, product and payment method; written once for each state of the inputs."""
+    return kept_table(spark, data_dir, "daily_sales_cube", lambda: SC.daily_sales_cube(enriched(spark, data_dir)))
+
+
+def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What revenue reports read: the cube, never the feed."""
+    return SC.cube_lines(daily_sales_cube(spark, data_dir))
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.dataset_overview(enriched(spark, data_dir))
 
@@ -117,7 +129,7 @@ def avg_customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def revenue_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.revenue_by_mall(enriched(spark, data_dir))
+    return D.revenue_by_mall(_sales(spark, data_dir))
 
 
 def transactions_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,43 +137,43 @@ def transactions_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mall_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.mall_revenue_share(enriched(spark, data_dir))
+    return D.mall_revenue_share(_sales(spark, data_dir))
 
 
 def revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.revenue_by_category(enriched(spark, data_dir))
+    return D.revenue_by_category(_sales(spark, data_dir))
 
 
 def category_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.category_revenue_share(enriched(spark, data_dir))
+    return D.category_revenue_share(_sales(spark, data_dir))
 
 
 def revenue_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.revenue_by_product(enriched(spark, data_dir))
+    return D.revenue_by_product(_sales(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.top_products_per_category(enriched(spark, data_dir), 10)
+    return D.top_products_per_category(_sales(spark, data_dir), 10)
 
 
 def top_products_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.top_products_matrix(enriched(spark, data_dir), 10)
+    return D.top_products_matrix(_sales(spark, data_dir), 10)
 
 
 def category_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.category_month_revenue(enriched(spark, data_dir))
+    return D.category_month_revenue(_sales(spark, data_dir))
 
 
 def revenue_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.revenue_by_payment(enriched(spark, data_dir))
+    return D.revenue_by_payment(_sales(spark, data_dir))
 
 
 def revenue_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.revenue_by_month(enriched(spark, data_dir))
+    return D.revenue_by_month(_sales(spark, data_dir))
 
 
 def revenue_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.revenue_by_weekday(enriched(spark, data_dir))
+    return D.revenue_by_weekday(_sales(spark, data_dir))
 
 
 def mall_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +181,7 @@ def mall_month_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mall_category_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.mall_category_revenue(enriched(spark, data_dir))
+    return D.mall_category_revenue(_sales(spark, data_dir))
 
 
 def customers_by_mall_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -240,6 +252,12 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def customer_features_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer features as a headered CSV folder and return them as read back."""
+    _, features = features_of(spark, data_dir)
+    return csv_io.exported(features, f"{output_root(spark, data_dir)}/customer_features_csv")
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     _, features = features_of(spark, data_dir)
     return FE.feature_matrix(features)
@@ -257,15 +275,9 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.basket_sets(enriched(spark, data_dir))
 
 
-_MINED: dict[tuple, DataFrame] = {}
-
-
 def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The frequent itemsets of one state of the inputs, a written table that all mining reports of a session share."""
-    key = (spark.sparkContext.applicationId, full_path(data_dir), input_state(spark, data_dir))
-    if key not in _MINED:
-        _MINED[key] = B.frequent_itemsets(_baskets(spark, data_dir), 0.01)
-    return _MINED[key]
+    """The frequent itemsets, mined once for each state of the inputs."""
+    return kept_table(spark, data_dir, "frequent_itemsets", lambda: B.frequent_itemsets(_baskets(spark, data_dir), 0.01))
 
 
 def _mined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -399,6 +411,11 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/customer_segments")
 
 
+def customer_segments_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the segmented customers as a headered CSV folder and return them as read back."""
+    return csv_io.exported(segment_run(spark, data_dir).segments, f"{output_root(spark, data_dir)}/customer_segments_csv")
+
+
 def repeat_purchase_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of days between consecutive invoices per customer segment."""
     run = segment_run(spark, data_dir)

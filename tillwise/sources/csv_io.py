@@ -2,14 +2,18 @@
 
 Spark's CSV writer trims white space and escapes quotes with a backslash
 by default; these writers keep white space, double embedded quotes, quote
-fields holding separators or line breaks, write null as an empty field and
-the empty string as ``""`` (Spark's default), and keep timestamps to the
-microsecond.
+fields holding separators, write null as an empty field and the empty string
+as ``""`` (Spark's default), and keep timestamps to the microsecond.
+
+Line breaks in text are written as ``\\n`` and ``\\r``, and a backslash as two.
+Every row is then one line, so a large file can be read by several tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -61,15 +65,46 @@ _OPTIONS = {
 _READ_OPTIONS = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
 
+def _escaped(c: str) -> Column:
+    text = F.replace(F.col(c), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(F.replace(text, F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def _unescaped(c: str) -> Column:
+    # Pairs of backslashes are set aside first: what follows one of them is ordinary text.
+    parts = F.transform(F.split(F.col(c), r"\\\\"), lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")
+
+
+def _text_columns(schema: T.StructType, change: Callable[[str], Column]) -> list[Column]:
+    return [change(f.name).alias(f.name) if f.dataType == T.StringType() else F.col(f.name) for f in schema.fields]
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write any table as a headered CSV folder, replaced whole on rerun."""
+    df.select(*_text_columns(df.schema, _escaped)).write.mode("overwrite").options(**_OPTIONS).csv(path)
+
+
+def read_written_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a folder of ``write_csv_table`` with the schema of what was written."""
+    rows = spark.read.schema(schema).options(**_READ_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return rows.select(*_text_columns(schema, _unescaped))
+
+
+def exported(df: DataFrame, path: str) -> DataFrame:
+    """Write a table as CSV and return it as read back."""
+    write_csv_table(df, path)
+    return read_written_csv(df.sparkSession, path, df.schema)
+
+
 def write_lines_csv(lines: DataFrame, path: str) -> None:
     """Write the line-item fact as a CSV folder, replaced whole on rerun."""
-    lines.select(*LINE_COLUMNS).write.mode("overwrite").options(**_OPTIONS).csv(path)
+    write_csv_table(lines.select(*LINE_COLUMNS), path)
 
 
 def read_lines_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a line-item CSV folder with the declared fact schema."""
-    return (spark.read.schema(LINES_SCHEMA).options(**_READ_OPTIONS)
-            .option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+    return read_written_csv(spark, path, LINES_SCHEMA)
 
 
 def write_rules_csv(rows: DataFrame, path: str) -> None:
@@ -89,9 +124,3 @@ def write_rules_csv(rows: DataFrame, path: str) -> None:
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.schema(RULES_SCHEMA).options(**_READ_OPTIONS)
             .option("positiveInf", "inf").option("mode", "FAILFAST").csv(path))
-
-
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write any table as a headered CSV folder with the same quoting rules,
-    replaced whole on rerun (customer features, segments, reports)."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)

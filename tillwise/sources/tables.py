@@ -129,7 +129,7 @@ def header_to_column(name: str) -> str:
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
-                   optional: tuple[str, ...] = ()) -> DataFrame:
+                   optional: tuple[str, ...] = (), line_breaks: bool = False) -> DataFrame:
     """A headered CSV file or folder, with columns bound by header name.
 
     Header names are normalised (``'Product id list'`` -> ``product_id_list``)
@@ -137,8 +137,12 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     and cast; a missing column raises unless listed in ``optional``, in which
     case it is null.  Without a schema, types are inferred.  A missing file
     is an error.
+
+    Several tasks share a large file, since each row is taken to be one line.
+    Quoted fields may hold line breaks only with ``line_breaks``; one task then
+    reads the whole file.
     """
-    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
+    reader = spark.read.option("header", "true").option("escape", '"').option("multiLine", line_breaks)
     if schema is None:
         reader = reader.option("inferSchema", "true")
     df = reader.csv(path)
