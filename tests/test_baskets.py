@@ -5,11 +5,15 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
+from fractions import Fraction
 
 import pytest
 
 from tillwise.operators import baskets as B
 from tillwise.operators.itemset_cubes import cube_sizes, itemset_cubes
+from tillwise.plans import reports
+from tillwise.plans.inputs import enriched
 
 A, Bp, C, D = "P00216", "P00270", "P00383", "P00480"
 
@@ -191,3 +195,48 @@ def test_cubes_stand_for_all_itemsets_of_a_bulk_order(spark):
     baskets = spark.createDataFrame([(0, 1, order)], "gid int, min_freq long, items array<string>")
     cubes = itemset_cubes(baskets, 1 << 24)
     assert cubes.count() == 200 and cube_sizes(cubes).first()["itemsets"] == pytest.approx(2.0 ** 200)
+
+
+def plain_itemsets(baskets: list[set], min_support: float) -> dict[tuple, int]:
+    """Frequent itemsets by counting, one length after another."""
+    need = math.ceil(Fraction(str(min_support)) * len(baskets))
+    level = {(x,): n for x, n in Counter(x for b in baskets for x in b).items() if n >= need}
+    found = {}
+    while level:
+        found.update(level)
+        single = sorted(k[0] for k in found if len(k) == 1)
+        grown = [k + (x,) for k in level for x in single if x > k[-1]]
+        level = {k: n for k in grown if (n := sum(b.issuperset(k) for b in baskets)) >= need}
+    return found
+
+
+def plain_rules(found: dict[tuple, int], n: int) -> dict[tuple, tuple]:
+    """Strong rules as (antecedents, consequents) with confidence and lift."""
+    out = {}
+    for whole, freq in found.items():
+        for size in range(1, len(whole)):
+            for left in itertools.combinations(whole, size):
+                right = tuple(x for x in whole if x not in left)
+                confidence = freq / found[left]
+                lift = confidence / (found[right] / n)
+                if confidence >= 0.3 and lift >= 1.2:
+                    out[left, right] = (pytest.approx(confidence), pytest.approx(lift))
+    return out
+
+
+def test_mining_of_odd_inputs_equals_plain_counting(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    rows = reports.basket_sets(spark, data_dir).collect()
+    baskets = [set(r["items"]) for r in rows]
+    found = plain_itemsets(baskets, 0.01)
+    assert {tuple(r["items"]): r.freq for r in reports.frequent_itemsets(spark, data_dir).collect()} == found
+    rules = {(tuple(r.antecedents), tuple(r.consequents)): (r.confidence, r.lift) for r in reports.strong_rules(spark, data_dir).collect()}
+    assert rules == plain_rules(found, len(baskets)) and rules
+    counts = reports.mining_counts(spark, data_dir).first()
+    assert counts.itemsets == len(found) and counts.strong_rules == len(rules)
+    by_mall = reports.rules_by_mall(spark, data_dir).collect()
+    per_mall = B.basket_sets(enriched(spark, data_dir), ["shopping_mall"]).collect()
+    for mall in {r.shopping_mall for r in per_mall}:
+        own = [set(r["items"]) for r in per_mall if r.shopping_mall == mall]
+        want = plain_rules(plain_itemsets(own, 0.01), len(own))
+        assert {(tuple(r.antecedents), tuple(r.consequents)): (r.confidence, r.lift) for r in by_mall if r.shopping_mall == mall} == want

@@ -23,6 +23,8 @@ from tillwise.operators import descriptive as D
 from tillwise.operators import features as FE
 from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
+from tillwise.plans import reports
+from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.tables import CATALOG, FEED_COLUMNS, REGISTER, read_inputs
 from tillwise.streaming import feed_jobs as S
 
@@ -106,13 +108,45 @@ def test_stream_rollup_restart(spark, feed_parts):
     assert_same_rows(got.collect(), expected.collect(), "stream_mall_month_revenue")
 
 
-def test_incremental_features_restart(spark, feed_parts):
+def test_features_equal_a_rebuild_after_every_delivery(spark, feed_parts):
+    staged, paths = Staged(*feed_parts), None
+    for step in range(2):
+        if step:
+            staged.deliver_rest()
+        paths = staged.paths()
+        for query in S.start_customer_features(spark, staged.data_dir, paths, max_files_per_trigger=1):
+            query.awaitTermination()
+        raw = read_inputs(spark, staged.data_dir)
+        expected = FE.customer_features(L.enrich(L.line_items(raw.feed, raw.catalog, raw.register)))
+        assert_same_rows(S.read_customer_features(spark, paths).collect(), expected.collect(), f"delivery {step}")
+    assert len(S.customer_sums(spark, paths).batches()) == 4  # one for each file
+
+
+def test_a_repeated_delivery_leaves_current_invoices_as_they_are(spark, feed_parts):
     staged = Staged(*feed_parts)
-    paths = _run_with_restart(S.start_customer_features, spark, staged)
-    raw = read_inputs(spark, staged.data_dir)
-    expected = FE.customer_features(L.enrich(L.line_items(raw.feed, raw.catalog, raw.register)))
-    assert_same_rows(S.read_customer_features(spark, paths).collect(), expected.collect(),
-                     "incremental_customer_features")
+    for _ in range(2):
+        for _ in range(2):
+            got = reports.current_invoices(spark, staged.data_dir)
+            want = IV.current_versions(read_inputs(spark, staged.data_dir).feed)
+            assert_same_rows(got.collect(), want.collect(), "current_invoices")
+        assert reports.current_invoices(spark, staged.data_dir).inputFiles() == got.inputFiles()
+        staged.deliver_rest()
+
+
+def test_keyed_table_replaces_only_touched_parts(spark, tmp_path):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "t"), schema, ["k"], parts=8)
+    add = lambda old, new: old.unionByName(new).groupBy("k").agg(F.sum("n").alias("n"))
+    frame = lambda rows: spark.createDataFrame(rows, schema)
+    assert table.rows().count() == 0
+    table.merge(frame([(c, 1) for c in "abcdefghij"] + [(None, 5)]), 0, add)
+    before = set(table.rows().inputFiles())
+    for _ in range(2):  # a batch that is run again starts from the state before it
+        table.merge(frame([("a", 10), (None, 1)]), 1, add)
+    table.merge(frame([]), 2, add)
+    assert {(r.k, r.n) for r in table.rows().collect()} == {("a", 11), (None, 6)} | {(c, 1) for c in "bcdefghij"}
+    assert len(before & set(table.rows().inputFiles())) >= len(before) - 2
+    assert {(r.k, r.n) for r in table.rows(before=1).collect()} == {(None, 5)} | {(c, 1) for c in "abcdefghij"}
 
 
 def test_merge_versions_is_order_free_and_idempotent(spark, data_root):

@@ -19,18 +19,21 @@ from tillwise.sources.tables import FEED_COLUMNS
 VERSION_ORDER = ["received_at", "product_id_list", "customer_id", "invoice_date", "shopping_mall", "payment_method"]
 
 
+def unseen_rows(history: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The distinct rows of a delivery that are not yet stored (an anti-join on the whole row)."""
+    incoming = delivery.select(*FEED_COLUMNS).distinct()
+    return incoming.join(history, [incoming[c].eqNullSafe(history[c]) for c in FEED_COLUMNS], "left_anti")
+
+
 def merge_versions(history: DataFrame | None, delivery: DataFrame) -> DataFrame:
     """History of distinct invoice rows after merging a delivery.
 
-    New rows are those not already stored (an anti-join on the whole row);
-    the history is append-only, so an older version can never overwrite a
+    The history keeps every version, so an older one can never overwrite a
     newer one.
     """
-    incoming = delivery.select(*FEED_COLUMNS).distinct()
     if history is None:
-        return incoming
-    fresh = incoming.join(history, [incoming[c].eqNullSafe(history[c]) for c in FEED_COLUMNS], "left_anti")
-    return history.unionByName(fresh)
+        return delivery.select(*FEED_COLUMNS).distinct()
+    return history.unionByName(unseen_rows(history, delivery))
 
 
 def current_versions(history: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from tillwise.plans.segments import features_of, scaled_features, segment_run
 from tillwise.session import output_root, written
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
-from tillwise.sources.tables import FEED, read_inputs, read_table, stored_inputs, table_path
+from tillwise.sources.tables import FEED, FEED_COLUMNS, read_inputs, read_table, stored_inputs, table_path
 from tillwise.streaming import feed_jobs as S
 
 # -- the fact -----------------------------------------------------------------
@@ -499,11 +499,13 @@ def customer_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the invoice history table and return the current
-    version of each invoice."""
-    path = f"{output_root(spark, data_dir)}/invoice_history"
-    history = IV.merge_versions(None, read_table(spark, data_dir, FEED))
-    history.write.mode("overwrite").parquet(path)
-    return IV.current_versions(spark.read.parquet(path))
+    version of each invoice.  Rows that are already stored change nothing."""
+    history = S.invoice_history(spark, _stream_paths(spark, data_dir, "invoice_history").output)
+    finished = history.batches()
+    feed = read_table(spark, data_dir, FEED)
+    unseen = written(IV.unseen_rows(history.rows(), feed) if finished else feed.select(*FEED_COLUMNS).distinct())
+    history.merge(unseen, finished[-1] + 1 if finished else 0, DataFrame.unionByName)
+    return IV.current_versions(history.rows())
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:

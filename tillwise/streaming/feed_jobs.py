@@ -11,15 +11,17 @@ Every job writes through ``foreachBatch`` into a table partitioned by batch
 id, replacing that batch's partition when it is rerun.  Together with the
 checkpointed offsets and state this makes each batch exactly-once: a job
 stopped at any point and restarted from its checkpoint ends with the same
-tables.  Keyed results (current invoices, rollups, customer features) are
-kept as logs of changed rows; the current table is the newest row per key.
+tables.  Rollups are kept as logs of changed rows; the current table is the
+newest row per key.  Current invoices and customer features are tables that
+each batch merges into by key (see ``keyed_table``); they need no streaming
+state, since a batch looks up what it repeats in the stored invoice rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +30,8 @@ from tillwise.functions.columns import CATEGORIES, is_bad_invoice_date
 from tillwise.operators import features as FE
 from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
+from tillwise.session import written
+from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.tables import CATALOG, FEED_COLUMNS, FEED_SCHEMA, REGISTER, feed_stream, read_table
 
 
@@ -108,32 +112,28 @@ def read_stream_quarantine(spark: SparkSession, paths: StreamPaths) -> DataFrame
 
 # -- current invoices ----------------------------------------------------------------
 
-_CURRENT_VALUES = ["customer_id", "product_id_list", "invoice_date", "shopping_mall", "payment_method",
-                   "received_at", "versions"]
+def invoice_history(spark: SparkSession, path: str) -> KeyedTable:
+    """Every distinct feed row, by invoice number."""
+    return KeyedTable(spark, path, FEED_SCHEMA, ["invoice_no"])
 
 
 def start_current_invoices(spark: SparkSession, data_dir: str, paths: StreamPaths,
                            max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Upsert each invoice's newest version as the feed streams.
+    """Merge each batch into the history of invoice versions as the feed streams.
 
-    The state per invoice is the running maximum of the version tuple and the
-    number of distinct rows, so an older version arriving late never wins.
+    All versions are kept, so an older one that arrives late never wins, and
+    a copy changes nothing however late it comes.
     """
-    rows = feed_stream(spark, data_dir, max_files_per_trigger).distinct()
-    current = rows.groupBy("invoice_no").agg(
-        F.max(F.struct(*IV.VERSION_ORDER)).alias("v"), F.count(F.lit(1)).alias("versions"))
-    current = current.select("invoice_no", *[F.col(f"v.{c}").alias(c) for c in IV.VERSION_ORDER], "versions")
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(batch, paths.table("current_invoices"), batch_id)
+        batch = batch.persist()
+        invoice_history(batch.sparkSession, paths.table("invoice_history")).merge(batch, batch_id, IV.merge_versions)
+        batch.unpersist()
 
-    return _start(current, paths, "current_invoices", handle, mode="update", available_now=available_now)
+    return _start(feed_stream(spark, data_dir, max_files_per_trigger), paths, "current_invoices", handle, available_now=available_now)
 
 
 def read_current_invoices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    schema = T.StructType([f for f in FEED_SCHEMA.fields] + [T.StructField("versions", T.LongType())])
-    log = _read_log(spark, paths.table("current_invoices"), schema)
-    return _latest(log, ["invoice_no"], _CURRENT_VALUES).select(*FEED_COLUMNS, "versions")
+    return IV.current_versions(invoice_history(spark, paths.table("invoice_history")).rows())
 
 
 # -- rollups -----------------------------------------------------------------------------
@@ -188,100 +188,104 @@ def read_rollup(spark: SparkSession, paths: StreamPaths, name: str, keys: list[s
 # -- customer features ------------------------------------------------------------------
 
 
-def _customer_feature_streams(lines: DataFrame) -> dict[str, DataFrame]:
-    """The additive parts of the customer features as streaming aggregates.
+_MONEY = T.DecimalType(38, 2)
+_COUNTS = T.MapType(T.StringType(), T.LongType())
+_SUMS = ["frequency", "monetary", "known_total"] + [f"amount_{c.lower()}" for c in CATEGORIES]
+_SHOPPER_SCHEMA = T.StructType(
+    [T.StructField("customer_id", T.StringType()), T.StructField("age", T.IntegerType()), T.StructField("gender", T.StringType()),
+     T.StructField("last_purchase", T.DateType()), T.StructField("frequency", T.LongType())]
+    + [T.StructField(c, _MONEY) for c in _SUMS[1:]] + [T.StructField("malls", _COUNTS), T.StructField("payments", _COUNTS)])
+
 
-    * ``sums``: per customer (the null customer too, for the snapshot) the
-      last purchase, the spend, the spend of known category and the spend
-      per category, as exact decimals;
-    * ``invoices``: distinct invoices per customer, behind a de-duplication
-      on (customer, invoice), so a correction arriving later counts once;
-    * ``malls`` / ``payments``: lines per (customer, value), from which the
-      preferences (most lines, ties to the smallest value) are picked.
+def customer_sums(spark: SparkSession, paths: StreamPaths) -> KeyedTable:
+    """Per customer what its features follow from and what new lines can be added to.
+
+    These are the last purchase, the number of invoices, spend in all and by category, and lines per mall and payment
+    method.  Rows without a customer have a row too, since their dates count for the snapshot.
     """
+    return KeyedTable(spark, paths.table("customer_sums"), _SHOPPER_SCHEMA, ["customer_id"])
+
+
+def _added_sums(rows: DataFrame, known: DataFrame, catalog: DataFrame, register: DataFrame) -> DataFrame:
+    """What feed rows that were never seen before add to each customer's sums; ``known`` are stored rows of the same invoices."""
+    lines = L.enrich(L.lines_from_rows(rows, catalog, register))
     amount = F.coalesce(F.col("line_amount"), F.lit(0))
-    money = T.DecimalType(38, 2)
     sums = lines.groupBy("customer_id", "age", "gender").agg(
         F.max("invoice_date").alias("last_purchase"),
-        F.sum(amount).cast(money).alias("monetary"),
-        F.sum(F.when(F.col("category").isNotNull(), amount)).cast(money).alias("known_total"),
-        *[F.sum(F.when(F.col("category") == c, amount)).cast(money).alias(f"amount_{c.lower()}")
-          for c in CATEGORIES])
-    customers = lines.where(F.col("customer_id").isNotNull())
-    invoices = (customers.select("customer_id", "invoice_no").dropDuplicates(["customer_id", "invoice_no"])
+        F.sum(amount).cast(_MONEY).alias("monetary"),
+        F.sum(F.when(F.col("category").isNotNull(), amount)).cast(_MONEY).alias("known_total"),
+        *[F.sum(F.when(F.col("category") == c, amount)).cast(_MONEY).alias(f"amount_{c.lower()}") for c in CATEGORIES])
+    pair = ["customer_id", "invoice_no"]
+    invoices = (rows.select(*pair).distinct().join(known.select(*pair), pair, "left_anti")
                 .groupBy("customer_id").agg(F.count(F.lit(1)).alias("frequency")))
 
-    def counts(column: str) -> DataFrame:
-        return (customers.where(F.col(column).isNotNull()).groupBy("customer_id", F.col(column).alias("value"))
-                .agg(F.count(F.lit(1)).alias("n")))
+    def counts(column: str, name: str) -> DataFrame:
+        per = lines.where(F.col(column).isNotNull()).groupBy("customer_id", column).agg(F.count(F.lit(1)).alias("n"))
+        return per.groupBy("customer_id").agg(F.map_from_entries(F.collect_list(F.struct(column, "n"))).alias(name))
 
-    return {"sums": sums, "invoices": invoices, "malls": counts("shopping_mall"),
-            "payments": counts("payment_method")}
+    return (sums.join(invoices, "customer_id", "left").join(counts("shopping_mall", "malls"), "customer_id", "left")
+            .join(counts("payment_method", "payments"), "customer_id", "left").select(*_SHOPPER_SCHEMA.fieldNames()))
 
 
-def _feature_log_schemas() -> dict[str, T.StructType]:
-    money = T.DecimalType(38, 2)
-    cust = T.StructField("customer_id", T.StringType())
-    return {
-        "sums": T.StructType([cust, T.StructField("age", T.IntegerType()), T.StructField("gender", T.StringType()),
-                              T.StructField("last_purchase", T.DateType()), T.StructField("monetary", money),
-                              T.StructField("known_total", money)]
-                             + [T.StructField(f"amount_{c.lower()}", money) for c in CATEGORIES]),
-        "invoices": T.StructType([cust, T.StructField("frequency", T.LongType())]),
-        "malls": T.StructType([cust, T.StructField("value", T.StringType()), T.StructField("n", T.LongType())]),
-        "payments": T.StructType([cust, T.StructField("value", T.StringType()), T.StructField("n", T.LongType())]),
-    }
+def _add(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Both sides' customers, with their sums and counts added up."""
+    old, new = old.alias("old"), new.alias("new")
+    none = F.create_map().cast(_COUNTS)
+    total = lambda k, x, y: F.coalesce(x, F.lit(0)) + F.coalesce(y, F.lit(0))
+    pair = lambda c: (F.col(f"old.{c}"), F.col(f"new.{c}"))
+    return old.join(new, F.col("old.customer_id").eqNullSafe(F.col("new.customer_id")), "full").select(
+        *[F.coalesce(*pair(c)).alias(c) for c in ("customer_id", "age", "gender")],
+        F.greatest(*pair("last_purchase")).alias("last_purchase"),
+        *[total(None, *pair(c)).cast(_SHOPPER_SCHEMA[c].dataType).alias(c) for c in _SUMS],
+        *[F.map_zip_with(*[F.coalesce(side, none) for side in pair(c)], total).alias(c) for c in ("malls", "payments")])
 
 
 def start_customer_features(spark: SparkSession, data_dir: str, paths: StreamPaths,
                             max_files_per_trigger: int | None = None,
                             available_now: bool = True) -> list[StreamingQuery]:
-    """Keep the customer feature table current from additive state.
-
-    Four streaming aggregations (see ``_customer_feature_streams``) keep
-    their running values in the state store and, in update mode, log only
-    the keys a batch changed.  A batch therefore costs its own rows plus the
-    state of the customers it touches, whatever the length of the history
-    (the walk-in account included).  Recency and the preferences are
-    derived when the table is read, because a later snapshot moves every
-    customer's recency.
+    """Keep the customer feature table current, one merge per batch.
+
+    A batch first looks up which of its rows were never seen, then adds what
+    they change to their customers' sums, so no customer's history is computed
+    again.  Features are read
+    from the sums alone, so after every batch, and at any time between, they
+    equal a full rebuild over whole batches.  A batch that is run again starts
+    from the state before it, so nothing is lost or counted twice.
     """
-    lines = _enriched_stream(spark, data_dir, max_files_per_trigger)
-    queries = []
-    for part, df in _customer_feature_streams(lines).items():
-        name = f"customer_features_{part}"
-
-        def handle(batch: DataFrame, batch_id: int, table: str = name) -> None:
-            _write_batch(batch, paths.table(table), batch_id)
+    catalog, register = read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, REGISTER)
 
-        queries.append(_start(df, paths, name, handle, mode="update", available_now=available_now))
-    return queries
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch, log = batch.persist(), paths.table("seen_rows")
+        seen = batch.limit(0)
+        if batch_id:
+            # Only the stored rows of this batch's invoices; their numbers are broadcast while they are few.
+            seen = (_read_log(batch.sparkSession, log, FEED_SCHEMA).where(F.col("batch_id") < batch_id).select(*FEED_COLUMNS)
+                    .join(batch.select("invoice_no").distinct(), "invoice_no", "left_semi"))
+        known = written(seen)
+        _write_batch(IV.unseen_rows(known, batch), log, batch_id)
+        fresh = batch.sparkSession.read.schema(FEED_SCHEMA).parquet(f"{log}/batch_id={batch_id}")
+        valid = lambda rows: rows.where(~F.coalesce(is_bad_invoice_date("invoice_date"), F.lit(False)))
+        customer_sums(batch.sparkSession, paths).merge(
+            written(_added_sums(valid(fresh), valid(known), catalog, register)), batch_id, _add)
+        batch.unpersist()
+
+    return [_start(feed_stream(spark, data_dir, max_files_per_trigger), paths, "customer_features", handle, available_now=available_now)]
 
 
 def read_customer_features(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    """The current customer features from the logs of changed keys."""
-    logs = {}
-    for part, schema in _feature_log_schemas().items():
-        keys = ["customer_id", "value"] if part in ("malls", "payments") else ["customer_id"]
-        values = [f.name for f in schema.fields if f.name not in keys]
-        logs[part] = _latest(_read_log(spark, paths.table(f"customer_features_{part}"), schema), keys, values)
-    sums = logs["sums"]
+    """The features of every customer as of the last whole batch."""
+    sums = customer_sums(spark, paths).rows()
     snapshot = sums.agg(F.date_add(F.max("last_purchase"), 1)).scalar()
+    known = F.col("known_total").cast("double")
 
-    def preference(part: str, name: str) -> DataFrame:
-        best = logs[part].groupBy("customer_id").agg(F.min(F.struct((-F.col("n")).alias("neg"), "value")).alias("b"))
-        return best.select("customer_id", F.col("b.value").alias(name))
+    def preferred(counts: str) -> Column:
+        # Most lines first; ties go to the smallest text.
+        return F.array_min(F.transform(F.map_entries(counts), lambda e: F.struct((-e["value"]).alias("n"), e["key"].alias("v"))))["v"]
 
-    known = F.col("known_total").cast("double")
-    state = (sums.where(F.col("customer_id").isNotNull())
-             .join(logs["invoices"], "customer_id", "left")
-             .join(preference("malls", "mall_preference"), "customer_id", "left")
-             .join(preference("payments", "payment_preference"), "customer_id", "left")
-             .select("customer_id", "last_purchase", F.coalesce("frequency", F.lit(0)).cast("long").alias("frequency"),
-                     "monetary", "age", "gender",
-                     *[F.when(known != 0, F.coalesce(F.col(f"amount_{c.lower()}").cast("double"), F.lit(0.0)) / known)
-                       .alias(f"share_{c.lower()}") for c in CATEGORIES],
-                     "mall_preference", "payment_preference"))
+    state = sums.where(F.col("customer_id").isNotNull()).select(
+        "customer_id", "last_purchase", "frequency", "monetary", "age", "gender",
+        *[F.when(known != 0, F.col(f"amount_{c.lower()}").cast("double") / known).alias(f"share_{c.lower()}") for c in CATEGORIES],
+        preferred("malls").alias("mall_preference"), preferred("payments").alias("payment_preference"))
     return FE.with_recency(state, snapshot)
 
 
