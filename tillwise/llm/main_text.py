@@ -9,6 +9,7 @@ have a fair share of points themselves, paragraphs if they are prose, and headin
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,6 +26,11 @@ AROUND = set("aside dialog footer form menu nav".split())
 SURROUNDINGS = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
                    "footer masthead menu modal nav navbar navigation newsletter notice notices popup promo promotion related replies "
                    "share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Words that go with them in names.  Inside an article a name with any other word, as in share-price, is taken to be about
+#: its content.
+PARTS = set("area articles bar block bottom box button buttons card container content form group header icons inner item items left "
+            "link links list main media message more now outer page panel post posts right row section signup site slot text top unit "
+            "us wrap wrapper".split())
 #: With one of these words, a name tells how an element is laid out, as in has-sidebar, and not what it is.
 LAYOUT = set("closed disabled enabled has hide no open show with without".split())
 #: Marks of readers' comments, which aren't the article even if they are most of a page's text.
@@ -71,6 +77,8 @@ class _Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.at = _Element("", None, set())
         self.elements = [self.at]
+        #: How many of the elements around the present place have each tag.
+        self.around = Counter()
         self.skipped: list[str] = []
         self.in_link, self.text, self.linked, self.blocks = False, [], 0, []
 
@@ -80,6 +88,20 @@ class _Page(HTMLParser):
             self.blocks.append((self.at, text, min(1.0, self.linked / len(text))))
         self.text, self.linked = [], 0
 
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment that never ends takes the rest of the page, which is fed as a whole."""
+        end = super().parse_comment(i, report)
+        return end if end >= 0 else len(self.rawdata)
+
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """What begins like a section of another format is a comment up to the next >."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else len(self.rawdata)
+
+    def leave(self) -> None:
+        self.around[self.at.tag] -= 1
+        self.at = self.at.parent
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped and self.skipped[0] in ("head", "title") and tag == "body":
             self.skipped = []
@@ -92,18 +114,20 @@ class _Page(HTMLParser):
         elif tag in BLOCKS or tag in LEFT_OUT:
             self.end_block()
             if tag in BLOCKS and self.at.tag == "p" or tag == self.at.tag in ("li", "dt", "dd", "td", "th", "tr", "option"):
-                self.at = self.at.parent
+                self.leave()
             if tag == "hr":
                 return
             if tag in LEFT_OUT:
                 self.skipped.append(tag)
             else:
                 names = [set(re.findall(r"[a-z]+", x)) for k, v in attrs if k in ("class", "id") and v for x in v.lower().split()]
-                marks = {w for x in names if not x & LAYOUT for w in x & SURROUNDINGS}
-                if tag in AROUND or tag == "header" and not self.inside("article"):
+                within = self.around["article"] > 0
+                marks = {w for x in names if not x & LAYOUT and not (within and x - SURROUNDINGS - PARTS) for w in x & SURROUNDINGS}
+                if tag in AROUND or tag == "header" and not within:
                     marks.add(tag)
                 self.at = _Element(tag, self.at, set() if tag in NEVER_LEFT_OUT else marks)
                 self.elements.append(self.at)
+                self.around[tag] += 1
                 self.in_link = False
         elif tag == "a":
             self.in_link = True
@@ -113,15 +137,18 @@ class _Page(HTMLParser):
             if tag in self.skipped:
                 while self.skipped.pop() != tag:
                     pass
-            return
+                return
+            if tag not in BLOCKS or not self.around[tag]:
+                return
+            self.skipped = []  # an element around the skipped one ends, and so does that
         if tag == "a":
             self.in_link = False
         elif tag in BLOCKS:
             self.end_block()
-            if self.inside(tag):
+            if self.around[tag]:
                 while self.at.tag != tag:
-                    self.at = self.at.parent
-                self.at = self.at.parent
+                    self.leave()
+                self.leave()
 
     def handle_data(self, data: str) -> None:
         if not self.skipped:
@@ -141,12 +168,6 @@ class _Page(HTMLParser):
         for element in self.elements[1:]:
             element.hidden = element.parent.hidden or element.surrounds(self.elements[0].paragraphs)
 
-    def inside(self, tag: str) -> bool:
-        at = self.at
-        while at and at.tag != tag:
-            at = at.parent
-        return at is not None
-
 
 def main_text(html: str) -> str:
     """The article's blocks in page order, one to a line; empty if the page has none."""
