@@ -22,6 +22,8 @@ from tillwise.llm.textarrays import LOWER_VALUES, Block, find_words, hash_spans,
 
 #: Tokens in a block of texts, and distinct words and pairs that one bucket should get.
 RUN = 1 << 20
+#: Bits of a hash that tell distinct words and pairs apart; of a trillion, about one in 70,000 is taken for another.
+KEY_BITS = 56
 #: The token that ends every text and stands before its first word.
 END = np.uint64(1)
 SMOOTHING = 0.1
@@ -57,6 +59,9 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def joined() -> pa.RecordBatch:
         found, lengths, ids, out = zip(*held)
         words, place = np.unique(np.concatenate(found), return_inverse=True)
+        # The most frequent words get the smallest numbers, which compress best.
+        order = np.argsort(-np.bincount(place), kind="stable")
+        words, place = words[order], np.argsort(order)[place]
         lengths, ids, out = np.concatenate(lengths), pa.concat_arrays(ids), pa.concat_arrays(out)
         ends = pa.array([0, len(ids)], type=pa.int32())
         trained = int(lengths[~out.to_numpy(zero_copy_only=False)].sum())
@@ -86,13 +91,14 @@ class Texts:
         self.held_out = np.array(row["held_out"], dtype=bool)
         self.lengths, self.words, self.place = _unpack(row["lengths"], np.int64), _unpack(row["words"], np.uint64), _unpack(row["place"], np.uint32)
         # Every text has an END, so the block's words do.
-        before = np.concatenate([[np.searchsorted(self.words, END)], self.place[:-1]])
+        before = np.concatenate([np.flatnonzero(self.words == END), self.place[:-1]])
         pairs = mix(self.words[before] * np.uint64(3) + self.words[self.place])
         self.pairs, at, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
         #: The words that each distinct pair consists of.
         self.context, self.word = before[at], self.place[at]
-        # The last bit tells words from pairs.
-        self.keys = np.concatenate([self.words | np.uint64(1), self.pairs & ~np.uint64(1)])
+        # KEY_BITS of each hash, of which the last tells words from pairs.
+        cut = np.uint64(64 - KEY_BITS)
+        self.keys = np.concatenate([self.words >> cut | np.uint64(1), self.pairs >> cut & ~np.uint64(1)])
         self.order = np.argsort(self.keys, kind="stable")
 
     def trained(self) -> tuple[np.ndarray, np.ndarray]:
@@ -110,7 +116,7 @@ class Texts:
 def _send(bits: int):
     """A row for each block and each of 2 ** bits ranges of hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(64 - bits)
+        borders = np.arange(1, 1 << bits, dtype=np.uint64) << np.uint64(KEY_BITS - bits)
         for batch in batches:
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
@@ -119,14 +125,14 @@ def _send(bits: int):
                 cuts = np.searchsorted(keys, borders)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, row["block"])),
-                     pa.array([_pack(x) for x in np.split(keys, cuts)]), pa.array([_pack(x) for x in np.split(n, cuts)])],
+                     pa.array([_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, cuts)]), pa.array([_pack(x) for x in np.split(n, cuts)])],
                     ["bucket", "block", "keys", "counts"])
     return run
 
 
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
     """A bucket's answers to all blocks; the first also has the number of its distinct words in training texts."""
-    keys = [_unpack(x, np.uint64) for x in rows["keys"]]
+    keys = [np.cumsum(_unpack(x, np.uint64)) for x in rows["keys"]]  # they travel as differences
     distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
     total = np.bincount(place, np.concatenate([_unpack(x, np.uint64) for x in rows["counts"]]), len(distinct)).astype(np.uint64)
     answers = np.split(total[place], np.cumsum([len(x) for x in keys])[:-1])
