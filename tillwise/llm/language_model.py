@@ -38,7 +38,7 @@ def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
     words = find_words(block)
     first = words.first + np.arange(len(words.first))
     out = np.full(first[-1], END, dtype=np.uint64)
-    out[np.arange(len(words.starts)) + owners(words.first)] = hash_spans(block.data, words.starts, words.ends, LOWER_VALUES)
+    out[np.arange(len(words.starts)) + owners(words.first)] = hash_spans(block.data, words.starts, words.ends, LOWER_VALUES) >> np.uint64(64 - KEY_BITS)
     return out, first
 
 
@@ -66,7 +66,7 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ends = pa.array([0, len(ids)], type=pa.int32())
         trained = int(lengths[~out.to_numpy(zero_copy_only=False)].sum())
         return pa.RecordBatch.from_arrays(
-            [pa.ListArray.from_arrays(ends, ids), pa.ListArray.from_arrays(ends, out), pa.array([_pack(lengths)]), pa.array([_pack(words)]),
+            [pa.ListArray.from_arrays(ends, ids), pa.ListArray.from_arrays(ends, out), pa.array([_pack(lengths)]), pa.array([_pack(np.diff(words, prepend=np.uint64(0)))]),
              pa.array([_pack(place.astype(np.uint32))]), pa.array([len(place)]), pa.array([trained])],
             ["doc_ids", "held_out", "lengths", "words", "place", "n_tokens", "n_trained"])
 
@@ -89,16 +89,15 @@ class Texts:
 
     def __init__(self, row: dict):
         self.held_out = np.array(row["held_out"], dtype=bool)
-        self.lengths, self.words, self.place = _unpack(row["lengths"], np.int64), _unpack(row["words"], np.uint64), _unpack(row["place"], np.uint32)
+        self.lengths, self.words, self.place = _unpack(row["lengths"], np.int64), np.cumsum(_unpack(row["words"], np.uint64)), _unpack(row["place"], np.uint32)
         # Every text has an END, so the block's words do.
         before = np.concatenate([np.flatnonzero(self.words == END), self.place[:-1]])
         pairs = mix(self.words[before] * np.uint64(3) + self.words[self.place])
         self.pairs, at, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
         #: The words that each distinct pair consists of.
         self.context, self.word = before[at], self.place[at]
-        # KEY_BITS of each hash, of which the last tells words from pairs.
-        cut = np.uint64(64 - KEY_BITS)
-        self.keys = np.concatenate([self.words >> cut | np.uint64(1), self.pairs >> cut & ~np.uint64(1)])
+        # The last bit tells words from pairs.
+        self.keys = np.concatenate([self.words | np.uint64(1), self.pairs >> np.uint64(64 - KEY_BITS) & ~np.uint64(1)])
         self.order = np.argsort(self.keys, kind="stable")
 
     def trained(self) -> tuple[np.ndarray, np.ndarray]:
