@@ -78,7 +78,9 @@ def test_alerts(lines, sales):
     assert got == pytest.approx(expected) and ("A", START + dt.timedelta(days=100)) in got
 
 
-def test_recommendations(spark, lines, sales):
+@pytest.mark.parametrize("slab", [outlook.SLAB, 20])
+def test_recommendations(spark, lines, sales, slab, monkeypatch):
+    monkeypatch.setattr(outlook, "SLAB", slab)  # a small one divides the catalogue
     products = [f"P{k}" for k in range(8)]
     baskets, bought = defaultdict(set), defaultdict(set)
     for invoice, customer, _, _, product, _, _ in sales:
@@ -103,6 +105,16 @@ def test_recommendations(spark, lines, sales):
     assert all(math.isclose(got[k][1], v[1], abs_tol=2e-9) for k, v in expected.items())
 
 
+def test_recommendations_from_a_large_catalogue(spark):
+    catalog = spark.range(12_000).select(F.format_string("P%05d", "id").alias("product_id"))
+    # Made-up sales: each product is bought with the next one only.
+    baskets = spark.range(11_999).select(F.col("id").cast("string").alias("invoice_no"), F.array(
+        F.format_string("P%05d", "id"), F.format_string("P%05d", F.col("id") + 1)).alias("items"))
+    purchases = spark.createDataFrame([("C1", "P06000"), ("C2", "P11999")], "customer_id string, product_id string")
+    got = {(r.customer_id, r["rank"], r.product_id, round(r.score, 6)) for r in outlook.product_recommendations(baskets, purchases, catalog).collect()}
+    assert got == {("C1", 1, "P05999", 0.5), ("C1", 2, "P06001", 0.5), ("C2", 1, "P11998", round(0.5 ** 0.5, 6))}
+
+
 def test_sequences(lines, sales):
     days = defaultdict(lambda: defaultdict(set))
     for _, customer, day, _, product, _, _ in sales:

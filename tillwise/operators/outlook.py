@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -9,15 +10,18 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.operators.baskets import min_count
+from tillwise.session import written
 
 CHURN_DAYS = 90
 CHURN_FEATURES = ["log_days", "log_recency", "log_tenure", "log_amount", "log_recent"]
-#: The similarities of so many products fill 800 MB on a worker; a larger catalogue is refused.
-MOST_PRODUCTS = 10_000
+#: A task holds the similarities of all products to some of them, up to so many numbers (64 MB).
+SLAB = 1 << 23
+#: Customers that one task scores.
+CUSTOMERS_PER_TASK = 50_000
 
 
 def customer_days(lines: DataFrame) -> DataFrame:
@@ -56,44 +60,71 @@ def churn_risk(days: DataFrame, seed: int = 42) -> DataFrame:
     return rows.select("customer_id", "as_of", probability.alias("churn_probability"), "churned", "held_out")
 
 
-def _best_products(products: list[str], similar: np.ndarray, most: int):
-    """The highest summed similarities of each customer's products to those that it hasn't bought."""
+def _best_products(most: int):
+    """Score customers against a slab of similarities, whose rows come before them in each task's part."""
+    def batch_of(rows: list) -> pa.RecordBatch:
+        columns = list(zip(*rows)) or [()] * 3
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.float64()))], ["customer_id", "number", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, rows, slab = None, {}, None
         for batch in batches:
             out = []
-            for customer, bought in zip(batch.column("customer_id").to_pylist(), batch.column("bought").to_pylist()):
-                score = np.floor(similar[bought].sum(axis=0) * 1e9 + 0.5) / 1e9
-                score[bought] = 0
+            for now, customer, product, numbers, similar in zip(*[batch.column(c) for c in ("part", "customer_id", "product", "numbers", "similar")]):
+                if now.as_py() != part:
+                    part, rows, slab = now.as_py(), {}, None
+                numbers = numbers.values.to_numpy()
+                if product.is_valid:
+                    rows[product.as_py()] = numbers, similar.values.to_numpy()
+                    continue
+                if not rows:
+                    continue  # none of the slab's products is ever bought with another
+                if slab is None:
+                    bought, others = np.array(sorted(rows)), np.unique(np.concatenate([n for n, _ in rows.values()]))
+                    slab = np.zeros((len(bought), len(others)))
+                    for i, p in enumerate(bought.tolist()):
+                        slab[i, np.searchsorted(others, rows[p][0])] = rows[p][1]
+                score = np.floor(slab[np.isin(bought, numbers)].sum(axis=0) * 1e9 + 0.5) / 1e9
+                score[np.isin(others, numbers)] = 0
                 # Products are numbered in order of their ids, so a stable sort settles ties.
-                best = np.argsort(-score, kind="stable")[:most]
-                out += [(customer, rank, products[i], float(score[i])) for rank, i in enumerate(best, 1) if score[i] > 0]
-            columns = list(zip(*out)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int32(), pa.string(), pa.float64()))],
-                                             ["customer_id", "rank", "product_id", "score"])
+                out += [(customer.as_py(), int(others[i]), float(score[i])) for i in np.argsort(-score, kind="stable")[:most] if score[i] > 0]
+            yield batch_of(out)
     return run
 
 
 def product_recommendations(baskets: DataFrame, purchases: DataFrame, catalog: DataFrame, most: int = 10) -> DataFrame:
     """Products that each customer hasn't bought, by cosine similarity over baskets to those that it has.
 
-    `purchases` has one row per customer_id and product_id bought.  The similarities are a square over the catalogue;
-    its size doesn't depend on sales, so each worker holds it.
+    `purchases` has one row per customer_id and product_id bought.  The square of similarities over the catalogue is
+    divided into slabs that fit a task, each of all products against some.  Every customer is scored against every slab,
+    and the best of their best products are its recommendations, so neither catalogue nor customers have a limit.
     """
-    products = sorted(r[0] for r in catalog.select("product_id").where("product_id is not null").distinct().limit(MOST_PRODUCTS + 1).collect())
-    if len(products) > MOST_PRODUCTS:
-        raise ValueError(f"the catalogue has over {MOST_PRODUCTS} products")
-    spark = baskets.sparkSession
-    numbers = F.broadcast(spark.createDataFrame(list(enumerate(products)), "number int, product_id string"))
-    known = (baskets.select("invoice_no", F.explode("items").alias("product_id")).join(numbers, "product_id")
-             .groupBy("invoice_no").agg(F.collect_list("number").alias("items")))
-    pairs = (known.select("items", F.explode("items").alias("p")).select("p", F.explode("items").alias("q"))
-             .where("p <= q").groupBy("p", "q").count().toPandas())
-    both = np.zeros((len(products), len(products)))
-    p, q = pairs["p"].to_numpy("int64"), pairs["q"].to_numpy("int64")
-    both[p, q] = both[q, p] = pairs["count"].to_numpy("float64")
-    alone = np.sqrt(np.maximum(np.outer(np.diag(both), np.diag(both)), 1))
-    bought = purchases.join(numbers, "product_id").groupBy("customer_id").agg(F.sort_array(F.collect_set("number")).alias("bought"))
-    return bought.mapInArrow(_best_products(products, both / alone, most), "customer_id string, rank int, product_id string, score double")
+    known = catalog.select("product_id").where("product_id is not null").distinct().orderBy("product_id")
+    products = written(known.select("product_id", F.monotonically_increasing_id().alias("number")))
+    held = (baskets.select("invoice_no", F.explode("items").alias("product_id")).join(products, "product_id")
+            .groupBy("invoice_no").agg(F.collect_list("number").alias("items")))
+    pairs = written(held.select("items", F.explode("items").alias("p")).select("p", F.explode("items").alias("q")).groupBy("p", "q").count())
+    alone = pairs.where("p = q").select(F.col("p").alias("number"), F.col("count").alias("alone"))
+    similar = (pairs.where("p <> q").join(alone.withColumnsRenamed({"number": "p", "alone": "n_p"}), "p").join(alone.withColumnsRenamed({"number": "q", "alone": "n_q"}), "q")
+               .select("p", "q", (F.col("count") / F.sqrt(F.col("n_p").cast("double") * F.col("n_q"))).alias("similarity")))
+    bought = written(purchases.join(products, "product_id").groupBy("customer_id").agg(F.collect_set("number").alias("numbers")))
+
+    slabs = max(1, math.ceil(products.count() ** 2 / SLAB))
+    shares = max(math.ceil(2 * bought.sparkSession.sparkContext.defaultParallelism / slabs), math.ceil(bought.count() / CUSTOMERS_PER_TASK))
+    slab = F.pmod(F.xxhash64("q"), F.lit(slabs)).cast("int")
+    rows = similar.groupBy(slab.alias("slab"), "p").agg(F.collect_list(F.struct("q", "similarity")).alias("of"))
+    each_share, each_slab = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (shares, slabs))
+    parts = rows.select("*", each_share.alias("share")).select(
+        (F.col("slab") * shares + F.col("share")).alias("part"), F.lit(None).cast("string").alias("customer_id"), F.col("p").alias("product"),
+        F.col("of.q").alias("numbers"), F.col("of.similarity").alias("similar")).union(
+        bought.select("*", each_slab.alias("slab")).select(
+            F.col("slab") * shares + F.pmod(F.xxhash64("customer_id"), F.lit(shares)).cast("int"), "customer_id", F.lit(None).cast("long"), "numbers",
+            F.lit(None).cast("array<double>")))
+    best = (parts.repartitionById(slabs * shares, "part").sortWithinPartitions("part", F.col("product").isNull())
+            .mapInArrow(_best_products(most), "customer_id string, number long, score double"))
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "number"))
+    return (best.withColumn("rank", rank).where(F.col("rank") <= most).join(products, "number")
+            .select("customer_id", "rank", "product_id", "score"))
 
 
 def purchase_sequences(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
