@@ -2,8 +2,9 @@
 
 Validates the inputs, builds the line-item fact once (persisted), and writes
 the fact, the customer features, the customer segments and the strong rules
-below the run's output folder, each replaced whole on rerun.  Returns one row
-per written output with its row count.
+below the run's output folder, each replaced whole on rerun.  Segments and
+itemsets are shared with the reports over the same state of the inputs.
+Returns one row per written output with its row count.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.operators import baskets as B
 from tillwise.operators import features as FE
 from tillwise.operators import lines as L
-from tillwise.operators import segmentation as SG
-from tillwise.plans.segments import KS
+from tillwise.plans import reports
 from tillwise.session import output_root
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
@@ -36,31 +36,15 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = L.enrich(fact).persist(StorageLevel.MEMORY_AND_DISK)
 
     FE.customer_features(lines).write.mode("overwrite").parquet(f"{root}/customer_features")
-    features = spark.read.parquet(f"{root}/customer_features")
-
-    scaled, scaling = SG.standardize(FE.feature_matrix(features))
-    scaled = scaled.persist(StorageLevel.MEMORY_AND_DISK)
-    scores, labels, centres = SG.kmeans_sweep(scaled, KS)
-    best_k = int(scores.where("is_best").first()["k"])
-    segments = features.join(labels.selectExpr("customer_id", f"{best_k} as k", f"cluster_{best_k} as cluster"),
-                             "customer_id")
-    segments.write.mode("overwrite").parquet(f"{root}/customer_segments")
-    scaling.write.mode("overwrite").parquet(f"{root}/customer_segments_scaling")
-    spark.createDataFrame([(best_k, j, c) for j, c in enumerate(centres[best_k])],
-                          "k int, cluster int, centre array<double>").write.mode("overwrite").parquet(
-        f"{root}/customer_segments_centres")
-
-    itemsets = B.frequent_itemsets(B.basket_sets(lines), 0.01).persist()
-    strong = B.strong_rules(B.association_rules(itemsets, 1.0))
+    segments = reports.customer_segments(spark, data_dir)
+    strong = B.strong_rules(B.confident_rules(reports.mined_itemsets(spark, data_dir)))
     csv_io.write_rules_csv(B.export_rows(strong), f"{root}/association_rules")
 
     counts = [
         ("line_items", spark.read.parquet(f"{root}/line_items").count()),
         ("customer_features", spark.read.parquet(f"{root}/customer_features").count()),
-        ("customer_segments", spark.read.parquet(f"{root}/customer_segments").count()),
+        ("customer_segments", segments.count()),
         ("association_rules_export", csv_io.read_rules_csv(spark, f"{root}/association_rules").count()),
     ]
     lines.unpersist()
-    scaled.unpersist()
-    itemsets.unpersist()
     return spark.createDataFrame(counts, "output string, row_count long")

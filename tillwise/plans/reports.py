@@ -275,13 +275,13 @@ def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.basket_sets(enriched(spark, data_dir))
 
 
-def _itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def mined_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequent itemsets, mined once for each state of the inputs."""
     return kept_table(spark, data_dir, "frequent_itemsets", lambda: B.frequent_itemsets(_baskets(spark, data_dir), 0.01))
 
 
 def _mined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    itemsets = _itemsets(spark, data_dir)
+    itemsets = mined_itemsets(spark, data_dir)
     return itemsets, B.association_rules(itemsets, 1.0), B.strong_rules(B.confident_rules(itemsets))
 
 
@@ -306,7 +306,7 @@ def basket_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _itemsets(spark, data_dir).drop("n")
+    return mined_itemsets(spark, data_dir).drop("n")
 
 
 def sampled_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -314,15 +314,15 @@ def sampled_frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.top_itemsets(_itemsets(spark, data_dir), 10)
+    return B.top_itemsets(mined_itemsets(spark, data_dir), 10)
 
 
 def rule_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.rule_candidates(_itemsets(spark, data_dir))
+    return B.rule_candidates(mined_itemsets(spark, data_dir))
 
 
 def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return B.association_rules(_itemsets(spark, data_dir), 1.0)
+    return B.association_rules(mined_itemsets(spark, data_dir), 1.0)
 
 
 def strong_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,7 +63,8 @@ def segment_run(spark: SparkSession, data_dir: str) -> SegmentRun:
     scaled = scaled.checkpoint()
     scores, labels, centres = SG.kmeans_sweep(scaled, KS)
     scores = scores.persist()
-    best_k = int(scores.where("is_best").first()["k"])
+    best = scores.where("is_best").first()
+    best_k = int(best["k"]) if best else KS[0]  # without customers there is nothing to choose by
     segments = features.join(
         labels.select("customer_id", F.lit(best_k).alias("k"), F.col(f"cluster_{best_k}").alias("cluster")),
         "customer_id").persist(StorageLevel.MEMORY_AND_DISK)
