@@ -1,4 +1,4 @@
-"""Token files against the tokenizers library, and SentencePiece ids against an undivided search and a round trip."""
+"""Token files and SentencePiece ids against the libraries' own encoders, an undivided search and round trips."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import zlib
 
 import numpy as np
 import pytest
+import sentencepiece
 
 import corpus_pipeline
 from tillwise.llm import corpus_reports, sentence_pieces
@@ -17,6 +18,9 @@ from tillwise.llm.token_files import token_file_index, write_token_files
 TEXTS = [None, "", " ", "a", "two  spaces\n\n and\tmore \r\n", "é à la carte  wide  spaces \nx", "don't <|endoftext|> 12,5%",
          "梦想 мир ①ﬁ", "the same", "the same", "word " * 9000, "x" * 40_000]
 
+#: Parts of made-up texts.
+PARTS = ["the ", " ", "in", "ation", "x", " of", "er", "  ", "\n", "é", "梦"]
+
 
 @pytest.fixture(scope="module")
 def docs(spark):
@@ -62,15 +66,32 @@ def test_report_and_pipeline_decode_every_document(spark, docs, model, tmp_path)
         assert sorted((r.decoded_chars, r.decoded_crc32) for r in found.collect()) == expected
 
 
-def test_chunked_paths_score_like_undivided_ones(model):
+def test_ids_are_those_of_the_models_own_encoder(spark, docs, model):
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    rng = random.Random(5)
+    # Made up for the test: texts of several chunks with few or no spaces, whose pieces lie over the borders.
+    long = ["".join(rng.choice(PARTS) for _ in range(40_000)), "".join(rng.choice("ationgers") for _ in range(70_000)), " " * 33_000, "梦想世界" * 9_000]
+    texts = docs.select("text").union(spark.createDataFrame([(t,) for t in long], "text string"))
+    rows = sentence_pieces.sentence_piece_ids(texts, model).collect()
+    assert len(rows) == len(TEXTS) + len(long)
+    assert all(r.piece_ids == library.encode(r.text or "") for r in rows)
+
+
+def test_every_document_gets_the_models_ids(spark, data_root, model):
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    rows = sentence_pieces.sentence_piece_ids(spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("text"), model).collect()
+    assert rows and all(r.piece_ids == library.encode(r.text or "") for r in rows)
+
+
+def test_chunks_are_cut_where_the_undivided_path_has_pieces(model):
     pieces, rng = sentence_pieces.Pieces(model), random.Random(2)
-    parts = ["the ", " ", "in", "ation", "x", " of", "er", "  ", "\n", "é", "梦"]
-    for _ in range(40):
-        text = "".join(rng.choice(parts) for _ in range(rng.randrange(1, 40)))
-        score = lambda t: pieces.path(t.replace(" ", sentence_pieces.SPACE))[0][-1]
-        for size in (pieces.longest, pieces.longest + 3):
-            chunks = [(text[k:k + size], text[k + size:k + size + pieces.longest - 1]) for k in range(0, len(text), size)]
-            over = sentence_pieces.crossings(np.stack([pieces.transfer(*c) for c in chunks])).tolist()
-            own = [(c + after[:take])[skip:] for (c, after), skip, take in zip(chunks, [0, *over], over)]
+    for _ in range(150):
+        text = "".join(rng.choice(PARTS) for _ in range(rng.randrange(10, 60))) + "x" * pieces.longest
+        for size in (pieces.longest + 1, pieces.longest + 4):
+            chunks = list(sentence_pieces.chunks_of(text, size, pieces.longest))
+            assert "".join(c for _, c, _ in chunks) == text
+            matrices, takes = zip(*(pieces.transfer(*c) for c in chunks))
+            over = [t[k] for t, k in zip(takes, sentence_pieces.crossings(list(matrices)))]
+            own = [(c + after[:take])[skip:] for (_, c, after), skip, take in zip(chunks, [0, *over], over)]
             assert "".join(own) == text
-            assert sum(map(score, own)) == pytest.approx(score(text))
+            assert [i for part in own for i in pieces.segment(part)] == pieces.segment(text)

@@ -1,11 +1,14 @@
 """SentencePiece ids of whole texts by a max-plus scan over chunks.
 
-The best segmentation of a text is the path with the largest sum of piece scores.  A text of more than CHUNK
-characters is split at fixed places.  What a chunk hands on is its transfer matrix: the best score from every number of
-characters that a piece from the chunk before may take, to every number that its last piece may take from the next.
-Such matrices combine associatively under (max, +), so a scan over them tells where the best path crosses each border,
-and every chunk is then segmented on its own.  No piece holds a space after another character, so paths meet at word
-beginnings, and each distinct word is segmented once per task.
+A byte-pair model merges the best pair of neighbours again and again.  Its result is the only segmentation of a text in
+which no two neighbouring pieces would have been merged differently on their own, so it is a best path: a step from one
+piece to the next weighs 0 if the two stay apart, and minus infinity if not.
+
+A text of more than CHUNK characters is split at fixed places.  What a chunk hands on is its transfer matrix: the weight
+of the best path from each piece that may lie over its first border to each that may lie over its last.  Such matrices
+combine associatively under (max, +), so a scan over them tells which piece lies over each border, and every chunk is
+then segmented on its own.  No piece holds a space after another character, so all paths meet at word beginnings, and
+each distinct word is segmented once per task.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,18 +30,18 @@ from tillwise.llm.textarrays import Block, hash_spans, text_blocks
 CHUNK = 1 << 15
 BLOCK_BYTES = 1 << 21
 SPACE = "▁"
-#: A character without a piece costs so much more than the worst piece; its bytes' pieces stand for it.
-UNKNOWN_PENALTY = 10.0
+#: Pairs of pieces that a task remembers; beyond that it begins anew.
+MOST_PAIRS = 1 << 20
 
 
 class Pieces:
-    """The vocabulary of a SentencePiece model file with byte fallback."""
+    """The vocabulary of a SentencePiece model file of the byte-pair kind with byte fallback."""
 
     def __init__(self, path: str):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.scores, self.bytes, self.memo = {}, [0] * 256, ListMemo()
+        self.ids, self.scores, self.bytes, self.memo, self.pairs = {}, {}, [0] * 256, ListMemo(), {}
         self.surface = [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -47,66 +51,101 @@ class Pieces:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 if SPACE in piece.lstrip(SPACE) or "\n" in piece:
                     raise ValueError(f"piece {piece!r} runs over the beginning of a word")
-                self.scores[piece] = model.get_score(i), i
+                self.scores[piece], self.ids[piece] = model.get_score(i), i
                 self.surface[i] = piece.replace(SPACE, " ").encode()
         if 0 in self.bytes:
             raise ValueError("the model has no pieces for bytes")
+        if any(score % 1 for score in self.scores.values()):
+            raise ValueError("the model's scores aren't the ranks of merges")
         self.longest = max(map(len, self.scores))
-        # Scores as low as -1e9 mark pieces that are out of use for this criterion.
-        self.unknown = min(s for s, _ in self.scores.values() if s > -1e8) - UNKNOWN_PENALTY
-
-    def path(self, text: str, start: int = 0) -> tuple[list[float], list[int]]:
-        """For each position the best score of the text from `start` to it, and the length of the last piece there.
-
-        Among equal scores the longest last piece wins.
+        #: What the model puts before every text that isn't empty.
+        self.prefix = " " if model.encode("a", out_type=str)[0].startswith(SPACE) else ""
+
+    def merged(self, text: str) -> list[str]:
+        """The pieces of a few characters: the pair with the best score is merged first, the leftmost among equal ones."""
+        parts = list(text)
+        while True:
+            best, at = -np.inf, None
+            for k in range(len(parts) - 1):
+                score = self.scores.get(parts[k] + parts[k + 1])
+                if score is not None and score > best:
+                    best, at = score, k
+            if at is None:
+                return parts
+            parts[at:at + 2] = [parts[at] + parts[at + 1]]
+
+    def apart(self, before: str, piece: str) -> bool:
+        """Whether the two stay as they are side by side; `before` is empty at the beginning of a text."""
+        found = self.pairs.get((before, piece))
+        if found is None:
+            if len(self.pairs) >= MOST_PAIRS:
+                self.pairs.clear()
+            found = self.pairs[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
+        return found
+
+    def path(self, text: str, start: int = 0, before: str = "") -> list[str | None]:
+        """For each position the last piece of the path of weight 0 from `start` to it, or None if there is none.
+
+        `before` is the piece that ends at `start`.  No position has two such paths.
         """
-        score, back = [-np.inf] * (len(text) + 1), [0] * (len(text) + 1)
-        score[start] = 0.0
-        get, unknown, longest = self.scores.get, self.unknown, self.longest
+        last: list[str | None] = [None] * (len(text) + 1)
+        last[start] = before
+        scores, apart, longest, reached = self.scores, self.apart, self.longest, start
         for end in range(start + 1, len(text) + 1):
-            best, length = score[end - 1] + unknown, 1
-            if one := get(text[end - 1]):
-                best = score[end - 1] + one[0]
-            for low in range(end - 2, (start if end - start <= longest else end - longest) - 1, -1):
-                if (found := get(text[low:end])) and score[low] + found[0] >= best:
-                    best, length = score[low] + found[0], end - low
-            score[end], back[end] = best, length
-        return score, back
+            if end - reached > longest:
+                break
+            for low in range(max(start, end - longest), end):
+                if last[low] is not None:
+                    piece = text[low:end]
+                    # A character without a piece stands alone; its bytes' pieces stand for it.
+                    if (piece in scores or low == end - 1) and apart(last[low], piece):
+                        last[end], reached = piece, end
+                        break
+        return last
 
     def segment(self, text: str) -> list[int]:
         text = text.replace(" ", SPACE)
-        back, end, out = self.path(text)[1], len(text), []
+        last, end, out = self.path(text), len(text), []
         while end:
-            piece = text[end - back[end]:end]
-            found = self.scores.get(piece)
-            out += [found[1]] if found else [self.bytes[b] for b in reversed(piece.encode())]
-            end -= back[end]
+            piece = last[end]
+            out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in reversed(piece.encode())]
+            end -= len(piece)
         return out[::-1]
 
-    def transfer(self, chunk: str, after: str) -> np.ndarray:
-        """The matrix of a chunk: best scores from each entry to each exit, relative to paths over whole words.
+    def over(self, before: str, after: str) -> list[tuple[int, int]]:
+        """The pieces that may lie over the border between two texts or end at it: how many characters of each they take."""
+        return [(i, j) for i in range(1, min(self.longest, len(before)) + 1) for j in range(min(self.longest - i, len(after)) + 1)
+                if i + j == 1 or before[len(before) - i:] + after[:j] in self.scores]
 
-        Entry i: the chunk's first i characters belong to a piece from before; exit j: its last piece takes j of `after`.
-        """
-        width, text, n = self.longest, (chunk + after).replace(" ", SPACE), len(chunk)
-        starts = [i for i in range(width - 1, n) if text[i] == SPACE and text[i - 1] != SPACE]
-        # All paths pass the first and the last of these; what lies between adds the same to each.
-        first, last = (starts[0], starts[-1]) if starts else (n, None)
-        out = np.full((width, width), -np.inf)
-        tail = self._exits(text[last:], n - last) if starts else None
-        for i in range(min(width, n + 1)):
-            out[i] = self.path(text[:first], i)[0][first] + tail if starts else self._exits(text[i:], n - i)
-        return out
+    def transfer(self, before: str, chunk: str, after: str) -> tuple[np.ndarray, list[int]]:
+        """The matrix of a chunk, and how many characters of `after` each of its exits takes.
 
-    def _exits(self, text: str, n: int) -> np.ndarray:
-        """Best scores of paths whose last piece begins before position n and ends j characters after it."""
-        out = np.full(self.longest, -np.inf)
-        score = self.path(text[:n])[0]
-        out[0] = score[n]
-        for j in range(1, min(self.longest, len(text) - n + 1)):
-            for low in range(max(0, n + j - self.longest), n):
-                if found := self.scores.get(text[low:n + j]):
-                    out[j] = max(out[j], score[low] + found[0])
+        Rows are the pieces over the border to `before`, or the beginning of the text if that is empty; columns are those
+        over the border to `after`.  The chunk is longer than any piece.
+        """
+        before, chunk, after = (x.replace(" ", SPACE) for x in (before, chunk, after))
+        entries, exits = self.over(before, chunk) if before else [(0, 0)], self.over(chunk, after)
+        starts = [i for i in range(self.longest - 1, len(chunk)) if chunk[i] == SPACE and chunk[i - 1] != SPACE]
+        out = np.full((len(entries), len(exits)), -np.inf, dtype=np.float32)
+        # All paths pass the first and the last word beginning, and one path leads from the one to the other.
+        tail = self._exits(chunk, after, exits, starts[-1], "") if starts else None
+        for row, (i, j) in zip(out, entries):
+            piece = before[len(before) - i:] + chunk[:j]
+            if not starts:
+                row[:] = self._exits(chunk, after, exits, j, piece)
+            elif self.path(chunk[:starts[0]], j, piece)[-1] is not None:
+                row[:] = tail
+        return out, [j for _, j in exits]
+
+    def _exits(self, chunk: str, after: str, exits: list[tuple[int, int]], start: int, before: str) -> np.ndarray:
+        """The weight of the best path from `start`, where the piece `before` ends, to each exit."""
+        low = max(0, start - self.longest)
+        last = self.path(chunk[low:], start - low, before)
+        out = np.full(len(exits), -np.inf, dtype=np.float32)
+        for k, (i, j) in enumerate(exits):
+            at = len(chunk) - i
+            if at >= start and last[at - low] is not None and self.apart(last[at - low], chunk[at:] + after[:j]):
+                out[k] = 0
         return out
 
 
@@ -116,19 +155,17 @@ def _pieces(path: str) -> Pieces:
     return Pieces(path)
 
 
-def crossings(matrices: np.ndarray) -> np.ndarray:
-    """By how many characters the best path's pieces cross the border after each chunk."""
+def crossings(matrices: list[np.ndarray]) -> list[int]:
+    """The number of the exit by which the best path leaves each chunk."""
     best, back = matrices[0][0], []
     for matrix in matrices[1:]:
         paths = best[:, None] + matrix
         back.append(np.argmax(paths, axis=0))
         best = paths.max(axis=0)
-        best = best - best.max()
-    at, out = 0, [0]
+    out = [int(np.argmax(best))]
     for step in reversed(back):
-        at = int(step[at])
-        out.append(at)
-    return np.array(out[::-1])
+        out.append(int(step[out[-1]]))
+    return out[::-1]
 
 
 def _unit_cuts(block: Block) -> np.ndarray:
@@ -138,11 +175,15 @@ def _unit_cuts(block: Block) -> np.ndarray:
     return here
 
 
-def _encode(path: str, names: list[str]):
+def _encode(path: str, names: list[str], whole: bool):
+    """Segment texts, which are whole ones or parts that begin where a piece does."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
         for batch in batches:
-            for block in text_blocks(batch.column("text"), BLOCK_BYTES):
+            texts = batch.column("text")
+            if whole and pieces.prefix:
+                texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pieces.prefix, texts, ""))
+            for block in text_blocks(texts, BLOCK_BYTES):
                 if pieces.memo.full():
                     pieces.memo = ListMemo()
                 memo = pieces.memo
@@ -157,14 +198,23 @@ def _encode(path: str, names: list[str]):
     return run
 
 
-def _chunks(longest: int):
-    """Chunks of long texts, each with the characters after it that its last piece may take."""
+def chunks_of(text: str, size: int, longest: int) -> Iterator[tuple[str, str, str]]:
+    """Chunks of a text that is longer than a piece, with the characters around each that a piece over its border may take.
+
+    The last chunk takes in a rest that isn't longer than a piece.
+    """
+    starts = range(0, len(text) - longest, size)
+    for low in starts:
+        high = len(text) if low == starts[-1] else low + size
+        yield text[max(0, low - longest):low], text[low:high], text[high:high + longest]
+
+
+def _chunks(longest: int, prefix: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, text in zip(batch.column("row").to_pylist(), batch.column("text").to_pylist()):
-                for k in range(0, len(text), CHUNK):
-                    yield pa.RecordBatch.from_pydict({"row": [row], "chunk": [k // CHUNK], "text": [text[k:k + CHUNK]],
-                                                      "after": [text[k + CHUNK:k + CHUNK + longest - 1]]})
+                for k, (before, chunk, after) in enumerate(chunks_of(prefix + text, CHUNK, longest)):
+                    yield pa.RecordBatch.from_pydict({"row": [row], "chunk": [k], "before": [before], "text": [chunk], "after": [after]})
     return run
 
 
@@ -172,40 +222,43 @@ def _transfers(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
         for batch in batches:
-            found = [pieces.transfer(*x).tobytes() for x in zip(batch.column("text").to_pylist(), batch.column("after").to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("chunk"), pa.array(found, type=pa.binary())], ["row", "chunk", "matrix"])
+            found = [pieces.transfer(*x) for x in zip(*(batch.column(c).to_pylist() for c in ("before", "text", "after")))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("chunk"), pa.array([m.tobytes() for m, _ in found], type=pa.binary()),
+                 pa.array([takes for _, takes in found], type=pa.list_(pa.int32()))], ["row", "chunk", "matrix", "takes"])
     return run
 
 
 def _scan(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("chunk")
-    width = int(np.sqrt(len(rows["matrix"].iloc[0]) // 8))
-    over = crossings(np.stack([np.frombuffer(m).reshape(width, width) for m in rows["matrix"]]))
+    left = crossings([np.frombuffer(m, dtype=np.float32).reshape(-1, len(takes)) for m, takes in zip(rows["matrix"], rows["takes"])])
+    over = np.array([takes[k] for takes, k in zip(rows["takes"], left)])
     return pd.DataFrame({"row": rows["row"].to_numpy(), "chunk": rows["chunk"].to_numpy(), "skip": np.append(0, over[:-1]), "take": over})
 
 
 def sentence_piece_ids(docs: DataFrame, model: str) -> DataFrame:
-    """Add piece_ids, the best segmentation of each whole text, to the columns of `docs`, which need text.
+    """Add piece_ids, the model's ids of each whole text, to the columns of `docs`, which need text.
 
-    `model` is the path of a SentencePiece model with byte fallback, which all machines have.  Scores are taken as the
-    file has them.  No space is put before a text, so decoding gives it back exactly; only U+2581, which stands for a
-    space in pieces, is read back as one.  A null or empty text has no ids.
+    `model` is the path of a SentencePiece model of the byte-pair kind with byte fallback and without normalisation,
+    which all machines have.  Ids are those of the model's own encoder.  Decoding gives a text back exactly; only U+2581,
+    which stands for a space in pieces, is read back as one.  A null or empty text has no ids.
     """
     names = docs.columns
     plain = docs.toDF(*(c if c == "text" else f"c{k}" for k, c in enumerate(names)))
-    longest = _pieces(model).longest
+    longest, prefix = _pieces(model).longest, _pieces(model).prefix
     kinds = ", ".join(f"{n} {kind}" for n, kind in plain.dtypes)
-    short = plain.where(F.coalesce(F.length("text"), F.lit(0)) <= CHUNK).mapInArrow(_encode(model, plain.columns), f"{kinds}, piece_ids array<int>")
+    short = plain.where(F.coalesce(F.length("text"), F.lit(0)) <= CHUNK).mapInArrow(_encode(model, plain.columns, True), f"{kinds}, piece_ids array<int>")
 
     long = plain.where(F.length("text") > CHUNK)
     # Equal texts have equal ids, so a text's hashes name it.
     key = F.concat_ws(" ", F.xxhash64("text"), F.crc32("text"), F.length("text"))
-    chunks = (long.select(key.alias("row"), "text").dropDuplicates(["row"]).mapInArrow(_chunks(longest), "row string, chunk long, text string, after string")
+    chunks = (long.select(key.alias("row"), "text").dropDuplicates(["row"]).mapInArrow(
+                  _chunks(longest, prefix), "row string, chunk long, before string, text string, after string")
               .repartition("row", "chunk"))
-    borders = (chunks.mapInArrow(_transfers(model), "row string, chunk long, matrix binary").groupBy("row")
+    borders = (chunks.mapInArrow(_transfers(model), "row string, chunk long, matrix binary, takes array<int>").groupBy("row")
                .applyInPandas(_scan, "row string, chunk long, skip int, take int"))
     own = chunks.join(borders, ["row", "chunk"]).select("row", "chunk", F.expr("substring(concat(text, substring(after, 1, take)), skip + 1)").alias("text"))
-    encoded = own.mapInArrow(_encode(model, ["row", "chunk"]), "row string, chunk long, piece_ids array<int>")
+    encoded = own.mapInArrow(_encode(model, ["row", "chunk"], False), "row string, chunk long, piece_ids array<int>")
     joined = encoded.groupBy("row").agg(F.flatten(F.transform(
         F.array_sort(F.collect_list(F.struct("chunk", "piece_ids"))), lambda x: x["piece_ids"])).alias("piece_ids"))
     return short.union(long.withColumn("row", key).join(joined, "row").select(*plain.columns, "piece_ids")).toDF(*names, "piece_ids")
@@ -213,7 +266,7 @@ def sentence_piece_ids(docs: DataFrame, model: str) -> DataFrame:
 
 def _decode(path: str, column: str, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        surface = _pieces(path).surface
+        surface, prefix = _pieces(path).surface, _pieces(path).prefix
         flat, ends = np.frombuffer(b"".join(surface), dtype=np.uint8), np.cumsum([0, *map(len, surface)])
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
@@ -223,6 +276,8 @@ def _decode(path: str, column: str, names: list[str]):
                 first = np.concatenate([[0], np.cumsum(np.diff(np.asarray(lists.offsets)))])
                 data, bounds = gather(flat, ends[ids], ends[ids + 1])
                 text = pa.Array.from_buffers(pa.string(), len(lists), [None, pa.py_buffer(bounds[first].astype(np.int32).tobytes()), pa.py_buffer(data.tobytes())])
+                if prefix:
+                    text = pc.if_else(pc.starts_with(text, prefix), pc.utf8_slice_codeunits(text, len(prefix)), text)
                 yield pa.RecordBatch.from_arrays([*(rows.column(n) for n in names), text], [*names, "decoded"])
     return run
 
