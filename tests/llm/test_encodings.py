@@ -95,3 +95,4 @@ def test_chunks_are_cut_where_the_undivided_path_has_pieces(model):
             own = [(c + after[:take])[skip:] for (_, c, after), skip, take in zip(chunks, [0, *over], over)]
             assert "".join(own) == text
             assert [i for part in own for i in pieces.segment(part)] == pieces.segment(text)
+        assert pieces.merged(text.replace(" ", sentence_pieces.SPACE)) == pieces.backtraced(text.replace(" ", sentence_pieces.SPACE))

@@ -28,10 +28,10 @@ from tillwise.llm.textarrays import Block, hash_spans, text_blocks
 
 #: Characters in a chunk; no piece may be longer.
 CHUNK = 1 << 15
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 SPACE = "▁"
 #: Pairs of pieces that a task remembers; beyond that it begins anew.
-MOST_PAIRS = 1 << 20
+MOST_PAIRS = 1 << 17
 
 
 class Pieces:
@@ -41,7 +41,7 @@ class Pieces:
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        self.ids, self.scores, self.bytes, self.memo, self.pairs = {}, {}, [0] * 256, ListMemo(), {}
+        self.ids, self.scores, self.names, self.bytes, self.memo, self.pairs = {}, {}, {}, [0] * 256, ListMemo(), {}
         self.surface = [b""] * model.get_piece_size()
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -51,7 +51,7 @@ class Pieces:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 if SPACE in piece.lstrip(SPACE) or "\n" in piece:
                     raise ValueError(f"piece {piece!r} runs over the beginning of a word")
-                self.scores[piece], self.ids[piece] = model.get_score(i), i
+                self.scores[piece], self.ids[piece], self.names[piece] = model.get_score(i), i, piece
                 self.surface[i] = piece.replace(SPACE, " ").encode()
         if 0 in self.bytes:
             raise ValueError("the model has no pieces for bytes")
@@ -90,28 +90,36 @@ class Pieces:
         """
         last: list[str | None] = [None] * (len(text) + 1)
         last[start] = before
-        scores, apart, longest, reached = self.scores, self.apart, self.longest, start
+        names, apart, longest, reached = self.names, self.apart, self.longest, start
         for end in range(start + 1, len(text) + 1):
             if end - reached > longest:
                 break
             for low in range(max(start, end - longest), end):
                 if last[low] is not None:
-                    piece = text[low:end]
-                    # A character without a piece stands alone; its bytes' pieces stand for it.
-                    if (piece in scores or low == end - 1) and apart(last[low], piece):
+                    # The vocabulary's own string, so that remembered pairs hold no copies.
+                    piece = names.get(text[low:end])
+                    if piece is None and low == end - 1:
+                        piece = text[low]  # a character without a piece; its bytes' pieces stand for it
+                    if piece is not None and apart(last[low], piece):
                         last[end], reached = piece, end
                         break
         return last
 
-    def segment(self, text: str) -> list[int]:
-        text = text.replace(" ", SPACE)
+    def backtraced(self, text: str) -> list[str]:
+        """The pieces of the path of weight 0 through a text."""
         last, end, out = self.path(text), len(text), []
         while end:
-            piece = last[end]
-            out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in reversed(piece.encode())]
-            end -= len(piece)
+            out.append(last[end])
+            end -= len(last[end])
         return out[::-1]
 
+    def segment(self, text: str, short: bool = False) -> list[int]:
+        """Ids of a text.  For `short` ones, merging by the definition is the quicker way to the same pieces."""
+        text, out = text.replace(" ", SPACE), []
+        for piece in self.merged(text) if short and len(text) <= 2 * self.longest else self.backtraced(text):
+            out += [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
+        return out
+
     def over(self, before: str, after: str) -> list[tuple[int, int]]:
         """The pieces that may lie over the border between two texts or end at it: how many characters of each they take."""
         return [(i, j) for i in range(1, min(self.longest, len(before)) + 1) for j in range(min(self.longest - i, len(after)) + 1)
@@ -179,7 +187,7 @@ def _encode(path: str, names: list[str], whole: bool):
     """Segment texts, which are whole ones or parts that begin where a piece does."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
-        for batch in batches:
+        for batch in (batch.slice(low, 1024) for batch in batches for low in range(0, batch.num_rows, 1024)):
             texts = batch.column("text")
             if whole and pieces.prefix:
                 texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise(pieces.prefix, texts, ""))
@@ -189,7 +197,7 @@ def _encode(path: str, names: list[str], whole: bool):
                 memo = pieces.memo
                 parts = cut(block, _unit_cuts(block))
                 numbers, new = memo.look_up(hash_spans(block.data, parts.starts, parts.ends))
-                memo.add([pieces.segment(x) for x in strings(block, parts, new)])
+                memo.add([pieces.segment(x, short=whole) for x in strings(block, parts, new)])
                 ids, bounds = memo.joined(numbers)
                 rows = batch.slice(block.first, block.last - block.first)
                 yield pa.RecordBatch.from_arrays(
