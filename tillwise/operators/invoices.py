@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwise.functions.columns import parse_invoice_date, utc_date
+from tillwise.functions.columns import month_text, parse_invoice_date, utc_date
+from tillwise.operators.lines import catalogue_prices, explode_products
 from tillwise.sources.tables import FEED_COLUMNS
 
 # Columns compared, in order, to pick the current version of an invoice.
@@ -59,3 +60,31 @@ def feed_arrival_lag(feed: DataFrame) -> DataFrame:
     per = lags.groupBy("shopping_mall", "lag_days").agg(F.count(F.lit(1)).alias("rows"))
     total = F.sum("rows").over(Window.partitionBy("shopping_mall"))
     return per.select("shopping_mall", "lag_days", "rows", (F.col("rows") / total).alias("share"))
+
+
+def revenue_restatements(feed: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each month's revenue as it stood at the end of every later month in which rows arrived.
+
+    An invoice's newest version as of a month is the newest of the last month in which it arrived, so a version counts from
+    its own month of arrival and is taken back in the month of the next one.  Each arrival therefore adds one row and
+    removes at most one, and no state of the feed is built as a whole.  These changes are summed per product before they
+    are priced, and again per month, before running totals over the months give the states.
+    """
+    arrived = feed.where("received_at is not null").groupBy("invoice_no", month_text(utc_date("received_at")).alias("as_of"))
+    versions = arrived.agg(F.max(F.struct(*VERSION_ORDER)).alias("v")).select(
+        "invoice_no", "as_of", F.struct("v.product_id_list", month_text(parse_invoice_date("v.invoice_date")).alias("month")).alias("v"))
+    replaced = versions.withColumn("before", F.lag("v").over(Window.partitionBy("invoice_no").orderBy("as_of")))
+    steps = replaced.select("as_of", F.explode(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("v")), F.struct(F.lit(-1).alias("sign"), F.col("before").alias("v")))).alias("step"))
+    tokens = explode_products(steps.where("step.v is not null").select("as_of", "step.sign", "step.v.month", "step.v.product_id_list"))
+    units = tokens.groupBy("month", "as_of", "product_id").agg(
+        F.sum("sign").alias("units"), F.sum(F.when(F.col("line_no") == 1, F.col("sign")).otherwise(0)).alias("invoices"))
+    # From here on there is at most one row for each two months.
+    changes = units.join(catalogue_prices(catalog), "product_id", "left").groupBy("month", "as_of").agg(
+        F.sum("invoices").alias("invoices"), F.coalesce(F.sum(F.col("units") * F.col("price")), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
+    states = changes.select("*", F.collect_set("as_of").over(Window.partitionBy()).alias("states")).where("month is not null")
+    later = F.explode(F.filter("states", lambda state: (state >= F.col("as_of")) & (state >= F.col("month"))))
+    totals = states.select("month", later.alias("as_of"), "invoices", "revenue").groupBy("month", "as_of").agg(
+        F.sum("invoices").alias("invoices"), F.sum("revenue").cast("decimal(38,2)").alias("revenue")).where("invoices > 0")
+    earlier = F.lag("revenue").over(Window.partitionBy("month").orderBy("as_of"))
+    return totals.select("month", "as_of", "invoices", "revenue", (F.col("revenue") - earlier).cast("decimal(38,2)").alias("change"))

@@ -1,4 +1,4 @@
-"""What customers are likely to do next: churn probabilities, product recommendations and purchase sequences."""
+"""What customers are likely to do next: churn probabilities, spending, product recommendations and purchase sequences."""
 
 from __future__ import annotations
 
@@ -10,14 +10,16 @@ import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.fpm import PrefixSpan
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwise.functions.columns import revenue_sum
 from tillwise.operators.baskets import min_count
 from tillwise.session import written
 
-CHURN_DAYS = 90
-CHURN_FEATURES = ["log_days", "log_recency", "log_tenure", "log_amount", "log_recent"]
+OUTLOOK_DAYS = 90
+HISTORY_FEATURES = ["log_days", "log_recency", "log_tenure", "log_amount", "log_recent"]
 #: A task holds the similarities of all products to some of them, up to so many numbers (64 MB).
 SLAB = 1 << 23
 #: Customers that one task scores.
@@ -27,39 +29,78 @@ CUSTOMERS_PER_TASK = 50_000
 def customer_days(lines: DataFrame) -> DataFrame:
     """Spend per customer and day of purchase."""
     return (lines.where("customer_id is not null and invoice_date is not null").groupBy("customer_id", "invoice_date")
-            .agg(F.coalesce(F.sum("line_amount"), F.lit(0)).cast("double").alias("amount")))
+            .agg(revenue_sum().alias("amount")))
 
 
-def churn_risk(days: DataFrame, seed: int = 42) -> DataFrame:
-    """Probability that a customer buys nothing in the 90 days after a date, as of the latest day and 90 days before it.
+def _histories(days: DataFrame, seed: int) -> tuple[DataFrame, Column]:
+    """What each customer had bought as of the latest day and as of 90 days before it, and whether the 90 days after are known.
 
-    `days` holds the rows of `customer_days` and is read several times, so it should be a written table.  A logistic
-    regression over purchase history learns from the earlier date, whose outcome is known, leaving out a fifth of the
-    customers (`held_out`), on whom it can be tested.  Without anything to learn from, everyone gets 0.5.
+    A fifth of the customers is held out of what is learnt from the earlier date; the choice depends on their ids only.
     """
     last = F.lit(days.agg(F.max("invoice_date")).first()[0]).cast("date")
-    cutoff = F.date_sub(last, CHURN_DAYS)
+    cutoff = F.date_sub(last, OUTLOOK_DAYS)
     age = F.datediff("as_of", "invoice_date")
+    spent = lambda when: F.coalesce(F.sum(F.when(when, F.col("amount"))), F.lit(0)).cast("decimal(38,2)")
     past = days.select("*", F.explode(F.array(cutoff, last)).alias("as_of")).groupBy("customer_id", "as_of").agg(
         F.max("invoice_date").alias("latest"),
         F.log1p(F.count_if(age >= 0)).alias("log_days"), F.log1p(F.min(F.when(age >= 0, age))).alias("log_recency"),
         F.log1p(F.max(age)).alias("log_tenure"), F.log1p(F.sum(F.when(age >= 0, F.col("amount")))).alias("log_amount"),
-        F.log1p(F.count_if(age.between(0, CHURN_DAYS - 1))).alias("log_recent")).where("log_days > 0")
+        F.log1p(F.count_if(age.between(0, OUTLOOK_DAYS - 1))).alias("log_recent"),
+        spent(age.between(0, OUTLOOK_DAYS - 1)).alias("recent_spend"), spent(age < 0).alias("next_spend")).where("log_days > 0")
     known = F.col("as_of") < last
-    rows = past.select("*", F.when(known, F.col("latest") <= F.col("as_of")).alias("churned"),
-                       F.when(known, F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(5)) == 0).alias("held_out"))
+    return past.withColumn("held_out", F.when(known, F.pmod(F.xxhash64("customer_id", F.lit(seed)), F.lit(5)) == 0)), known
+
+
+def churn_risk(days: DataFrame, seed: int = 42) -> DataFrame:
+    """Probability that a customer buys nothing in the 90 days after a date, as of the latest day and 90 days before it.
+
+    `days` holds the rows of `customer_days` and is read several times, so it should be a written table.  A logistic
+    regression over purchase history learns from the earlier date, whose outcome is known, leaving out a fifth of the
+    customers (`held_out`), on whom it can be tested.  Without anything to learn from, everyone gets 0.5.
+    """
+    past, known = _histories(days, seed)
+    rows = past.withColumn("churned", F.when(known, F.col("latest") <= F.col("as_of")))
     learn = rows.where("not held_out").select(F.col("churned").cast("double").alias("label"),
-                                              array_to_vector(F.array(*CHURN_FEATURES)).alias("features"))
+                                              array_to_vector(F.array(*HISTORY_FEATURES)).alias("features"))
     share = learn.agg(F.avg("label")).first()[0]
     if share in (None, 0.0, 1.0):
         probability = F.lit(0.5 if share is None else share)
     else:
         model = LogisticRegression(regParam=1e-3).fit(learn)
-        score = sum((F.col(c) * float(w) for c, w in zip(CHURN_FEATURES, model.coefficients)), F.lit(float(model.intercept)))
+        score = sum((F.col(c) * float(w) for c, w in zip(HISTORY_FEATURES, model.coefficients)), F.lit(float(model.intercept)))
         probability = 1 / (1 + F.exp(-score))
     return rows.select("customer_id", "as_of", probability.alias("churn_probability"), "churned", "held_out")
 
 
+def value_forecast(days: DataFrame, seed: int = 42) -> DataFrame:
+    """What each customer will spend in the 90 days after a date, as of the latest day and 90 days before it.
+
+    `days` holds the rows of `customer_days` and is read several times, so it should be a written table.  A linear
+    regression over purchase history and recent spending learns from the earlier date, without the customers `held_out` for
+    testing.  The few largest spenders would bend it, so spending counts in it up to the 99th percentile; customers who
+    lately spent more than that are expected to spend the same again, times the trend among all such customers.  Without
+    anything to learn from, everyone is expected to spend the same again.
+    """
+    past, known = _histories(days, seed)
+    learn = past.where("not held_out")
+    ceiling = float(learn.agg(F.percentile_approx("next_spend", 0.99, 10_000)).first()[0] or 0)
+    capped = lambda c: F.least(F.col(c).cast("double"), F.lit(ceiling))
+    large = F.col("recent_spend") > ceiling
+    features = {"recent": capped("recent_spend"), "root": F.sqrt(F.greatest(capped("recent_spend"), F.lit(0)))}
+    past = past.withColumns(features)
+    names = [*HISTORY_FEATURES, *features]
+    model_rows = learn.withColumns(features).where(~large).select(
+        capped("next_spend").alias("label"), array_to_vector(F.array(*names)).alias("features"))
+    before, after = (float(x or 0) for x in learn.where(large).agg(F.sum("recent_spend"), F.sum("next_spend")).first())
+    expected = F.lit(0.0)
+    if not model_rows.isEmpty():
+        model = LinearRegression(regParam=1e-3).fit(model_rows)
+        expected = sum((F.col(c) * float(w) for c, w in zip(names, model.coefficients)), F.lit(float(model.intercept)))
+    trend = after / before if before else 1.0
+    expected = F.when(large, F.col("recent_spend").cast("double") * trend).otherwise(F.greatest(expected, F.lit(0.0)))
+    return past.select("customer_id", "as_of", expected.alias("expected_spend"), F.when(known, F.col("next_spend")).alias("actual_spend"), "held_out")
+
+
 def _best_products(most: int):
     """Score customers against a slab of similarities, whose rows come before them in each task's part."""
     def batch_of(rows: list) -> pa.RecordBatch:

@@ -29,7 +29,7 @@ from tillwise.plans.segments import features_of, scaled_features, segment_run
 from tillwise.session import output_root, written
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
-from tillwise.sources.tables import FEED, FEED_COLUMNS, read_inputs, read_table, stored_inputs, table_path
+from tillwise.sources.tables import CATALOG, FEED, FEED_COLUMNS, read_inputs, read_table, stored_inputs, table_path
 from tillwise.streaming import feed_jobs as S
 
 # -- the fact -----------------------------------------------------------------
@@ -508,6 +508,11 @@ def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return IV.current_versions(history.rows())
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue changed as late invoices and corrections arrived."""
+    return IV.revenue_restatements(read_table(spark, data_dir, FEED), read_table(spark, data_dir, CATALOG))
+
+
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return IV.feed_arrival_lag(read_table(spark, data_dir, FEED))
 
