@@ -7,9 +7,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tillwise.llm import language_model
 from tillwise.llm.language_model import language_model_scores
 from tillwise.llm.main_text import main_text, page_texts
 from tillwise.llm.quality_classifier import quality_scores
@@ -73,18 +75,22 @@ def test_language_model_knows_pairs_seen_once(spark):
     assert score[0].score > score[5].score + 0.1
 
 
-def test_language_model_equals_plain_interpolation(spark):
+@pytest.mark.parametrize("part_bytes", [language_model.PART_BYTES, 30])
+def test_language_model_equals_plain_interpolation(spark, part_bytes, monkeypatch):
     """Counts and weights come from every training text, also where the last ones differ from the others."""
+    monkeypatch.setattr(language_model, "PART_BYTES", part_bytes)  # a small one divides the filters
     rng = random.Random(5)
     texts = [" ".join(rng.choice(["a b", "c d", "e"] if k < 900 else ["a", "b", "c", "d", "e"]) for _ in range(12)) for k in range(1800)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     pairs = lambda t: list(zip(["", *t.split()], [*t.split(), ""]))
     seen = [p for k, t in enumerate(texts) if k % 5 for p in pairs(t)]
-    both, single, n = Counter(seen), Counter(w for _, w in seen), len(seen)
+    exact, single, n = Counter(seen), Counter(w for _, w in seen), len(seen)
+    # The model keeps pair counts in quarters of a doubling.
+    both = Counter({pair: max(int(2 ** (k / 4)) for k in range(60) if int(2 ** (k / 4)) <= m) for pair, m in exact.items()})
     p = lambda w, less=0: (single[w] - less + 0.1) / (n + 0.1 * (len(single) + 1))
     group, weights = lambda count: int(math.log2(count)), {}
     for g in {group(single[u] - 1) for u in single}:
-        some = [((both[u, w] - 1) / (single[u] - 1), p(w, 1), m) for (u, w), m in both.items() if group(single[u] - 1) == g]
+        some = [((m - 1) / (single[u] - 1), p(w, 1), exact[u, w]) for (u, w), m in both.items() if group(single[u] - 1) == g]
         weights[g] = 0.5
         for _ in range(20):
             weights[g] = (sum(m * weights[g] * s / (weights[g] * s + (1 - weights[g]) * q) for s, q, m in some) + 0.5) / (sum(m for *_, m in some) + 1)
@@ -92,6 +98,19 @@ def test_language_model_equals_plain_interpolation(spark):
     for row in language_model_scores(docs, held_out()).collect():
         expected = sum(math.log10((w := weights[group(single[u])]) * both[u, v] / single[u] + (1 - w) * p(v)) for u, v in pairs(texts[row.doc_id]))
         assert row.score == pytest.approx(expected, rel=1e-3)
+        unrounded = sum(math.log10((w := weights[group(single[u])]) * exact[u, v] / single[u] + (1 - w) * p(v)) for u, v in pairs(texts[row.doc_id]))
+        assert 0 <= unrounded - row.score < 0.08 * len(pairs(texts[row.doc_id]))
+
+
+def test_filter_tells_rounded_counts():
+    rng = np.random.default_rng(1)
+    pairs = np.unique(rng.integers(0, 1 << language_model.KEY_BITS, 40_000, dtype=np.uint64))
+    known, unknown = pairs[::2], pairs[1::2]
+    counts = np.floor(1 / rng.random(len(known))).astype(np.int64)
+    cells = language_model.filter_of(known, counts)
+    filters = language_model.Filters(0, 0, np.array([len(cells)]), cells)
+    found, least = language_model.COUNTS[filters.steps(known) - 1], np.array([max(c for c in language_model.COUNTS if c <= n) for n in counts])
+    assert (found >= least).all() and (found == least).mean() > 0.97 and (filters.steps(unknown) > 0).mean() < 0.03
 
 
 def accuracy(found, rows, column: int, value) -> float:

@@ -1,14 +1,17 @@
-"""Scoring texts with a bigram model of exact counts.
+"""Scoring texts with a bigram model whose pair counts lie in a log-frequency Bloom filter.
 
-Texts are held as blocks of about RUN tokens.  Each block sends its distinct words and pairs of words, with the number of
-times that training texts have them, to buckets by hash; a bucket adds up what it gets and answers every block with the
-totals.  No machine holds the whole model, and no count is rounded or left out, whatever the size of the corpus.
+Texts are held as blocks of about RUN tokens.  Each block sends its distinct words, and the pairs of words in its training
+texts, to buckets by hash.  A bucket adds up what it gets, answers every block with exact counts of its words, and puts the
+pairs into a filter: a pair is entered once for each step of COUNTS that its count reaches, so probing step after step until
+one is missing tells the count.  Filters grow with the corpus.  They are broadcast in parts of bounded size, and every block
+looks up its pairs in each part, so no pair is left out.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +25,7 @@ from tillwise.llm.textarrays import LOWER_VALUES, Block, find_words, hash_spans,
 
 #: Tokens in a block of texts, and distinct words and pairs that one bucket should get.
 RUN = 1 << 20
-#: Bits of a hash that tell distinct words and pairs apart; of a trillion, about one in 70,000 is taken for another.
+#: Bits of a hash that tell distinct words apart, and distinct pairs; of a trillion, about one in 70,000 is taken for another.
 KEY_BITS = 56
 #: The token that ends every text and stands before its first word.
 END = np.uint64(1)
@@ -31,6 +34,12 @@ SMOOTHING = 0.1
 CLASSES = 64
 #: Steps for each doubling in which the weights' evidence is added up.
 STEPS = 64
+#: The counts of pairs that the filter tells apart, four for each doubling; others are rounded down.
+COUNTS = np.unique(np.floor(2.0 ** (np.arange(4 * 50) / 4)).astype(np.int64))
+#: Bits of a filter for each entry, and how many of them an entry sets; a missing one is found in about 1 of 100 probes.
+ENTRY_BITS, MARKS = 12, 5
+#: Bytes of filters that are broadcast at a time.
+PART_BYTES = 64 << 20
 
 
 def tokens(block: Block) -> tuple[np.ndarray, np.ndarray]:
@@ -84,32 +93,37 @@ def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield joined()
 
 
+def _pairs(words: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The word before each token, and a hash of both."""
+    # Every text has an END, so the block's words do.
+    before = np.concatenate([np.flatnonzero(words == END), place[:-1]])
+    return before, mix(words[before] * np.uint64(3) + words[place]) >> np.uint64(64 - KEY_BITS)
+
+
 class Texts:
     """A block of texts: their distinct words and pairs, and which of them each token is and ends."""
 
     def __init__(self, row: dict):
         self.held_out = np.array(row["held_out"], dtype=bool)
         self.lengths, self.words, self.place = _unpack(row["lengths"], np.int64), np.cumsum(_unpack(row["words"], np.uint64)), _unpack(row["place"], np.uint32)
-        # Every text has an END, so the block's words do.
-        before = np.concatenate([np.flatnonzero(self.words == END), self.place[:-1]])
-        pairs = mix(self.words[before] * np.uint64(3) + self.words[self.place])
+        before, pairs = _pairs(self.words, self.place)
         self.pairs, at, self.pair = np.unique(pairs, return_index=True, return_inverse=True)
         #: The words that each distinct pair consists of.
         self.context, self.word = before[at], self.place[at]
-        # The last bit tells words from pairs.
-        self.keys = np.concatenate([self.words | np.uint64(1), self.pairs >> np.uint64(64 - KEY_BITS) & ~np.uint64(1)])
-        self.order = np.argsort(self.keys, kind="stable")
+        self.order = np.argsort(self.words, kind="stable")
 
     def trained(self) -> tuple[np.ndarray, np.ndarray]:
         """How often the block's training texts have each word and each pair."""
         weights = np.repeat(~self.held_out, self.lengths)
         return np.bincount(self.place, weights, len(self.words)), np.bincount(self.pair, weights, len(self.pairs))
 
-    def totals(self, parts: list[dict]) -> tuple[np.ndarray, np.ndarray]:
-        """The buckets' answers: how often all training texts have each word and each pair."""
-        out = np.empty(len(self.keys))
-        out[self.order] = np.concatenate([_unpack(p["totals"], np.uint64) for p in parts])
-        return out[:len(self.words)], out[len(self.words):]
+    def totals(self, row: dict) -> tuple[np.ndarray, np.ndarray]:
+        """How often all training texts have each word, by the buckets' answers, and each pair, by the filters."""
+        words = np.empty(len(self.words))
+        words[self.order] = np.concatenate([_unpack(p["totals"], np.uint64) for p in row["answers"]])
+        steps = np.concatenate([_unpack(p["steps"], np.uint8) for p in row["found"]])
+        # No pair is more frequent than its words.
+        return words, np.minimum(np.append(0, COUNTS)[steps], np.minimum(words[self.context], words[self.word]))
 
 
 def _send(bits: int):
@@ -120,24 +134,106 @@ def _send(bits: int):
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 texts = Texts(row)
-                keys, n = texts.keys[texts.order], np.concatenate(texts.trained())[texts.order].astype(np.uint64)
-                cuts = np.searchsorted(keys, borders)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, row["block"])),
-                     pa.array([_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, cuts)]), pa.array([_pack(x) for x in np.split(n, cuts)])],
-                    ["bucket", "block", "keys", "counts"])
+                n_words, n_pairs = (n.astype(np.uint64) for n in texts.trained())
+                columns = [pa.array(np.arange(1 << bits)), pa.array(np.full(1 << bits, row["block"]))]
+                for keys, n in ((texts.words[texts.order], n_words[texts.order]), (texts.pairs[n_pairs > 0], n_pairs[n_pairs > 0])):
+                    cuts = np.searchsorted(keys, borders)
+                    columns += [pa.array([_pack(np.diff(x, prepend=np.uint64(0))) for x in np.split(keys, cuts)]), pa.array([_pack(x) for x in np.split(n, cuts)])]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", "block", "words", "word_counts", "pairs", "pair_counts"])
     return run
 
 
+def _added(keys: pd.Series, counts: pd.Series) -> tuple[list[int], np.ndarray, np.ndarray, np.ndarray]:
+    """How many keys each block sent, the distinct ones, which of them each is, and their total counts."""
+    sent = [np.cumsum(_unpack(x, np.uint64)) for x in keys]  # they travel as differences
+    distinct, place = np.unique(np.concatenate(sent), return_inverse=True)
+    total = np.bincount(place, np.concatenate([_unpack(x, np.uint64) for x in counts]), len(distinct)).astype(np.uint64)
+    return [len(x) for x in sent], distinct, place, total
+
+
 def _add_up(rows: pd.DataFrame) -> pd.DataFrame:
-    """A bucket's answers to all blocks; the first also has the number of its distinct words in training texts."""
-    keys = [np.cumsum(_unpack(x, np.uint64)) for x in rows["keys"]]  # they travel as differences
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(place, np.concatenate([_unpack(x, np.uint64) for x in rows["counts"]]), len(distinct)).astype(np.uint64)
-    answers = np.split(total[place], np.cumsum([len(x) for x in keys])[:-1])
+    """A bucket's answers to all blocks; the first also has the number of its distinct words in training texts and its filter."""
+    lengths, _, place, total = _added(rows["words"], rows["word_counts"])
+    answers = np.split(total[place], np.cumsum(lengths)[:-1])
     vocabulary = np.zeros(len(rows), dtype=np.int64)
-    vocabulary[0] = np.count_nonzero((distinct & np.uint64(1) > 0) & (total > 0))
-    return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "totals": [_pack(x) for x in answers], "vocabulary": vocabulary})
+    vocabulary[0] = np.count_nonzero(total)
+    _, pairs, _, counts = _added(rows["pairs"], rows["pair_counts"])
+    return pd.DataFrame({"bucket": rows["bucket"], "block": rows["block"], "totals": [_pack(x) for x in answers], "vocabulary": vocabulary,
+                         "filter": [filter_of(pairs, counts).tobytes()] + [None] * (len(rows) - 1)})
+
+
+def _marks(pairs: np.ndarray, step: np.ndarray | int, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit cell of a filter of `size` cells that an entry lies in, and the bits that it sets there."""
+    found = mix(pairs * np.uint64(256) + np.asarray(step).astype(np.uint64))
+    marks = reduce(np.bitwise_or, (np.uint64(1) << (found >> np.uint64(6 * k) & np.uint64(63)) for k in range(MARKS)))
+    return (found >> np.uint64(32)) * np.asarray(size).astype(np.uint64) >> np.uint64(32), marks
+
+
+def filter_of(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """A filter that holds each pair with every step that its count reaches."""
+    steps = np.searchsorted(COUNTS, counts, side="right")
+    entries = np.repeat(pairs, steps)
+    step = np.arange(1, len(entries) + 1) - np.repeat(np.cumsum(steps) - steps, steps)
+    out = np.zeros(1 + len(entries) * ENTRY_BITS // 64, dtype=np.uint64)
+    np.bitwise_or.at(out, *_marks(entries, step, len(out)))
+    return out
+
+
+class Filters(NamedTuple):
+    """The filters of neighbouring buckets, one after another."""
+
+    bits: int
+    bucket: int
+    sizes: np.ndarray
+    cells: np.ndarray
+
+    def steps(self, pairs: np.ndarray) -> np.ndarray:
+        """How many steps each pair's count reaches; each probe looks for one more, as long as the last was found."""
+        bucket = (pairs >> np.uint64(KEY_BITS - self.bits)).astype(np.int64) - self.bucket
+        size, first = self.sizes[bucket], (np.cumsum(self.sizes) - self.sizes)[bucket]
+        out, left = np.zeros(len(pairs), dtype=np.uint8), np.arange(len(pairs))
+        for step in range(1, len(COUNTS) + 1):
+            cell, marks = _marks(pairs[left], step, size[left])
+            left = left[self.cells[first[left] + cell.astype(np.int64)] & marks == marks]
+            out[left] = step
+            if not len(left):
+                break
+        return out
+
+
+def _probe(filters):
+    """Look up each block's distinct pairs that belong to the broadcast filters' buckets, in order of their hashes."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = filters.value
+        for batch in batches:
+            for row in batch.to_pylist():
+                pairs = _pairs(np.cumsum(_unpack(row["words"], np.uint64)), _unpack(row["place"], np.uint32))[1]
+                bucket = (pairs >> np.uint64(KEY_BITS - part.bits)).astype(np.int64) - part.bucket
+                own = np.unique(pairs[(bucket >= 0) & (bucket < len(part.sizes))])
+                yield pa.RecordBatch.from_arrays([pa.array([row["block"]]), pa.array([part.bucket]), pa.array([_pack(part.steps(own))])], ["block", "bucket", "steps"])
+    return run
+
+
+def _found(scratch: Scratch, blocks: DataFrame, counted: DataFrame, bits: int) -> DataFrame:
+    """The steps that all filters tell each block, part by part."""
+    filters = counted.where("filter is not null").select("bucket", "filter")
+    sizes = {r["bucket"]: r["size"] for r in filters.select("bucket", F.length("filter").alias("size")).collect()}
+    parts, room = [], 0
+    for bucket in range(1 << bits):
+        size = sizes.get(bucket, 0)
+        if size > room:
+            parts.append([])
+            room = max(PART_BYTES, size)
+        if parts:
+            parts[-1].append(bucket)
+        room -= size
+    out = []
+    for part in parts:
+        cells = [np.frombuffer(r["filter"], dtype=np.uint64) for r in filters.where(F.col("bucket").between(part[0], part[-1])).orderBy("bucket").collect()]
+        shared = blocks.sparkSession.sparkContext.broadcast(Filters(bits, part[0], np.array([len(c) for c in cells]), np.concatenate(cells)))
+        out.append(scratch.stored(blocks.select("block", "words", "place").mapInArrow(_probe(shared), "block long, bucket long, steps binary")))
+        shared.destroy()
+    return reduce(DataFrame.union, out) if out else blocks.select("block", F.lit(0).cast("long").alias("bucket"), F.lit(b"").alias("steps"))
 
 
 class Model(NamedTuple):
@@ -166,7 +262,7 @@ def _evidence(model: Model):
             for k in range(batch.num_rows):
                 row = batch.slice(k, 1).to_pylist()[0]
                 texts = Texts(row)
-                words, pairs = texts.totals(row["parts"])
+                words, pairs = texts.totals(row)
                 n = texts.trained()[1]
                 seen = n > 0
                 context, pairs, words = words[texts.context][seen] - 1, pairs[seen] - 1, words[texts.word][seen] - 1
@@ -203,7 +299,7 @@ def _score(model: Model):
                 row = batch.slice(k, 1)
                 values = row.to_pylist()[0]
                 texts = Texts(values)
-                words, pairs = texts.totals(values["parts"])
+                words, pairs = texts.totals(values)
                 single, context = model.unigram(words), words[texts.context]
                 weight = model.weights[context_class(context)]
                 score = np.log10(weight * pairs / np.maximum(context, 1) + (1 - weight) * single[texts.word])
@@ -232,11 +328,13 @@ def language_model_scores(docs: DataFrame, held_out: Column) -> DataFrame:
             .withColumn("block", F.monotonically_increasing_id()))
         n_tokens, n_trained = (x or 0 for x in blocks.agg(F.sum("n_tokens"), F.sum("n_trained")).first())
         bits = max(4, math.ceil(math.log2(max(1, n_tokens / RUN))))
-        answers = (blocks.mapInArrow(_send(bits), "bucket long, block long, keys binary, counts binary")
-                   .groupBy("bucket").applyInPandas(_add_up, "bucket long, block long, totals binary, vocabulary long")
-                   .groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "totals"))).alias("parts"), F.sum("vocabulary").alias("vocabulary")))
-        resolved = scratch.stored(blocks.join(answers, "block"))
-        model = Model(n_trained, resolved.agg(F.sum("vocabulary")).first()[0] or 0, np.zeros(CLASSES))
+        counted = scratch.stored(
+            blocks.mapInArrow(_send(bits), "bucket long, block long, words binary, word_counts binary, pairs binary, pair_counts binary")
+            .groupBy("bucket").applyInPandas(_add_up, "bucket long, block long, totals binary, vocabulary long, filter binary"))
+        of_block = lambda rows, column, name: rows.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", column))).alias(name))
+        resolved = scratch.stored(blocks.join(of_block(counted, "totals", "answers"), "block")
+                                  .join(of_block(_found(scratch, blocks, counted, bits), "steps", "found"), "block"))
+        model = Model(n_trained, counted.agg(F.sum("vocabulary")).first()[0] or 0, np.zeros(CLASSES))
         model = model._replace(weights=_weights(model, resolved))
         return stored(resolved.mapInArrow(
             _score(model), f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, base_score double, score double").select(
