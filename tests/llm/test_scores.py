@@ -8,14 +8,16 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillwise.llm import language_model
+from tillwise.llm import language_model, quality_rules
 from tillwise.llm.language_model import language_model_scores
 from tillwise.llm.main_text import main_text, page_texts
 from tillwise.llm.quality_classifier import quality_scores
 from tillwise.llm.quality_rules import quality_verdicts
+from tillwise.llm.textarrays import text_blocks
 from tillwise.llm.toxicity import toxicity_scores
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -146,6 +148,23 @@ def test_verdicts_count_exactly_and_judge_unseen_texts(docs, labels, rows):
     assert accuracy([r for r in found if not r.base_failed], rows, 2, lambda r: int(r.kept)) > 0.9
 
 
+def test_classifier_means_the_weights_of_each_kind_of_n_gram():
+    texts = ["", "a", "añb", "añbc", "hé lo hé lo", "日本語のテキスト と 語", "hé lo"]
+    rng = np.random.default_rng(2)
+    weights = rng.normal(size=quality_rules.KINDS << quality_rules.HASH_BITS).astype(np.float32)
+    model = quality_rules.TextModel(weights, 1.0, 0.0)
+    logits = lambda some: np.concatenate([model.logits(b) for b in text_blocks(pa.array(some))])
+    # The features of a text alone are the same as among others.
+    assert logits(texts) == pytest.approx([logits([t])[0] for t in texts])
+    for text in texts:
+        block = next(text_blocks(pa.array([text])))
+        words, grams = text.split(), [text[i:i + 4] for i in range(len(text) - 3)]
+        for (feature, _), plain in zip(quality_rules._features(block), (words, list(zip(words, words[1:])), grams), strict=True):
+            place = {}
+            assert len(feature) == len(plain) and all(place.setdefault(x, f) == f for x, f in zip(plain, feature.tolist()))
+            assert len(set(place.values())) == len(place)
+
+
 def test_classifiers_without_labels_or_rows(spark, docs, labels):
     none, empty = labels.limit(0), docs.limit(0)
     for found in (quality_scores(docs, none, held_out()), toxicity_scores(docs, none, held_out()), quality_verdicts(docs, docs, none)):

@@ -1,7 +1,7 @@
 """Quality verdicts: fixed limits on repetition and length, then a hashed n-gram classifier.
 
-The classifier is a logistic regression over hashed words and byte 4-grams, each text being the mean of its n-grams'
-weights.  It is fitted on a bounded sample of labelled texts and calibrated on the part of the sample that the weights
+The classifier is a logistic regression over hashed words, pairs of neighbouring words and runs of four characters, each
+text being the mean weight of its n-grams of every kind.  It is fitted on a bounded sample of labelled texts and calibrated on the part of the sample that the weights
 weren't learnt from; only then is its output held against the threshold.
 """
 
@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame
 
 from tillwise.llm.labels import LabelledTexts, fit_logistic, labelled_texts, sigmoid
 from tillwise.llm.statistics import text_counts
-from tillwise.llm.textarrays import BYTE_VALUES, Block, find_words, hash_spans, owners, text_blocks
+from tillwise.llm.textarrays import Block, find_words, hash_spans, mix, owners, text_blocks
 
 HASH_BITS = 18
+#: Words, pairs of words and runs of characters.
+KINDS = 3
 #: Labelled texts of each class that the classifier is fitted on.
 SAMPLE_PER_CLASS = 2000
 STEPS = 60
@@ -29,16 +31,15 @@ REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def _features(block: Block) -> list[tuple[np.ndarray, np.ndarray]]:
-    """The hashed words and the hashed 4-grams of bytes of a block's texts, each with the texts' numbers."""
+    """The hashed words, pairs of words and runs of four characters of a block's texts, each with the texts' numbers."""
     words = find_words(block)
-    word = hash_spans(block.data, words.starts, words.ends) >> np.uint64(64 - HASH_BITS)
-    b = BYTE_VALUES[block.data]
-    gram = b[:-3] * np.uint64(3) + b[1:-2] * np.uint64(5) + b[2:-1] * np.uint64(7) + b[3:] * np.uint64(11)
-    gram = (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)
-    text = owners(block.offsets)
-    inside = text[:-3] == text[3:] if len(text) > 3 else np.zeros(0, dtype=bool)
-    gram = gram[inside] if len(text) > 3 else gram[:0]
-    return [(word.astype(np.int32), owners(words.first)), ((gram + np.uint64(1 << HASH_BITS)).astype(np.int32), text[:-3][inside] if len(text) > 3 else text[:0])]
+    word, of_word = hash_spans(block.data, words.starts, words.ends), owners(words.first)
+    # Bytes 0x80-0xBF continue a character.
+    starts = np.append(np.flatnonzero(block.data & 0xC0 != 0x80), len(block.data))
+    run, of_run = hash_spans(block.data, starts[:-4], starts[4:]), owners(block.offsets)[starts[:-1]]
+    kinds = [(word, of_word, of_word), (mix(word[:-1] * np.uint64(3) + word[1:]), of_word[:-1], of_word[1:]), (run, of_run[:len(run)], of_run[3:])]
+    return [(((gram >> np.uint64(64 - HASH_BITS)) + np.uint64(kind << HASH_BITS)).astype(np.int32)[first == last], first[first == last])
+            for kind, (gram, first, last) in enumerate(kinds)]
 
 
 class TextModel(NamedTuple):
@@ -59,7 +60,7 @@ class TextModel(NamedTuple):
 
 def fit(sample: LabelledTexts) -> TextModel:
     """Learn weights from three of four texts by full-batch gradient steps and calibrate on the fourth."""
-    model = TextModel(np.zeros(2 << HASH_BITS, dtype=np.float32), 1.0, 0.0)
+    model = TextModel(np.zeros(KINDS << HASH_BITS, dtype=np.float32), 1.0, 0.0)
     if not len(sample.labels):
         return model
     feature, text = [], []
