@@ -38,6 +38,10 @@ def test_segments_obey_the_laws(spark, folder):
     assert list(money) == sorted(money, reverse=True)
 
 
+def test_scaled_features_are_not_built_from_the_feed_twice(spark, folder):
+    assert not [path for path in reports.standardized_features(spark, folder).inputFiles() if "invoice_feed" in path]
+
+
 def test_sweep_and_silhouettes_agree(spark, folder):
     sweep = reports.kmeans_sweep(spark, folder).toPandas()
     assert sorted(sweep["k"]) == [3, 4, 5, 6, 7] and sweep["is_best"].sum() == 1
