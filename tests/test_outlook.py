@@ -136,6 +136,15 @@ def test_sequences(lines, sales):
     assert {tuple(r.sequence): r.freq for r in got} == expected and len(got) == len(expected) > 6
 
 
+def test_sequences_with_many_products_on_one_day(spark):
+    # Made-up sales: the subsets of what is bought on one day are far too many to be searched.
+    lines = spark.range(40).select(
+        F.explode(F.array(F.lit("C1"), F.lit("C2"))).alias("customer_id"), F.lit(START).alias("invoice_date"),
+        F.format_string("P%02d", "id").alias("product_id"))
+    got = outlook.purchase_sequences(lines, min_support=1.0).collect()
+    assert sorted((r.sequence, r.length, r.freq, r.support) for r in got) == [([f"P{i:02d}"], 1, 2, 1.0) for i in range(40)]
+
+
 def test_forecast_and_churn_beat_simple_guesses(spark, data_root):
     folder = f"{data_root}/sf0.01"
     past = reports.demand_forecast(spark, folder).where("units is not null")

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.fpm import PrefixSpan
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -169,16 +169,29 @@ def product_recommendations(baskets: DataFrame, purchases: DataFrame, catalog: D
 
 
 def purchase_sequences(lines: DataFrame, min_support: float = 0.01) -> DataFrame:
-    """Sequences of products that at least `min_support` of all customers buy on later and later days."""
-    days = (lines.where("customer_id is not null and invoice_date is not null and product_id <> ''")
-            .groupBy("customer_id", "invoice_date").agg(F.collect_set("product_id").alias("items")))
-    visits = days.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("invoice_date", "items"))).alias("visits"))
-    histories = visits.select(F.col("visits.items").alias("sequence")).checkpoint()
-    n = histories.count()
-    least = min_count(min_support, n)
-    span = PrefixSpan(minSupport=max(0.0, (least - 0.5) / max(n, 1)), maxPatternLength=2**31 - 1)
-    found = span.findFrequentSequentialPatterns(histories)
-    # The search also finds products bought on one day; here each step is one product.
-    return (found.where(F.forall("sequence", lambda step: F.size(step) == 1) & (F.col("freq") >= least))
-            .select(F.flatten("sequence").alias("sequence"), F.size("sequence").alias("length"), "freq",
-                    (F.col("freq") / F.lit(max(n, 1))).alias("support")))
+    """Sequences of products that at least `min_support` of all customers buy on later and later days.
+
+    Sequences grow by one product at a time.  For each customer only the earliest day is kept on which it completes a
+    frequent sequence: a product then follows if the customer buys it after that day, however long its history.
+    """
+    days = written(lines.where("customer_id is not null and invoice_date is not null and product_id <> ''")
+                   .groupBy("customer_id", "product_id").agg(F.array_sort(F.collect_set("invoice_date")).alias("days")))
+    n = days.select("customer_id").distinct().count()
+    frequent = F.col("freq") >= min_count(min_support, n)
+    number = F.monotonically_increasing_id()
+    found = [written(days.groupBy("product_id").agg(F.count(F.lit(1)).alias("freq")).where(frequent)
+                     .select(number.alias("number"), F.array("product_id").alias("sequence"), "freq"))]
+    products = found[0].select(F.col("number").alias("next"), F.col("sequence")[0].alias("product_id"))
+    bought = written(days.join(products, "product_id").select("customer_id", "next", "days", F.array_max("days").alias("last")))
+    ends = bought.select("customer_id", F.col("next").alias("number"), F.col("days")[0].alias("end"))
+    while not found[-1].isEmpty():
+        later = ends.join(bought, "customer_id").where(F.col("last") > F.col("end"))
+        counts = later.groupBy("number", "next").agg(F.count(F.lit(1)).alias("freq")).where(frequent)
+        longer = written(counts.join(found[-1].select("number", "sequence"), "number").join(products, "next").select(
+            F.col("number").alias("start"), "next", number.alias("number"), F.concat("sequence", F.array("product_id")).alias("sequence"), "freq"))
+        day_after = F.array_min(F.filter("days", lambda day: day > F.col("end")))
+        ends = written(later.withColumnRenamed("number", "start").join(longer.select("start", "next", "number"), ["start", "next"])
+                       .select("customer_id", "number", day_after.alias("end")))
+        found.append(longer.select("number", "sequence", "freq"))
+    return reduce(DataFrame.union, found).select(
+        "sequence", F.size("sequence").alias("length"), "freq", (F.col("freq") / F.lit(max(n, 1))).alias("support"))
