@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -61,6 +62,15 @@ def test_features_are_the_same_with_the_register_joined_late(spark):
     assert_same_rows(late.collect(), features.customer_features(fact).collect())
 
 
+def test_customer_features_shuffle_nothing_but_the_number_of_each_invoice(spark):
+    raw = raw_tables(spark)
+    fact = lines.enrich(lines.line_items(raw.feed, raw.catalog, raw.register))
+    found = features.customer_features(fact, shoppers=lines.shopper_attributes(raw.register))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    by_invoice = [x for x in plan.splitlines() if re.search(r"Aggregate\(keys=\[customer_id#\d+, invoice_no#\d+\]", x)]
+    assert by_invoice and all("functions=[]" in x for x in by_invoice)
+
+
 def copy_inputs(data_root, folder):
     for name in TABLES:
         shutil.copy(f"{data_root}/sf0.001/{name}.parquet", folder / f"{name}.parquet")
