@@ -52,7 +52,7 @@ def basket_sets(lines: DataFrame, group_cols: list[str] | tuple[str, ...] = ())
     for g in group_cols:
         usable = usable.where(F.col(g).isNotNull())
     baskets = usable.groupBy(*group_cols, "invoice_no").agg(
-        F.array_sort(F.collect_set("product_id")).alias("items"))
+        F.sort_array(F.collect_set("product_id")).alias("items"))
     return baskets.select(*group_cols, "invoice_no", "items", F.size("items").alias("size"))
 
 
