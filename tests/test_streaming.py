@@ -159,3 +159,9 @@ def test_merge_versions_is_order_free_and_idempotent(spark, data_root):
     assert_same_rows(IV.current_versions(other).collect(), a, "merge order")
     assert_same_rows(IV.current_versions(again).collect(), a, "merge twice")
     assert_same_rows(a, IV.current_versions(feed).collect(), "merge in one go")
+
+
+def test_current_versions_need_one_shuffle_of_the_feed(spark, data_root):
+    current = IV.current_versions(read_inputs(spark, f"{data_root}/sf0.001").feed)
+    current.collect()
+    assert current._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0].count("Exchange hashpartitioning") == 1

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.columns import month_text, parse_invoice_date, utc_date
-from tillwise.operators.lines import catalogue_prices, explode_products
+from tillwise.operators.lines import catalogue_prices, distinct_feed_rows, explode_products
 from tillwise.sources.tables import FEED_COLUMNS
 
 # Columns compared, in order, to pick the current version of an invoice.
@@ -22,7 +22,7 @@ VERSION_ORDER = ["received_at", "product_id_list", "customer_id", "invoice_date"
 
 def unseen_rows(history: DataFrame, delivery: DataFrame) -> DataFrame:
     """The distinct rows of a delivery that are not yet stored (an anti-join on the whole row)."""
-    incoming = delivery.select(*FEED_COLUMNS).distinct()
+    incoming = distinct_feed_rows(delivery)
     return incoming.join(history, [incoming[c].eqNullSafe(history[c]) for c in FEED_COLUMNS], "left_anti")
 
 
@@ -33,7 +33,7 @@ def merge_versions(history: DataFrame | None, delivery: DataFrame) -> DataFrame:
     newer one.
     """
     if history is None:
-        return delivery.select(*FEED_COLUMNS).distinct()
+        return distinct_feed_rows(delivery)
     return history.unionByName(unseen_rows(history, delivery))
 
 
@@ -44,7 +44,7 @@ def current_versions(history: DataFrame) -> DataFrame:
     invoice_date, shopping_mall, payment_method), nulls lowest; a plain
     ``max`` over that struct is order-independent and combines map-side.
     """
-    rows = history.select(*FEED_COLUMNS).distinct()
+    rows = distinct_feed_rows(history)  # by invoice, so that its versions meet without another shuffle
     best = rows.groupBy("invoice_no").agg(
         F.max(F.struct(*VERSION_ORDER)).alias("v"), F.count(F.lit(1)).alias("versions"))
     return best.select("invoice_no", "v.customer_id", "v.product_id_list", "v.invoice_date",

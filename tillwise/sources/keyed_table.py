@@ -40,7 +40,8 @@ class KeyedTable:
             if batch in finished and (parts is None or part in parts):
                 newest[part] = max(newest.get(part, (batch, path)), (batch, path))
         if not newest:
-            return self.spark.createDataFrame([], self.schema)
+            # The condition tells the optimizer that there are no rows to join or shuffle.
+            return self.spark.createDataFrame([], self.schema).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*[path for _, path in newest.values()])
 
     def merge(self, changes: DataFrame, batch: int, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
