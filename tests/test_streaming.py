@@ -8,6 +8,7 @@ after the other files arrive; it must end with the batch result.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -25,7 +26,7 @@ from tillwise.operators import invoices as IV
 from tillwise.operators import lines as L
 from tillwise.plans import reports
 from tillwise.sources.keyed_table import KeyedTable
-from tillwise.sources.tables import CATALOG, FEED_COLUMNS, REGISTER, read_inputs
+from tillwise.sources.tables import CATALOG, CATALOG_SCHEMA, FEED_COLUMNS, FEED_SCHEMA, REGISTER, REGISTER_SCHEMA, read_inputs
 from tillwise.streaming import feed_jobs as S
 
 
@@ -161,6 +162,29 @@ def test_merge_versions_is_order_free_and_idempotent(spark, data_root):
     assert_same_rows(a, IV.current_versions(feed).collect(), "merge in one go")
 
 
+@pytest.mark.parametrize("start", [lambda *a, **kw: S.start_rollup(*a, "daily", ["shopping_mall", "invoice_date"], **kw)])
+def test_streams_keep_no_state_of_the_feed(spark, feed_parts, start):
+    paths = _run_with_restart(start, spark, Staged(*feed_parts))
+    (job,) = os.listdir(paths.checkpoint)
+    assert "commits" in os.listdir(paths.check(job)) and "state" not in os.listdir(paths.check(job))
+
+
+def test_a_correction_counts_an_invoice_once(spark, tmp_path):
+    at = lambda day: dt.datetime(2025, 1, day, tzinfo=dt.timezone.utc)
+    first = ("I1", "C1", "P1", "1/1/2025", "HBR", "Cash", at(1))
+    deliveries = [[first, first], [first, ("I1", "C1", "P1,P2", "1/1/2025", "HBR", "Cash", at(2)), ("I1", "C1", "P1", "2/1/2025", "HBR", "Cash", at(2))]]
+    write = lambda rows, schema, name: pq.write_table(spark.createDataFrame(rows, schema).toArrow(), f"{tmp_path}/{name}")
+    write([("P1", "Toys", 2.0), ("P2", "Toys", 3.0)], CATALOG_SCHEMA, "catalog_products.parquet")
+    write([("C1", "F", 30)], REGISTER_SCHEMA, "shopper_register.parquet")
+    os.makedirs(tmp_path / "invoice_feed.parquet")
+    paths, keys = S.StreamPaths(f"{tmp_path}/tables", f"{tmp_path}/checkpoints"), ["shopping_mall", "invoice_date"]
+    for i, rows in enumerate(deliveries):
+        write(rows, FEED_SCHEMA, f"invoice_feed.parquet/part-{i}.parquet")
+        S.await_all(S.start_rollup(spark, str(tmp_path), paths, "daily", keys))
+    got = S.read_rollup(spark, paths, "daily", keys, [T.StringType(), T.DateType()]).select(*keys, "revenue", "invoices", "lines")
+    assert_same_rows(got.collect(), [("HBR", dt.date(2025, 1, 1), 7, 1, 3), ("HBR", dt.date(2025, 1, 2), 2, 1, 1)])
+
+
 def test_current_versions_need_one_shuffle_of_the_feed(spark, data_root):
     current = IV.current_versions(read_inputs(spark, f"{data_root}/sf0.001").feed)
     current.collect()

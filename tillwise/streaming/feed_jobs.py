@@ -1,20 +1,18 @@
 """Streaming jobs that keep the fact and its rollups current as the invoice
 feed arrives.
 
-The feed is read as a file stream with its declared schema.  Exact repeats
-are removed by a stateful de-duplication whose state lives in the
-checkpoint, so a copy that arrives weeks later still counts once and no row
-is dropped for lateness (there is no watermark: the state is the set of
-rows seen, kept in the state store; use the RocksDB provider at scale).
+The feed is read as a file stream with its declared schema.  Each job stores
+the distinct rows it has seen, and a batch looks up its own invoices among
+them.  So a copy that arrives weeks later still counts once, no row is dropped
+for lateness, and no streaming state has to hold the feed.
 
 Every job writes through ``foreachBatch`` into a table partitioned by batch
 id, replacing that batch's partition when it is rerun.  Together with the
 checkpointed offsets and state this makes each batch exactly-once: a job
 stopped at any point and restarted from its checkpoint ends with the same
-tables.  Rollups are kept as logs of changed rows; the current table is the
-newest row per key.  Current invoices and customer features are tables that
-each batch merges into by key (see ``keyed_table``); they need no streaming
-state, since a batch looks up what it repeats in the stored invoice rows.
+tables.  Rollups are kept as logs of what each batch adds to a key; the current
+table is their sum.  Current invoices and customer features are tables that
+each batch merges into by key (see ``keyed_table``).
 """
 
 from __future__ import annotations
@@ -35,6 +33,9 @@ from tillwise.sources.keyed_table import KeyedTable
 from tillwise.sources.tables import CATALOG, FEED_COLUMNS, FEED_SCHEMA, REGISTER, feed_stream, read_table
 
 
+_MONEY = T.DecimalType(38, 2)
+
+
 @dataclass(frozen=True)
 class StreamPaths:
     """Where a streaming job keeps its output tables and its checkpoints."""
@@ -58,10 +59,25 @@ def _read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(full).parquet(path)
 
 
-def _latest(log: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest row per key in a log of changed rows (largest batch id)."""
-    newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("v"))
-    return newest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
+def _new_rows(batch: DataFrame, batch_id: int, log: str) -> tuple[DataFrame, DataFrame]:
+    """Store the distinct rows of a batch that no earlier batch had.
+
+    Returns them, and the stored rows of the same invoices from earlier batches.
+    """
+    spark, known = batch.sparkSession, batch.where(F.lit(False))
+    if batch_id:
+        batch = batch.persist()
+        # Only the stored rows of this batch's invoices; their numbers are broadcast while they are few.
+        known = written(_read_log(spark, log, FEED_SCHEMA).where(F.col("batch_id") < batch_id).select(*FEED_COLUMNS)
+                        .join(batch.select("invoice_no").distinct(), "invoice_no", "left_semi").select(*FEED_COLUMNS))
+    _write_batch(IV.unseen_rows(known, batch), log, batch_id)
+    if batch_id:
+        batch.unpersist()
+    return spark.read.schema(FEED_SCHEMA).parquet(f"{log}/batch_id={batch_id}"), known
+
+
+def _valid(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.coalesce(is_bad_invoice_date("invoice_date"), F.lit(False)))
 
 
 def _start(df: DataFrame, paths: StreamPaths, name: str, handler, mode: str = "append",
@@ -139,56 +155,40 @@ def read_current_invoices(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 # -- rollups -----------------------------------------------------------------------------
 
 
-def _enriched_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
-    catalog = read_table(spark, data_dir, CATALOG)
-    register = read_table(spark, data_dir, REGISTER)
-    return L.enrich(L.line_items(feed_stream(spark, data_dir, max_files_per_trigger), catalog, register))
-
-
 def start_rollup(spark: SparkSession, data_dir: str, paths: StreamPaths, name: str, keys: list[str],
                  max_files_per_trigger: int | None = None, available_now: bool = True) -> list[StreamingQuery]:
     """Revenue, line and distinct-invoice counts per key, kept current.
 
-    Two queries share the source: one sums revenue and lines per key, the
-    other counts distinct invoices per key behind a de-duplication on
-    (key, invoice).  Late rows update their own key whenever they arrive.
+    A batch adds the lines of its new rows to their keys, whenever they arrive.
+    An invoice counts for a key unless one of its stored rows already does.
     """
-    lines = _enriched_stream(spark, data_dir, max_files_per_trigger)
-    for k in keys:
-        lines = lines.where(F.col(k).isNotNull())
-    sums = lines.groupBy(*keys).agg(
-        F.coalesce(F.sum("line_amount"), F.lit(0)).cast("decimal(38,2)").alias("revenue"),
-        F.count(F.lit(1)).alias("lines"))
-    invoices = lines.select(*keys, "invoice_no").dropDuplicates([*keys, "invoice_no"]) \
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("invoices"))
-
-    def sink(table: str):
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            _write_batch(batch, paths.table(table), batch_id)
-        return handle
-
-    return [
-        _start(sums, paths, f"{name}_sums", sink(f"{name}_sums"), mode="update", available_now=available_now),
-        _start(invoices, paths, f"{name}_invoices", sink(f"{name}_invoices"), mode="update",
-               available_now=available_now),
-    ]
+    catalog, register = read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, REGISTER)
+
+    def keyed_lines(rows: DataFrame) -> DataFrame:
+        return L.enrich(L.lines_from_rows(_valid(rows), catalog, register)).dropna(subset=keys)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh, known = _new_rows(batch, batch_id, paths.table(f"{name}_seen_rows"))
+        lines, pair = keyed_lines(fresh), [*keys, "invoice_no"]
+        sums = lines.groupBy(*keys).agg(F.coalesce(F.sum("line_amount"), F.lit(0)).cast(_MONEY).alias("revenue"), F.count(F.lit(1)).alias("lines"))
+        invoices = (lines.select(*pair).distinct().join(keyed_lines(known).select(*pair), pair, "left_anti")
+                    .groupBy(*keys).agg(F.count(F.lit(1)).alias("invoices")))
+        _write_batch(sums.join(invoices, keys, "left"), paths.table(f"{name}_added"), batch_id)
+
+    return [_start(feed_stream(spark, data_dir, max_files_per_trigger), paths, f"{name}_added", handle, available_now=available_now)]
 
 
 def read_rollup(spark: SparkSession, paths: StreamPaths, name: str, keys: list[str],
                 key_types: list[T.DataType]) -> DataFrame:
-    key_fields = [T.StructField(k, t) for k, t in zip(keys, key_types)]
-    sums = _latest(_read_log(spark, paths.table(f"{name}_sums"), T.StructType(
-        key_fields + [T.StructField("revenue", T.DecimalType(38, 2)), T.StructField("lines", T.LongType())])),
-        keys, ["revenue", "lines"])
-    invoices = _latest(_read_log(spark, paths.table(f"{name}_invoices"), T.StructType(
-        key_fields + [T.StructField("invoices", T.LongType())])), keys, ["invoices"])
-    return sums.join(invoices, keys)
+    schema = T.StructType([T.StructField(k, t) for k, t in zip(keys, key_types)] + [
+        T.StructField("revenue", _MONEY), T.StructField("lines", T.LongType()), T.StructField("invoices", T.LongType())])
+    return _read_log(spark, paths.table(f"{name}_added"), schema).groupBy(*keys).agg(
+        F.sum("revenue").cast(_MONEY).alias("revenue"), F.sum("lines").alias("lines"), F.coalesce(F.sum("invoices"), F.lit(0)).alias("invoices"))
 
 
 # -- customer features ------------------------------------------------------------------
 
 
-_MONEY = T.DecimalType(38, 2)
 _COUNTS = T.MapType(T.StringType(), T.LongType())
 _SUMS = ["frequency", "monetary", "known_total"] + [f"amount_{c.lower()}" for c in CATEGORIES]
 _SHOPPER_SCHEMA = T.StructType(
@@ -255,19 +255,9 @@ def start_customer_features(spark: SparkSession, data_dir: str, paths: StreamPat
     catalog, register = read_table(spark, data_dir, CATALOG), read_table(spark, data_dir, REGISTER)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch, log = batch.persist(), paths.table("seen_rows")
-        seen = batch.limit(0)
-        if batch_id:
-            # Only the stored rows of this batch's invoices; their numbers are broadcast while they are few.
-            seen = (_read_log(batch.sparkSession, log, FEED_SCHEMA).where(F.col("batch_id") < batch_id).select(*FEED_COLUMNS)
-                    .join(batch.select("invoice_no").distinct(), "invoice_no", "left_semi"))
-        known = written(seen)
-        _write_batch(IV.unseen_rows(known, batch), log, batch_id)
-        fresh = batch.sparkSession.read.schema(FEED_SCHEMA).parquet(f"{log}/batch_id={batch_id}")
-        valid = lambda rows: rows.where(~F.coalesce(is_bad_invoice_date("invoice_date"), F.lit(False)))
+        fresh, known = _new_rows(batch, batch_id, paths.table("seen_rows"))
         customer_sums(batch.sparkSession, paths).merge(
-            written(_added_sums(valid(fresh), valid(known), catalog, register)), batch_id, _add)
-        batch.unpersist()
+            written(_added_sums(_valid(fresh), _valid(known), catalog, register)), batch_id, _add)
 
     return [_start(feed_stream(spark, data_dir, max_files_per_trigger), paths, "customer_features", handle, available_now=available_now)]
 
