@@ -162,7 +162,7 @@ def test_merge_versions_is_order_free_and_idempotent(spark, data_root):
     assert_same_rows(a, IV.current_versions(feed).collect(), "merge in one go")
 
 
-@pytest.mark.parametrize("start", [lambda *a, **kw: S.start_rollup(*a, "daily", ["shopping_mall", "invoice_date"], **kw)])
+@pytest.mark.parametrize("start", [S.start_line_items, lambda *a, **kw: S.start_rollup(*a, "daily", ["shopping_mall", "invoice_date"], **kw)])
 def test_streams_keep_no_state_of_the_feed(spark, feed_parts, start):
     paths = _run_with_restart(start, spark, Staged(*feed_parts))
     (job,) = os.listdir(paths.checkpoint)

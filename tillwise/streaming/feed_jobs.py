@@ -107,15 +107,13 @@ def start_line_items(spark: SparkSession, data_dir: str, paths: StreamPaths,
     malformed dates; the catalogue and register are read as static tables."""
     catalog = read_table(spark, data_dir, CATALOG)
     register = read_table(spark, data_dir, REGISTER)
-    rows = feed_stream(spark, data_dir, max_files_per_trigger).distinct()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        bad = is_bad_invoice_date("invoice_date")
-        _write_batch(batch.where(bad), paths.table("quarantine"), batch_id)
-        good = batch.where(~F.coalesce(bad, F.lit(False)))
-        _write_batch(L.lines_from_rows(good, catalog, register), paths.table("line_items"), batch_id)
+        fresh, _ = _new_rows(batch, batch_id, paths.table("seen_rows"))
+        _write_batch(fresh.where(is_bad_invoice_date("invoice_date")), paths.table("quarantine"), batch_id)
+        _write_batch(L.lines_from_rows(_valid(fresh), catalog, register), paths.table("line_items"), batch_id)
 
-    return _start(rows, paths, "line_items", handle, available_now=available_now)
+    return _start(feed_stream(spark, data_dir, max_files_per_trigger), paths, "new_line_items", handle, available_now=available_now)
 
 
 def read_line_items(spark: SparkSession, paths: StreamPaths) -> DataFrame:
