@@ -22,8 +22,8 @@ OUTLOOK_DAYS = 90
 HISTORY_FEATURES = ["log_days", "log_recency", "log_tenure", "log_amount", "log_recent"]
 #: A task holds the similarities of all products to some of them, up to so many numbers (64 MB).
 SLAB = 1 << 23
-#: Customers that one task scores.
-CUSTOMERS_PER_TASK = 50_000
+#: Customers that one task scores.  Every task gets its slab's similarities, so more tasks mean more copies of these.
+CUSTOMERS_PER_TASK = 250_000
 
 
 def customer_days(lines: DataFrame) -> DataFrame:
@@ -103,20 +103,20 @@ def value_forecast(days: DataFrame, seed: int = 42) -> DataFrame:
 
 def _best_products(most: int):
     """Score customers against a slab of similarities, whose rows come before them in each task's part."""
-    def batch_of(rows: list) -> pa.RecordBatch:
-        columns = list(zip(*rows)) or [()] * 3
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.float64()))], ["customer_id", "number", "score"])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, rows, slab = None, {}, None
         for batch in batches:
-            out = []
-            for now, customer, product, numbers, similar in zip(*[batch.column(c) for c in ("part", "customer_id", "product", "numbers", "similar")]):
-                if now.as_py() != part:
-                    part, rows, slab = now.as_py(), {}, None
-                numbers = numbers.values.to_numpy()
-                if product.is_valid:
-                    rows[product.as_py()] = numbers, similar.values.to_numpy()
+            parts, is_product = batch.column("part").to_numpy(), batch.column("product").is_valid().to_numpy(zero_copy_only=False)
+            numbers, first = batch.column("numbers").values.to_numpy(), batch.column("numbers").offsets.to_numpy()
+            customers, found, scores = [], [np.empty(0, dtype=np.int64)], [np.empty(0)]
+            # Where another part begins, or its customers after its products.
+            starts = np.flatnonzero(np.r_[True, (parts[1:] != parts[:-1]) | (is_product[1:] != is_product[:-1])][:len(parts)])
+            for start, end in zip(starts, [*starts[1:], len(parts)]):
+                if parts[start] != part:
+                    part, rows, slab = parts[start], {}, None
+                if is_product[start]:
+                    for i in range(start, end):
+                        rows[batch.column("product")[i].as_py()] = numbers[first[i]:first[i + 1]], batch.column("similar")[i].values.to_numpy()
                     continue
                 if not rows:
                     continue  # none of the slab's products is ever bought with another
@@ -125,11 +125,21 @@ def _best_products(most: int):
                     slab = np.zeros((len(bought), len(others)))
                     for i, p in enumerate(bought.tolist()):
                         slab[i, np.searchsorted(others, rows[p][0])] = rows[p][1]
-                score = np.floor(slab[np.isin(bought, numbers)].sum(axis=0) * 1e9 + 0.5) / 1e9
-                score[np.isin(others, numbers)] = 0
-                # Products are numbered in order of their ids, so a stable sort settles ties.
-                out += [(customer.as_py(), int(others[i]), float(score[i])) for i in np.argsort(-score, kind="stable")[:most] if score[i] > 0]
-            yield batch_of(out)
+                for i in range(start, end):
+                    own = np.sort(numbers[first[i]:first[i + 1]])
+                    row, column = (np.minimum(np.searchsorted(known, own), len(known) - 1) for known in (bought, others))
+                    score = slab[row[bought[row] == own]].sum(axis=0)
+                    score = np.floor(score * 1e9 + 0.5) / 1e9
+                    score[column[others[column] == own]] = 0
+                    least = np.partition(score, -most)[-most] if len(score) > most else 0
+                    best = np.flatnonzero((score >= least) & (score > 0))
+                    # Products are numbered in order of their ids, so a stable sort settles ties.
+                    best = best[np.argsort(-score[best], kind="stable")[:most]]
+                    customers += [i] * len(best)
+                    found.append(others[best])
+                    scores.append(score[best])
+            yield pa.RecordBatch.from_arrays([batch.column("customer_id").take(pa.array(customers, pa.int64())), pa.array(np.concatenate(found)),
+                                              pa.array(np.concatenate(scores))], ["customer_id", "number", "score"])
     return run
 
 
