@@ -1,9 +1,9 @@
 """The end-to-end analysis run.
 
-Validates the inputs, builds the line-item fact once (persisted), and writes
+Validates the inputs, builds the line-item fact, and writes
 the fact, the customer features, the customer segments and the strong rules
-below the run's output folder, each replaced whole on rerun.  Segments and
-itemsets are shared with the reports over the same state of the inputs.
+below the run's output folder, each replaced whole on rerun.  Features, segments
+and itemsets are shared with the reports over the same state of the inputs.
 Returns one row per written output with its row count.
 """
 
@@ -13,9 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.operators import baskets as B
-from tillwise.operators import features as FE
 from tillwise.operators import lines as L
 from tillwise.plans import reports
+from tillwise.plans.segments import segment_run
 from tillwise.session import output_root
 from tillwise.sources import csv_io
 from tillwise.sources import validation as V
@@ -32,10 +32,9 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     L.lines_from_rows(L.valid_rows_from_copies(copies), raw.catalog, raw.register).write.mode(
         "overwrite").parquet(f"{root}/line_items")
     copies.unpersist()
-    fact = spark.read.parquet(f"{root}/line_items")
-    lines = L.enrich(fact).persist(StorageLevel.MEMORY_AND_DISK)
 
-    FE.customer_features(lines).write.mode("overwrite").parquet(f"{root}/customer_features")
+    # The segments are made from the same features.
+    segment_run(spark, data_dir).features.write.mode("overwrite").parquet(f"{root}/customer_features")
     segments = reports.customer_segments(spark, data_dir)
     strong = B.strong_rules(B.confident_rules(reports.mined_itemsets(spark, data_dir)))
     csv_io.write_rules_csv(B.export_rows(strong), f"{root}/association_rules")
@@ -46,5 +45,4 @@ def analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         ("customer_segments", segments.count()),
         ("association_rules_export", csv_io.read_rules_csv(spark, f"{root}/association_rules").count()),
     ]
-    lines.unpersist()
     return spark.createDataFrame(counts, "output string, row_count long")
